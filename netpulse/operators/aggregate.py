@@ -52,14 +52,15 @@ def aggregate_entity(enriched: DataFrame, catalog: DataFrame) -> DataFrame:
     e = enriched.withColumn("ne_name", F.coalesce("element_name", "entity")).join(kinds, ["vendor", "category", "counter"])
     nz = F.when(F.col("value") != 0, F.col("value"))
     ez = F.col("kind") == "EXCLUDE_ZERO_AVG"
-    agg = e.groupBy("ne_id", "slot_start", "counter", "counter_id", "kind", "time_kind").agg(
+    # The element's dimensions depend on ne_id alone, so grouping on them adds no groups and
+    # keeps every aggregate buffer fixed-width (hash aggregation, no sort).
+    agg = e.groupBy("ne_id", "slot_start", "counter", "counter_id", "kind", "time_kind", *ENTITY_DIMENSIONS).agg(
         F.sum("value").alias("_sum"),
         F.min("value").alias("_min"),
         F.max("value").alias("_max"),
         F.count("value").alias("_cnt"),
         F.sum(nz).alias("_sum_nz"),
         F.count(nz).alias("_cnt_nz"),
-        *[F.max(c).alias(c) for c in ENTITY_DIMENSIONS],
     )
     s = F.when(ez, F.col("_sum_nz")).otherwise(F.col("_sum"))
     c = F.when(ez, F.col("_cnt_nz")).otherwise(F.col("_cnt"))

@@ -59,6 +59,22 @@ SCHEMAS: dict[str, str] = {
 }
 
 
+# Tables that grow with the network; a scan of one of them is spread across the cluster.
+FACT_TABLES = {"snmp_lines", "csv_lines", "kpi_records", "alarm_messages", "network_elements", "alarm_state"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over the cluster's cores when it yields fewer splits than cores.
+
+    A landed file written as one row group is read by one task; spreading it before per-row
+    parsing lets every core work. A large input already has many splits and is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
@@ -68,12 +84,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(root, name))
+    df = reader.parquet(table_path(root, name))
+    return spread(df) if name in FACT_TABLES else df
 
 
 def read_stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Read a landed table as a stream of its files, with the same declared schema."""
+    """Read a landed table as a stream of its files, with the same declared schema.
+
+    A table landed as ``<name>.parquet`` files in ``root`` is streamed from the folder, keeping
+    only that table's files.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(table_path(root, name))
+    path = table_path(root, name)
+    if os.path.isdir(path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
