@@ -52,9 +52,11 @@ def _parse(deduped: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when(~present(F.col("j.severity")), "no_severity")
         .when(_millis(F.col("j.eventTime")).isNull(), "no_event_time")
     )
+    from netpulse.operators.util import keep_where
+
     parsed = parsed.withColumn("reason", reason)
     entity_id = F.when(F.trim("j.entityId").rlike(r"^-?[0-9]+$"), F.trim("j.entityId").try_cast("bigint"))
-    good = parsed.filter(F.col("reason").isNull()).select(
+    good = keep_where(parsed, F.col("reason").isNull()).select(
         "kafka_offset",
         F.col("j.alarmExternalId").alias("alarm_external_id"),
         F.col("j.alarmCode").alias("alarm_code"),
@@ -69,7 +71,7 @@ def _parse(deduped: DataFrame) -> tuple[DataFrame, DataFrame]:
         _millis(F.col("j.openTime")).alias("open_time"),
         "kafka_ts", "topic", "kafka_partition",
     )
-    bad = parsed.filter(F.col("reason").isNotNull()).select(*COORDS, "kafka_ts", "reason", "payload")
+    bad = keep_where(parsed, F.col("reason").isNotNull()).select(*COORDS, "kafka_ts", "reason", "payload")
     return good, bad
 
 

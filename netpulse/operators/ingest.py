@@ -21,7 +21,7 @@ from netpulse.functions.columns import (
     path_file_name,
     path_vendor,
 )
-from netpulse.operators.util import small_side
+from netpulse.operators.util import keep_where, small_side
 
 LINE_SCHEMA = "name string, tags map<string,string>, fields map<string,string>, timestamp string"
 SAMPLE_KEYS = ["vendor", "category", "entity", "slot_start", "counter"]
@@ -65,29 +65,25 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _accepted() -> Column:
+    return F.col("reason").isNull() & F.col("j.name").isNotNull() & F.col("j.tags").isNotNull()
+
+
 def accepted_lines(lines: DataFrame) -> DataFrame:
     """Lines that ingestion accepts: parsed, named, with host, timestamp and fields objects."""
-    return parse_lines(lines).filter(
-        F.col("reason").isNull() & F.col("j.name").isNotNull() & F.col("j.tags").isNotNull()
-    )
+    return keep_where(parse_lines(lines), _accepted())
 
 
 def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
     """Rejected lines with the first reason that applies; accepted lines are not returned."""
-    return (
-        parse_lines(lines)
-        .filter(F.col("reason").isNotNull())
-        .select("source_path", "line_no", "reason")
-    )
+    return keep_where(parse_lines(lines), F.col("reason").isNotNull()).select("source_path", "line_no", "reason")
 
 
 def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Accepted lines (parsed) and quarantined lines (with reason) from one parse."""
     parsed = parse_lines(lines)
-    good = parsed.filter(
-        F.col("reason").isNull() & F.col("j.name").isNotNull() & F.col("j.tags").isNotNull()
-    )
-    bad = parsed.filter(F.col("reason").isNotNull()).select("source_path", "line_no", "reason")
+    good = keep_where(parsed, _accepted())
+    bad = keep_where(parsed, F.col("reason").isNotNull()).select("source_path", "line_no", "reason")
     return good, bad
 
 
@@ -96,8 +92,12 @@ def _category() -> Column:
     return F.when(name == "SNMP", F.lit("DEVICE")).otherwise(name)
 
 
-def samples_from_parsed(good: DataFrame) -> DataFrame:
-    """Long samples from accepted parsed lines: one row per line and non-null field."""
+def samples_from_parsed(good: DataFrame, accepted: Column | None = None) -> DataFrame:
+    """Long samples from parsed lines: one row per accepted line and non-null field.
+
+    With ``accepted``, lines failing it are dropped by the explode itself (a NULL map gives no
+    rows), so no filter is pushed below the parse.
+    """
     descr = F.col("j.tags")["ifDescr"]
     entity = F.when(
         descr.isNotNull(),
@@ -112,7 +112,7 @@ def samples_from_parsed(good: DataFrame) -> DataFrame:
         ts.alias("ts"),
         floor_seconds(ts, QUARTER_SECONDS).alias("slot_start"),
         path_arrival_slot("source_path").alias("arrival_slot"),
-        F.explode(F.col("j.fields")).alias("counter", "raw_value"),
+        F.explode(F.col("j.fields") if accepted is None else F.when(accepted, F.col("j.fields"))).alias("counter", "raw_value"),
     ).filter(F.col("raw_value").isNotNull())
     value = finite_number("raw_value")
     text = F.when(value.isNull() & ~F.col("raw_value").isin(*MISSING_TEXT), F.col("raw_value"))
@@ -124,7 +124,7 @@ def samples_from_parsed(good: DataFrame) -> DataFrame:
 
 def ingest_snmp_json(lines: DataFrame) -> DataFrame:
     """SNMP telemetry lines to long samples (invalid lines are dropped; see ``split_lines``)."""
-    return samples_from_parsed(accepted_lines(lines))
+    return samples_from_parsed(parse_lines(lines), _accepted())
 
 
 def ingest_five_minute_json(lines: DataFrame) -> DataFrame:

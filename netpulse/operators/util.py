@@ -18,3 +18,14 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def keep_where(df: DataFrame, cond) -> DataFrame:
+    """Rows where ``cond`` holds, evaluated after the columns it reads are computed.
+
+    A plain ``filter`` on a parsed column is pushed below the projection that parses it, and the
+    parse is then repeated inside the predicate for every field it reads. Expressing the test as
+    a generator (one row when true, none otherwise) keeps it above that projection, so each input
+    is parsed once.
+    """
+    return df.select("*", F.explode(F.when(cond, F.array(F.lit(1)))).alias("_keep")).drop("_keep")

@@ -21,9 +21,7 @@ LANDED_SCHEMA = "vendor string, raw string, slot_start timestamp, date string, t
 
 def landed_rows(lines: DataFrame) -> DataFrame:
     """Valid telemetry lines with vendor and their five-minute event-time folder."""
-    good = ingest.parse_lines(lines).filter(
-        F.col("reason").isNull() & F.col("j.name").isNotNull() & F.col("j.tags").isNotNull()
-    )
+    good = ingest.accepted_lines(lines)
     slot = floor_seconds(F.timestamp_seconds("epoch"), FIVE_MINUTE_SECONDS)
     return good.select(
         path_vendor("source_path").alias("vendor"), "raw", slot.alias("slot_start"),
