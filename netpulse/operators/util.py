@@ -5,17 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Row bound under which a dimension or catalog side is broadcast to every task.
-BROADCAST_ROW_LIMIT = 200_000
+# Size bound (bytes, as estimated by Spark for the optimized plan) under which a dimension or
+# catalog side is broadcast to every task.
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` when a bounded count proves it has at most ``max_rows`` rows.
+def small_side(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Broadcast ``df`` when Spark's size estimate of its plan is within ``max_bytes``.
 
-    The check reads at most ``max_rows + 1`` rows. A larger side is returned as it is, so the
-    join falls back to a shuffle join (which AQE may still convert from runtime statistics).
+    The estimate comes from the file sizes of the scanned tables through the optimized plan, so
+    checking it runs no job. A side over the bound is returned as it is and the join falls back
+    to a shuffle join (which AQE may still convert from runtime statistics).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size <= max_bytes:
         return F.broadcast(df)
     return df
 

@@ -96,22 +96,28 @@ def resolve_kpi_counters(spark: SparkSession, root: str, requested: list[str] |
 def level_counters(entity_rows: DataFrame) -> DataFrame:
     """Counters of every level in one long frame: (vendor, level, node, node_id, slot_start, ...).
 
-    MO is the element itself, ROUTER its parent, and L4..L0 the geography of the vendor.
+    MO is the element itself, ROUTER its parent, and L4..L0 the geography of the vendor. Each
+    first-stage row is fanned out to all its levels and merged in one aggregation, so the
+    counter chain runs once and one shuffle (after partial aggregation) serves every level.
     """
-    cols = ["counter_id", "kind", "time_kind", "value"]
-    mo = entity_rows.select(
-        "vendor", F.lit("MO").alias("level"), F.col("ne_name").alias("node"),
-        F.col("ne_id").alias("node_id"), "slot_start", *cols,
+    null_id = F.lit(None).cast("bigint")
+    levels = F.array(
+        F.struct(F.lit("MO").alias("level"), F.col("ne_name").alias("node"), F.col("ne_id").alias("node_id")),
+        F.struct(F.lit("ROUTER").alias("level"), F.col("parent_name").alias("node"), F.col("parent_ne_id").alias("node_id")),
+        *[F.struct(F.lit(f"L{i}").alias("level"), F.col(f"l{i}_name").alias("node"), null_id.alias("node_id")) for i in (4, 3, 2, 1)],
+        F.struct(F.lit("L0").alias("level"), F.lit("ALL").alias("node"), null_id.alias("node_id")),
     )
-    routers = aggregate.rollup_nodes(entity_rows).select(
-        "vendor", F.lit("ROUTER").alias("level"), F.col("parent_name").alias("node"),
-        F.col("parent_ne_id").alias("node_id"), "slot_start", *cols,
-    )
-    areas = aggregate.rollup_geography(entity_rows).select(
-        "vendor", "level", F.col("area").alias("node"), F.lit(None).cast("bigint").alias("node_id"),
-        "slot_start", *cols,
-    )
-    return mo.unionByName(routers).unionByName(areas)
+    keep = F.filter(levels, lambda x: (x["level"] == "MO") | ((x["level"] == "ROUTER") & x["node_id"].isNotNull())
+                    | (x["level"].startswith("L") & x["node"].isNotNull()))
+    fanned = entity_rows.select(
+        "vendor", "slot_start", "counter_id", "kind", "time_kind", "value", "s", "c",
+        F.explode(keep).alias("lv"),
+    ).select("vendor", F.col("lv.level").alias("level"), F.col("lv.node").alias("node"),
+             F.col("lv.node_id").alias("node_id"), "slot_start", "counter_id", "kind", "time_kind", "value", "s", "c")
+    merged = aggregate.merge_members(fanned, ["vendor", "level", "node", "node_id", "slot_start"])
+    # An element's own COUNT is its count of samples, which merging one member keeps in c.
+    value = F.when((F.col("level") == "MO") & (F.col("kind") == "COUNT"), F.col("c").cast("double")).otherwise(F.col("value"))
+    return merged.select("vendor", "level", "node", "node_id", "slot_start", "counter_id", "kind", "time_kind", value.alias("value"))
 
 
 def _formula_rows(spark: SparkSession, root: str, counters: DataFrame) -> DataFrame:

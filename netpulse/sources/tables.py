@@ -63,14 +63,25 @@ SCHEMAS: dict[str, str] = {
 FACT_TABLES = {"snmp_lines", "csv_lines", "kpi_records", "alarm_messages", "network_elements", "alarm_state"}
 
 
-def spread(df: DataFrame) -> DataFrame:
+_SPLITS: dict[tuple[str, str], int] = {}
+
+
+def spread(df: DataFrame, key: str | None = None) -> DataFrame:
     """Round-robin a scan over the cluster's cores when it yields fewer splits than cores.
 
     A landed file written as one row group is read by one task; spreading it before per-row
     parsing lets every core work. A large input already has many splits and is left as it is.
+    ``key`` (the path) memoises the split count for the session.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    context = df.sparkSession.sparkContext
+    cores = context.defaultParallelism
+    memo = (context.applicationId, key) if key else None
+    splits = _SPLITS.get(memo) if memo else None
+    if splits is None:
+        splits = df.rdd.getNumPartitions()
+        if memo:
+            _SPLITS[memo] = splits
+    if splits < cores:
         return df.repartition(cores)
     return df
 
@@ -85,7 +96,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     df = reader.parquet(table_path(root, name))
-    return spread(df) if name in FACT_TABLES else df
+    return spread(df, table_path(root, name)) if name in FACT_TABLES else df
 
 
 def read_stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
