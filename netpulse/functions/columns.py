@@ -89,3 +89,33 @@ def path_file_name(path: str | Column) -> Column:
 def utc_text(ts: str | Column, pattern: str) -> Column:
     """Format a timestamp in UTC (the jobs pin the session to UTC; see ``session.use_utc``)."""
     return F.date_format(col(ts), pattern)
+
+
+def align_slot(ts: str | Column, width: int, mode: str = "floor") -> Column:
+    """Align a timestamp to a slot of ``width`` seconds.
+
+    ``floor``: start of the slot; ``ceil_minute``: ceiling on whole minutes (seconds dropped);
+    ``ceil``: ceiling on seconds; ``nearest_minute``: add a minute when the second is 30 or
+    more, then floor.
+    """
+    secs = F.unix_seconds(col(ts))
+    w = F.lit(width)
+    if mode == "floor":
+        out = secs - F.pmod(secs, w)
+    elif mode == "ceil_minute":
+        minutes = secs - F.pmod(secs, F.lit(60))
+        out = minutes + F.pmod(w - F.pmod(minutes, w), w)
+    elif mode == "ceil":
+        out = secs + F.pmod(w - F.pmod(secs, w), w)
+    elif mode == "nearest_minute":
+        rounded = secs + F.when(F.pmod(secs, F.lit(60)) >= 30, F.lit(60)).otherwise(F.lit(0))
+        out = rounded - F.pmod(rounded, w)
+    else:
+        raise ValueError(f"unknown slot mode {mode}")
+    return F.timestamp_seconds(out)
+
+
+def parse_metadata(text: str | Column) -> Column:
+    """``K@V##K@V`` text to a map, leaving out entries whose value is NULL, blank or 'null'."""
+    m = F.str_to_map(col(text), F.lit("##"), F.lit("@"))
+    return F.map_filter(m, lambda k, v: v.isNotNull() & (F.trim(v) != "") & (F.lower(F.trim(v)) != "null"))

@@ -112,3 +112,40 @@ def paginate(report: DataFrame, order: list[str], rows_per_page: int) -> DataFra
     return with_rank.withColumn("page", (F.floor((F.col("rank") - 1) / n) + 1).cast("int")).withColumn(
         "row_in_page", (F.pmod(F.col("rank") - 1, n) + 1).cast("int")
     )
+
+
+def shift_to_local(df: DataFrame, offset_minutes: int, ts_col: str = "timestamp") -> DataFrame:
+    """Move timestamps by a fixed offset (after any UTC range filter has been applied)."""
+    return df.withColumn(ts_col, F.timestamp_seconds(F.unix_seconds(ts_col) + F.lit(offset_minutes * 60)))
+
+
+def mask_trend_cells(report: DataFrame, thresholds: dict[str, list[BandRule]]) -> DataFrame:
+    """Blank each KPI cell unless every condition on its own KPI holds; rows are kept."""
+    cols = []
+    for c in report.columns:
+        rules = thresholds.get(c)
+        if rules:
+            cond = None
+            for r in rules:
+                cond = r.test(F.col(c)) if cond is None else cond & r.test(F.col(c))
+            cols.append(F.when(F.coalesce(cond, F.lit(False)), F.col(c)).alias(c))
+        else:
+            cols.append(F.col(c))
+    return report.select(*cols)
+
+
+def exception_filter(report: DataFrame, terms: list[tuple[str, BandRule]], connectors: list[str]) -> DataFrame:
+    """Rows meeting KPI conditions joined by AND/OR (AND binds tighter); no terms keeps all rows."""
+    if not terms:
+        return report
+    groups, current = [], None
+    for i, (column, rule) in enumerate(terms):
+        t = F.coalesce(rule.test(F.col(column)), F.lit(False))
+        current = t if current is None else current & t
+        if i == len(terms) - 1 or connectors[i].upper() == "OR":
+            groups.append(current)
+            current = None
+    cond = groups[0]
+    for g in groups[1:]:
+        cond = cond | g
+    return report.filter(cond)

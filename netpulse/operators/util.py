@@ -32,3 +32,11 @@ def keep_where(df: DataFrame, cond) -> DataFrame:
     is parsed once.
     """
     return df.select("*", F.explode(F.when(cond, F.array(F.lit(1)))).alias("_keep")).drop("_keep")
+
+
+def union_batches(frames: list[DataFrame], by_name: bool = True) -> DataFrame:
+    """Bag union of frames, by name with missing columns as NULL, or by position."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True) if by_name else out.union(f)
+    return out
