@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 COUNTER_REF = re.compile(r"COUNTER#(\d+)")
 KPI_REF = re.compile(r"KPI#([A-Za-z0-9_]+)")
+# Entity attribute references: #key# or #$key$#.
+ATTR_REF = re.compile(r"#\$?([A-Za-z][A-Za-z0-9_]*)\$?#")
 
 
 class FormulaError(ValueError):
@@ -49,6 +51,7 @@ def _to_python(text: str) -> str:
         raise FormulaError("'^' is not supported; use POW(x, y)")
     s = COUNTER_REF.sub(lambda m: f"__c_{m.group(1)}", text)
     s = KPI_REF.sub(lambda m: f"__k_{m.group(1)}", s)
+    s = ATTR_REF.sub(lambda m: f"__a_{m.group(1)}", s)
     s = s.replace("&&", " and ").replace("||", " or ").replace("<>", "!=")
     s = re.sub(r"(?<![<>=!])=(?!=)", "==", s)
     s = re.sub(r"\bAND\b", " and ", s)
@@ -93,14 +96,35 @@ def _call(name: str, args: list[Column], places: int | None) -> Column:
         return F.abs(args[0])
     if n in ("POW", "POWER") and len(args) == 2:
         return F.pow(args[0], args[1])
+    if n == "LEN" and len(args) == 1:
+        return F.length(_text(args[0]))
+    if n == "LEFT" and len(args) == 2:
+        return F.left(_text(args[0]), args[1].cast("int"))
+    if n == "RIGHT" and len(args) == 2:
+        return F.right(_text(args[0]), args[1].cast("int"))
+    if n == "DECTOHEX" and len(args) == 1:
+        return F.hex(F.floor(args[0]).cast("bigint"))
+    if n == "HEXTODEC" and len(args) == 1:
+        digits = F.substring_index(_text(args[0]), ".", 1)
+        return F.conv(digits, 16, 10).cast("double")
+    if n == "EQUALS" and len(args) == 2:
+        return _text(args[0]) == _text(args[1])
+    if n == "NOT_EQUALS" and len(args) == 2:
+        return _text(args[0]) != _text(args[1])
     raise FormulaError(f"unknown function {name}/{len(args)}")
 
 
+def _text(c: Column) -> Column:
+    """A value as text; whole numbers print without a decimal part."""
+    return F.when(F.floor(c.try_cast("double")) == c.try_cast("double"),
+                  c.try_cast("double").cast("bigint").cast("string")).otherwise(c.cast("string"))
+
+
 def to_column(formula: Formula, resolve: Resolver) -> Column:
     """Build the Spark column for a parsed formula.
 
-    ``resolve(kind, ref)`` returns the column of a counter (``kind='counter'``, ref = id text)
-    or of another KPI (``kind='kpi'``, ref = code).
+    ``resolve(kind, ref)`` returns the column of a counter (``kind='counter'``, ref = id text),
+    of another KPI (``kind='kpi'``, ref = code) or of an entity attribute (``kind='attribute'``).
     """
 
     def build(node: ast.AST) -> Column:
@@ -108,11 +132,15 @@ def to_column(formula: Formula, resolve: Resolver) -> Column:
             return build(node.body)
         if isinstance(node, ast.Constant) and isinstance(node.value, (int, float)) and not isinstance(node.value, bool):
             return F.lit(float(node.value))
+        if isinstance(node, ast.Constant) and isinstance(node.value, str):
+            return F.lit(node.value)
         if isinstance(node, ast.Name):
             if node.id.startswith("__c_"):
                 return resolve("counter", node.id[4:])
             if node.id.startswith("__k_"):
                 return resolve("kpi", node.id[4:])
+            if node.id.startswith("__a_"):
+                return resolve("attribute", node.id[4:])
             raise FormulaError(f"unknown name {node.id}")
         if isinstance(node, ast.BinOp):
             a, b = build(node.left), build(node.right)
@@ -168,7 +196,7 @@ def to_column(formula: Formula, resolve: Resolver) -> Column:
             return out
         if isinstance(node, ast.Call) and isinstance(node.func, ast.Name):
             places = None
-            if len(node.args) == 2 and isinstance(node.args[1], ast.Constant):
+            if len(node.args) == 2 and isinstance(node.args[1], ast.Constant) and isinstance(node.args[1].value, (int, float)):
                 places = int(node.args[1].value)
             return _call(node.func.id, [build(a) for a in node.args], places)
         raise FormulaError(f"unsupported syntax: {ast.dump(node)[:80]}")

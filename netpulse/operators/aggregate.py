@@ -20,15 +20,21 @@ ENTITY_DIMENSIONS = [
 ]
 
 
+DEFAULT_KIND = "AVG"
+
+
 def catalog_kinds(catalog: DataFrame) -> DataFrame:
-    """Numeric catalogued counters with their node and time kinds and counter id."""
+    """Numeric catalogued counters with their node and time kinds and counter id.
+
+    A numeric counter without a kind is averaged, the default aggregation.
+    """
     return catalog.filter(F.col("attribute") == 0).select(
         "vendor",
         F.col("category_name").alias("category"),
         F.col("raw_file_counter_id").alias("counter"),
         F.col("counter_id"),
-        F.upper("node_aggregation").alias("kind"),
-        F.upper("time_aggregation").alias("time_kind"),
+        F.coalesce(F.upper("node_aggregation"), F.lit(DEFAULT_KIND)).alias("kind"),
+        F.coalesce(F.upper("time_aggregation"), F.lit(DEFAULT_KIND)).alias("time_kind"),
     )
 
 

@@ -87,6 +87,8 @@ def evaluate_kpis(
                 if kind == "counter":
                     name = counter_column(ref)
                     return F.col(name) if name in present else F.lit(None).cast("double")
+                if kind == "attribute":
+                    return F.col(ref) if ref in present else F.lit(None).cast("string")
                 target = usable.get(ref)
                 same_vendor = target is not None and (any_vendor or target.vendor == d.vendor)
                 if ref in added and same_vendor:

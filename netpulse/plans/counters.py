@@ -153,7 +153,7 @@ def resample_5_to_15(spark: SparkSession, root: str, vendor: str = "JUNIPER") ->
     ).withColumn("value", finite_number("text")).filter(F.col("value").isNotNull())
     cat = p.table(spark, root, "counter_catalog").filter(F.upper("vendor") == vendor.upper()).select(
         F.col("category_name").alias("cat_key"), F.col("raw_file_counter_id").alias("counter"),
-        F.upper("time_aggregation").alias("catalog_kind"),
+        F.coalesce(F.upper("time_aggregation"), F.lit("AVG")).alias("catalog_kind"),
     )
     cat_key = F.when(F.upper("category") == "SNMP", F.lit("DEVICE")).otherwise(F.upper("category"))
     joined = vals.withColumn("cat_key", cat_key).join(small_side(cat), ["cat_key", "counter"], "left")

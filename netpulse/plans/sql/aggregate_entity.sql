@@ -1,7 +1,7 @@
 -- First-stage aggregate per element, slot and counter with sum and count state.
 WITH e AS ({enrich_counters}),
 k AS (
-  SELECT vendor, category_name AS category, raw_file_counter_id AS counter, upper(node_aggregation) AS kind
+  SELECT vendor, category_name AS category, raw_file_counter_id AS counter, coalesce(upper(node_aggregation), 'AVG') AS kind
   FROM counter_catalog WHERE attribute = 0
 ),
 j AS (SELECT e.*, k.kind FROM e JOIN k USING (vendor, category, counter)),

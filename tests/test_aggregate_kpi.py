@@ -117,3 +117,20 @@ def test_nested_kpis_and_vendor_guard(spark):
     got = {(r.ne_id, r.kpi_code): r.value for r in out.collect()}
     assert got == {(1, "K1"): 6.0, (1, "K2"): 7.0, (2, "W1"): 4.0}
     assert set(rejected) == {"C1", "C2"}
+
+
+def test_text_and_attribute_functions(spark):
+    df = spark.createDataFrame([(255.0, "ROUTER", "ff.7")], "a double, net string, h string")
+
+    def resolve(kind, ref):
+        return {"counter": F.col("a"), "attribute": F.col(ref)}.get(kind, F.lit(None))
+
+    def ev(text):
+        return df.select(fx.to_column(fx.parse(text), resolve).alias("v")).first().v
+
+    assert ev("LEN(COUNTER#1)") == 3
+    assert ev("LEFT(COUNTER#1, 2)") == "25" and ev("RIGHT(COUNTER#1, 1)") == "5"
+    assert ev("DECTOHEX(COUNTER#1)") == "FF"
+    assert ev("HEXTODEC(#h#)") == 255.0
+    assert ev("IF(EQUALS(#net#, 'ROUTER'), 1, 0)") == 1.0
+    assert ev("IF(NOT_EQUALS(#$net$#, 'ROUTER'), 1, 0)") == 0.0
