@@ -95,23 +95,36 @@ def rag_bands(report: DataFrame, rules: dict[str, list[BandRule]], codes: list[s
     return report.select(*keys, *[rag_colour(F.col(c), rules.get(c, [])).alias(f"{c}_colour") for c in codes])
 
 
-def paginate(report: DataFrame, order: list[str], rows_per_page: int) -> DataFrame:
+def paginate(report: DataFrame, order: list[str], rows_per_page: int, partitions: int | None = None) -> DataFrame:
     """Position, page and row-in-page of each row in the given order.
 
-    The sort is a distributed range sort; positions come from ``zipWithIndex``, which counts the
-    rows of each sorted partition and offsets the next, so no partition or task holds the whole
-    report.
+    The report is range-partitioned and sorted within partitions, then checkpointed to the
+    shared checkpoint folder so the range bounds are fixed. A row's position is its partition's
+    offset (one count per partition, a few numbers on the driver) plus its index within the
+    partition, read from ``monotonically_increasing_id``. No task holds more than its partition
+    and no row leaves the JVM.
     """
-    ordered = report.orderBy(*order)
-    schema = ordered.schema
-    indexed = ordered.rdd.zipWithIndex().map(lambda pair: (*pair[0], pair[1] + 1))
-    from pyspark.sql.types import LongType, StructField, StructType
-
-    with_rank = report.sparkSession.createDataFrame(indexed, StructType(schema.fields + [StructField("rank", LongType())]))
-    n = F.lit(rows_per_page)
-    return with_rank.withColumn("page", (F.floor((F.col("rank") - 1) / n) + 1).cast("int")).withColumn(
-        "row_in_page", (F.pmod(F.col("rank") - 1, n) + 1).cast("int")
+    spark = report.sparkSession
+    from netpulse.session import shared_dir
+
+    shared_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = report.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    mid = F.monotonically_increasing_id()
+    with_id = ordered.withColumn("_pid", F.shiftright(mid, 33)).withColumn(
+        "_idx", mid.bitwiseAND(F.lit((1 << 33) - 1))
     )
+    counts = sorted((r["_pid"], r["n"]) for r in with_id.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect())
+    offsets, total = [], 0
+    for pid, cnt in counts:
+        offsets.append((pid, total))
+        total += cnt
+    offset_df = spark.createDataFrame(offsets, "_pid long, _offset long")
+    ranked = with_id.join(F.broadcast(offset_df), "_pid").withColumn("rank", F.col("_offset") + F.col("_idx") + 1)
+    size = F.lit(rows_per_page)
+    return ranked.drop("_pid", "_idx", "_offset").withColumn(
+        "page", (F.floor((F.col("rank") - 1) / size) + 1).cast("int")
+    ).withColumn("row_in_page", (F.pmod(F.col("rank") - 1, size) + 1).cast("int"))
 
 
 def shift_to_local(df: DataFrame, offset_minutes: int, ts_col: str = "timestamp") -> DataFrame:
