@@ -96,3 +96,52 @@ def run_alarm_state_job(spark: SparkSession, root: str, base: str, state_path: s
     path = _version(base, "alarm_state")
     alarms.apply_history(state, good).write.parquet(path)
     return path
+
+
+COLLAPSED_SCHEMA = (
+    "vendor string, category string, entity string, slot_start timestamp, counter string, value double, "
+    "text string, sample_count bigint, quarterkey string"
+)
+
+
+def _quarterkey(ts: F.Column) -> F.Column:
+    return F.date_format(ts, "yyyyMMddHHmm")
+
+
+def run_quarter_hour_slots(spark: SparkSession, root: str, base: str, start: str, end: str) -> DataFrame:
+    """The quarter-hour job for the slots in [start, end), one run after another.
+
+    Collapsed samples are kept under ``base/collapsed`` partitioned by quarter slot, so a run
+    reads only the partition of the slot before ``start`` to give its first slot a previous
+    value. Outputs are partitioned down to the slot (``time``), so a rerun replaces exactly its
+    own slots. Returns the KPI rows of the run.
+    """
+    from netpulse.functions.columns import QUARTER_SECONDS
+    from netpulse.operators import aggregate, topology
+
+    t0 = F.to_timestamp(F.lit(start))
+    t1 = F.to_timestamp(F.lit(end))
+    catalog = p.table(spark, root, "counter_catalog")
+    samples = ingest.ingest_snmp_json(p.table(spark, root, "snmp_lines"))
+    samples = samples.filter((F.col("slot_start") >= t0) & (F.col("slot_start") < t1))
+    current = ingest.collapse_samples(samples).withColumn("quarterkey", _quarterkey(F.col("slot_start")))
+    state = os.path.join(base, "collapsed")
+    prev_key = _quarterkey(F.timestamp_seconds(F.unix_seconds(t0) - QUARTER_SECONDS))
+    try:
+        previous = spark.read.schema(COLLAPSED_SCHEMA).parquet(state).filter(F.col("quarterkey") == prev_key)
+    except Exception:
+        previous = current.limit(0)
+    current.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("quarterkey").parquet(state)
+    current = spark.read.schema(COLLAPSED_SCHEMA).parquet(state).filter(
+        (F.col("slot_start") >= t0) & (F.col("slot_start") < t1)
+    )
+    both = previous.unionByName(current).drop("quarterkey")
+    deltas = ingest.counter_delta(both, catalog).filter(F.col("slot_start") >= t0)
+    inv = p.inventory(spark, root)
+    ents = aggregate.aggregate_entity(topology.enrich_counters(deltas, inv), catalog)
+    rows = kpi_plans._formula_rows(spark, root, kpi_plans.level_counters(ents))
+    store = kpi_store.pack_kpi_records(rows, kpi_store.element_metadata(inv), "15 MIN").withColumn(
+        "time", F.date_format("timestamp", "HHmm")
+    )
+    kpi_store.write_partitioned(store, os.path.join(base, "kpi_store"), ["frequency", "datalevel", "date", "time"])
+    return rows.select("vendor", "level", "node", "slot_start", "kpi_code", "value")
