@@ -145,3 +145,19 @@ def run_quarter_hour_slots(spark: SparkSession, root: str, base: str, start: str
     )
     kpi_store.write_partitioned(store, os.path.join(base, "kpi_store"), ["frequency", "datalevel", "date", "time"])
     return rows.select("vendor", "level", "node", "slot_start", "kpi_code", "value")
+
+
+def hourly_from_lake(spark: SparkSession, root: str, lake_path: str, hour_start: str) -> DataFrame:
+    """Hourly KPI rows for one hour, read from the quarter-hour counter lake's partitions only.
+
+    The lake holds per-slot counter values (deltas for cumulative counters), so the rows go
+    straight to enrichment, node aggregation per quarter hour, time aggregation to the hour and
+    the formulas.
+    """
+    from netpulse.operators import aggregate
+
+    catalog = p.table(spark, root, "counter_catalog")
+    samples = lake.lake_samples(lake.read_lake_hour(spark, lake_path, hour_start), catalog)
+    ents = aggregate.aggregate_entity(topology.enrich_counters(samples, p.inventory(spark, root)), catalog)
+    rows = kpi_plans._formula_rows(spark, root, kpi_plans.hourly_counters(kpi_plans.level_counters(ents)))
+    return rows.select("vendor", "level", "node", "slot_start", "kpi_code", "value")

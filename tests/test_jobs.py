@@ -27,3 +27,18 @@ def test_slot_runs_use_previous_run_and_rerun_replaces(spark, sf_small):
     before = spark.read.parquet(store).count()
     jobs.run_quarter_hour_slots(spark, sf_small, base, "2024-03-01 06:00:00", "2024-03-01 12:00:00").count()
     assert spark.read.parquet(store).count() == before
+
+
+def test_hourly_from_lake_matches_hourly_job(spark, sf_small):
+    from netpulse.sinks import lake
+
+    path = tempfile.mkdtemp(prefix="netpulse-lake-test-") + "/lake"
+    lake.write_counter_lake(jobs.write_counter_lake(spark, sf_small), path)
+    hour = "2024-03-01 10:00:00"
+    got = jobs.hourly_from_lake(spark, sf_small, path, hour)
+    want = kpis.hourly_kpi_job(spark, sf_small).filter(F.col("slot_start") == F.lit(hour).cast("timestamp"))
+
+    def rows(df):
+        return sorted((r.vendor, r.level, r.node, r.slot_start, r.kpi_code, round(r.value, 6)) for r in df.collect())
+
+    assert rows(got) == rows(want) and len(rows(got)) > 0
