@@ -104,16 +104,14 @@ def rollup_nodes(entity_rows: DataFrame) -> DataFrame:
 
 
 def geography_levels() -> Column:
-    """The level memberships of a row: L4..L1 by area name when known, and L0 'ALL' always."""
-    return F.filter(
-        F.array(
-            *[
-                F.struct(F.lit(f"L{i}").alias("level"), F.col(f"l{i}_name").alias("area"))
-                for i in (4, 3, 2, 1)
-            ],
-            F.struct(F.lit("L0").alias("level"), F.lit("ALL").alias("area")),
-        ),
-        lambda x: x["area"].isNotNull(),
+    """The candidate levels of a row: L4..L1 by area name and L0 'ALL'.
+
+    After exploding, rows whose area is NULL are dropped: a row joins a level only when that
+    level's name is known, and L0 always.
+    """
+    return F.array(
+        *[F.struct(F.lit(f"L{i}").alias("level"), F.col(f"l{i}_name").alias("area")) for i in (4, 3, 2, 1)],
+        F.struct(F.lit("L0").alias("level"), F.lit("ALL").alias("area")),
     )
 
 
@@ -121,7 +119,7 @@ def rollup_geography(entity_rows: DataFrame) -> DataFrame:
     """Per vendor, L4..L1 areas and the L0 network in one pass (one shuffle for all levels)."""
     exploded = entity_rows.select("*", F.explode(geography_levels()).alias("lvl")).select(
         "*", F.col("lvl.level").alias("level"), F.col("lvl.area").alias("area")
-    ).drop("lvl")
+    ).drop("lvl").filter(F.col("area").isNotNull())
     return merge_members(exploded, ["vendor", "level", "area", "slot_start", "counter"])
 
 
@@ -132,18 +130,15 @@ def rollup_subgroups(entity_rows: DataFrame) -> DataFrame:
     )
     null_bool = F.lit(None).cast("boolean")
     null_text = F.lit(None).cast("string")
-    sets = F.filter(
-        F.array(
-            F.struct(F.lit("BAND").alias("g"), F.col("band").alias("b"), null_bool.alias("o")),
-            F.struct(F.lit("STATUS").alias("g"), null_text.alias("b"), F.col("onair").alias("o")),
-            F.struct(F.lit("BAND_STATUS").alias("g"), F.col("band").alias("b"), F.col("onair").alias("o")),
-        ),
-        lambda x: (x["g"] == "STATUS") | x["b"].isNotNull(),
+    sets = F.array(
+        F.struct(F.lit("BAND").alias("g"), F.col("band").alias("b"), null_bool.alias("o")),
+        F.struct(F.lit("STATUS").alias("g"), null_text.alias("b"), F.col("onair").alias("o")),
+        F.struct(F.lit("BAND_STATUS").alias("g"), F.col("band").alias("b"), F.col("onair").alias("o")),
     )
     exploded = rows.select("*", F.explode(sets).alias("gs")).select(
         "vendor", "slot_start", "counter", "counter_id", "kind", "time_kind", "value", "s", "c",
         F.col("gs.g").alias("grouping"), F.col("gs.b").alias("sub_band"), F.col("gs.o").alias("sub_onair"),
-    )
+    ).filter((F.col("grouping") == "STATUS") | F.col("sub_band").isNotNull())
     merged = merge_members(exploded, ["vendor", "grouping", "sub_band", "sub_onair", "slot_start", "counter"])
     return merged.withColumnRenamed("sub_band", "band").withColumnRenamed("sub_onair", "onair")
 

@@ -116,8 +116,9 @@ def kpis_long(wide: DataFrame, keys: list[str], codes: list[str]) -> DataFrame:
                            F.lit(None).cast("double").alias("value")).limit(0)
     pairs = F.array(*[F.struct(F.lit(c).alias("kpi_code"), F.col(kpi_column(c)).alias("value")) for c in codes])
     return (
-        wide.select(*keys, F.explode(F.filter(pairs, lambda p: p["value"].isNotNull())).alias("kv"))
+        wide.select(*keys, F.explode(pairs).alias("kv"))
         .select(*keys, "kv.kpi_code", "kv.value")
+        .filter(F.col("value").isNotNull())
     )
 
 

@@ -129,6 +129,7 @@ def daily_area_error_rate(spark: SparkSession, root: str) -> DataFrame:
         F.when(F.col("counter").isin(*PACKET_COUNTERS), F.col("value")).otherwise(F.lit(0.0)).alias("pkt"),
         F.explode(aggregate.geography_levels()).alias("lvl"),
     )
+    rows = rows.filter(F.col("lvl.area").isNotNull())
     out = rows.groupBy("vendor", F.col("lvl.level").alias("level"), F.col("lvl.area").alias("area"), "day").agg(
         F.sum("err").alias("errors"), F.sum("pkt").alias("packets")
     )

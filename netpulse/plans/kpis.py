@@ -107,13 +107,15 @@ def level_counters(entity_rows: DataFrame) -> DataFrame:
         *[F.struct(F.lit(f"L{i}").alias("level"), F.col(f"l{i}_name").alias("node"), null_id.alias("node_id")) for i in (4, 3, 2, 1)],
         F.struct(F.lit("L0").alias("level"), F.lit("ALL").alias("node"), null_id.alias("node_id")),
     )
-    keep = F.filter(levels, lambda x: (x["level"] == "MO") | ((x["level"] == "ROUTER") & x["node_id"].isNotNull())
-                    | (x["level"].startswith("L") & x["node"].isNotNull()))
     fanned = entity_rows.select(
         "vendor", "slot_start", "counter_id", "kind", "time_kind", "value", "s", "c",
-        F.explode(keep).alias("lv"),
+        F.explode(levels).alias("lv"),
     ).select("vendor", F.col("lv.level").alias("level"), F.col("lv.node").alias("node"),
              F.col("lv.node_id").alias("node_id"), "slot_start", "counter_id", "kind", "time_kind", "value", "s", "c")
+    fanned = fanned.filter(
+        (F.col("level") == "MO") | ((F.col("level") == "ROUTER") & F.col("node_id").isNotNull())
+        | (F.col("level").startswith("L") & F.col("node").isNotNull())
+    )
     merged = aggregate.merge_members(fanned, ["vendor", "level", "node", "node_id", "slot_start"])
     # An element's own COUNT is its count of samples, which merging one member keeps in c.
     value = F.when((F.col("level") == "MO") & (F.col("kind") == "COUNT"), F.col("c").cast("double")).otherwise(F.col("value"))
