@@ -116,15 +116,20 @@ def start_counter_delta(stream: DataFrame, catalog: DataFrame, base: str, checkp
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        samples = ingest.ingest_snmp_json(batch).select(*SAMPLE_STORE_SCHEMA_COLS)
-        samples.write.mode("overwrite").parquet(_epoch_path(samples_path, batch_id))
+        samples = ingest.ingest_snmp_json(batch).select(*SAMPLE_STORE_SCHEMA_COLS).withColumn(
+            "date", F.date_format("slot_start", "yyyyMMdd")
+        )
+        samples.write.mode("overwrite").partitionBy("date").parquet(_epoch_path(samples_path, batch_id))
         touched = samples.select(*KEY).distinct()
         nxt = touched.withColumn("slot_start", F.timestamp_seconds(F.unix_seconds("slot_start") + QUARTER_SECONDS))
         affected = touched.unionByName(nxt).distinct().cache()
         series = affected.select("vendor", "category", "entity", "counter").distinct()
-        stored = spark.read.schema(SAMPLE_STORE_SCHEMA).parquet(samples_path)
         prev = affected.withColumn("slot_start", F.timestamp_seconds(F.unix_seconds("slot_start") - QUARTER_SECONDS))
         needed = affected.unionByName(prev).distinct()
+        # Only the days the batch touches (and the day before its first slot) are read back.
+        days = [r[0] for r in needed.select(F.date_format("slot_start", "yyyyMMdd")).distinct().collect()]
+        stored = spark.read.schema(SAMPLE_STORE_SCHEMA + ", batch bigint, date string").parquet(samples_path)
+        stored = stored.filter(F.col("date").isin(*days)).select(*SAMPLE_STORE_SCHEMA_COLS)
         subset = stored.join(series, ["vendor", "category", "entity", "counter"], "left_semi").join(
             needed, KEY, "left_semi"
         )
