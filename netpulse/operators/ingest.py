@@ -296,14 +296,18 @@ def ingest_wide_csv(csv_lines: DataFrame) -> DataFrame:
     names = F.split(F.col("header"), ",", -1)
     cells = F.split(F.col("raw"), ",", -1)
     category = F.regexp_extract(path_file_name("source_path"), r"PMReport_([^_]+)_", 1)
+    def cell(i: int | Column) -> Column:
+        # A short line has fewer cells than its header; a missing cell is NULL, not an error.
+        return F.try_element_at(cells, i if isinstance(i, Column) else F.lit(i))
+
     exploded = joined.select(
         category.alias("category"),
-        F.concat(F.trim(cells[0]), F.lit("_"), F.trim(cells[1])).alias("entity"),
-        _ist_end_time(cells[2]).alias("period_end"),
+        F.concat(F.trim(cell(1)), F.lit("_"), F.trim(cell(2))).alias("entity"),
+        _ist_end_time(cell(3)).alias("period_end"),
         F.posexplode(F.slice(names, 4, 1 << 20)).alias("pos", "counter"),
         cells.alias("cells"),
     )
-    value = finite_number(F.trim(F.element_at("cells", F.col("pos") + 4)))
+    value = finite_number(F.trim(F.try_element_at("cells", (F.col("pos") + 4).cast("int"))))
     return (
         exploded.filter(F.col("period_end").isNotNull())
         .select("category", "entity", "period_end", F.trim("counter").alias("counter"), value.alias("value"))

@@ -114,6 +114,8 @@ def test_long_and_wide_csv(spark):
         (tejas, 2, "192.0.2.2,OTU-1-1,Fri Mar 01 05:45:00 IST 2024,4,"),
         (tejas, 3, "192.0.2.2,OTU-1-2,01-03-2024 05:45:00,NA,7"),
         (tejas, 4, "192.0.2.2,OTU-1-3,sometime,1,1"),
+        (tejas, 5, "192.0.2.2"),
+        (tejas, 6, "192.0.2.2,OTU-1-4,01-03-2024 05:45:00,5"),
     ]
     df = spark.createDataFrame(rows, "source_path string, line_no int, raw string")
     long = ingest.ingest_long_csv(df).collect()
@@ -122,7 +124,8 @@ def test_long_and_wide_csv(spark):
     assert (first.entity, first.counter, first.category) == ("NODE1_OM-1-2-C1", "ERRORED SECONDS ES", "OTN_PM")
     assert first.period_end.strftime("%Y-%m-%d %H:%M") == "2024-03-01 00:15"
     wide = sorted((r.entity, r.counter, r.value, r.period_end.strftime("%H:%M")) for r in ingest.ingest_wide_csv(df).collect())
-    assert wide == [("192.0.2.2_OTU-1-1", "BBE", 4.0, "00:15"), ("192.0.2.2_OTU-1-2", "ES", 7.0, "00:15")]
+    assert wide == [("192.0.2.2_OTU-1-1", "BBE", 4.0, "00:15"), ("192.0.2.2_OTU-1-2", "ES", 7.0, "00:15"),
+                    ("192.0.2.2_OTU-1-4", "BBE", 5.0, "00:15")]
     cats = {r.category for r in ingest.ingest_wide_csv(df).collect()}
     assert cats == {"OTU"}
 
