@@ -117,7 +117,7 @@ def _call(name: str, args: list[Column], places: int | None) -> Column:
 def _text(c: Column) -> Column:
     """A value as text; whole numbers print without a decimal part."""
     return F.when(F.floor(c.try_cast("double")) == c.try_cast("double"),
-                  c.try_cast("double").cast("bigint").cast("string")).otherwise(c.cast("string"))
+                  c.try_cast("double").try_cast("bigint").cast("string")).otherwise(c.cast("string"))
 
 
 def to_column(formula: Formula, resolve: Resolver) -> Column:

@@ -24,7 +24,9 @@ STATE_COLUMNS = KEY + ["alarm_status", "severity", "occurrence", "open_time", "c
 
 def _millis(text: Column) -> Column:
     t = F.trim(text)
-    return F.when(t.rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][0-9]+)?$"), F.timestamp_millis(t.try_cast("double").cast("bigint")))
+    ms = t.try_cast("double").try_cast("bigint")
+    # Epoch milliseconds between 1970 and 9999 only; anything else is not a usable time.
+    return F.when(t.rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][0-9]+)?$") & ms.between(0, 253402300799999), F.timestamp_millis(ms))
 
 
 def parse_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -27,6 +27,8 @@ LINE_SCHEMA = "name string, tags map<string,string>, fields map<string,string>,
 SAMPLE_KEYS = ["vendor", "category", "entity", "slot_start", "counter"]
 SERIES_KEYS = ["vendor", "category", "entity", "counter"]
 IST_OFFSET = "+05:30"
+# Last second of year 9999: larger epoch values cannot be timestamps.
+MAX_EPOCH = 253402300799
 
 
 def _first_non_empty(*cols: Column) -> Column:
@@ -46,10 +48,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ts_text = F.trim(F.col("j.timestamp"))
     ts_is_text = F.col("raw").rlike(r'"timestamp"\s*:\s*"')
     ts_number = ts_text.try_cast("double")
-    epoch = (
+    raw_epoch = (
         F.when(ts_is_text & ts_text.rlike(r"^[0-9]+$"), ts_text.try_cast("bigint"))
-        .when(~ts_is_text & ts_number.isNotNull() & ~F.isnan(ts_number), F.floor(ts_number))
+        .when(~ts_is_text & ts_number.between(0, MAX_EPOCH), F.floor(ts_number))
     )
+    epoch = F.when(raw_epoch.between(0, MAX_EPOCH), raw_epoch)
     live_fields = F.map_filter(F.col("j.fields"), lambda k, v: v.isNotNull())
     reason = (
         F.when(F.trim(F.col("raw")) == "", "empty")

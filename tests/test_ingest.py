@@ -135,3 +135,11 @@ def test_count_by_host_includes_unparsed(spark):
     df = spark.createDataFrame(rows, "source_path string, line_no int, raw string")
     got = {r.host: r.records for r in ingest.count_by_host(df).collect()}
     assert got == {"192.0.2.1": 2, None: 1}
+
+
+def test_out_of_range_timestamp_is_quarantined(spark):
+    rows = [(PATH, 1, line(stamp=1e30)), (PATH, 2, line(stamp="99999999999999999999")), (PATH, 3, line(stamp=1709251200))]
+    df = spark.createDataFrame(rows, "source_path string, line_no int, raw string")
+    got = {r.line_no: r.reason for r in ingest.quarantine_bad_lines(df).collect()}
+    assert got == {1: "no_timestamp", 2: "no_timestamp"}
+    assert {r.counter for r in ingest.ingest_snmp_json(df).collect()} == {"ifInErrors"}
