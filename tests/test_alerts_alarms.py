@@ -155,3 +155,53 @@ def test_open_alarms_skip_replay_and_count(spark):
     assert len(out) == 1
     r = out[0]
     assert (r.alarm_status, r.occurrence, r.change_time, r.severity, r.open_time) == ("OPEN", 4, S0 + Q * 3, "CRITICAL", S0)
+
+
+def open_fold(state, evs):
+    """Literal open rule per event in time order: skip at the change time, repeat when OPEN, else open."""
+    st = dict(state) if state else None
+    for t, sev in sorted((e for e in evs if e[1] != "CLEARED"), key=lambda e: e[0]):
+        if st and t == st["change"]:
+            continue
+        if st and st["status"] == "OPEN":
+            st.update(occ=st["occ"] + 1, change=t)
+        else:
+            st = {"status": "OPEN", "occ": 1, "open": t, "change": t}
+    return st
+
+
+def close_fold(state, evs):
+    """An OPEN row closes at the earliest clear not before its open time."""
+    if not state or state["status"] != "OPEN":
+        return state
+    clears = sorted(t for t, sev in evs if sev == "CLEARED" and t >= state["open"])
+    if not clears:
+        return state
+    return {**state, "status": "CLOSED", "change": clears[0]}
+
+
+def test_open_and_close_match_folds(spark):
+    rnd = random.Random(11)
+    state_rows, event_rows, expected_open, expected_close = [], [], {}, {}
+    for k in range(50):
+        key = (f"B{k}", "C", None if k % 2 else "s", k, "n", "D", "V", "T")
+        evs = [(rnd.randint(0, 10), rnd.choice(["MAJOR", "CLEARED"])) for _ in range(rnd.randint(0, 6))]
+        st = None
+        if k % 3 == 0:
+            st = {"status": rnd.choice(["OPEN", "CLOSED"]), "occ": 2, "open": rnd.randint(0, 4), "change": rnd.randint(4, 6)}
+            state_rows.append((*key, st["status"], "MAJOR", st["occ"], S0 + Q * st["open"], S0 + Q * st["change"], None))
+        for t, sev in evs:
+            event_rows.append((*key, sev, S0 + Q * t, 0, len(event_rows)))
+        expected_open[key[0]] = open_fold(st, evs)
+        expected_close[key[0]] = close_fold(st, evs)
+    state = spark.createDataFrame(state_rows, STATE_SCHEMA)
+    ev = spark.createDataFrame(event_rows, EVENT_SCHEMA)
+    for fn, expected in ((alarms.open_alarms, expected_open), (alarms.close_alarms, expected_close)):
+        got = {r.alarm_external_id: r for r in fn(state, ev).collect()}
+        for name, st in expected.items():
+            if st is None:
+                assert name not in got
+                continue
+            r = got[name]
+            assert (r.alarm_status, r.occurrence, r.open_time, r.change_time) == (
+                st["status"], st["occ"], S0 + Q * st["open"], S0 + Q * st["change"]), (fn.__name__, name)
