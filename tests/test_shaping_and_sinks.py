@@ -78,3 +78,16 @@ def test_store_merge_is_idempotent(spark):
     twice = merge_into_store(once, src)
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
     assert once.count() == 2
+
+
+def test_snapshot_rerun_replaces_only_its_date(spark, sf_small):
+    from netpulse.plans import jobs
+
+    path = tempfile.mkdtemp(prefix="netpulse-snapshot-test-") + "/snap"
+    first = jobs.write_inventory_snapshot(spark, sf_small, "2024-03-01")
+    write_partitioned(first, path, ["date"])
+    write_partitioned(jobs.write_inventory_snapshot(spark, sf_small, "2024-03-02"), path, ["date"])
+    write_partitioned(first.limit(3), path, ["date"])
+    back = spark.read.parquet(path).withColumn("date", F.col("date").cast("string"))
+    counts = {r["date"]: r["count"] for r in back.groupBy("date").count().collect()}
+    assert counts == {"20240301": 3, "20240302": first.count()}
