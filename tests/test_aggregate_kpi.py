@@ -134,3 +134,20 @@ def test_text_and_attribute_functions(spark):
     assert ev("HEXTODEC(#h#)") == 255.0
     assert ev("IF(EQUALS(#net#, 'ROUTER'), 1, 0)") == 1.0
     assert ev("IF(NOT_EQUALS(#$net$#, 'ROUTER'), 1, 0)") == 0.0
+
+
+def test_rollup_time_grains(spark):
+    # Sunday 2024-03-03 23:45 and Monday 2024-03-04 00:00 fall in different ISO weeks, same month.
+    sun, mon = dt.datetime(2024, 3, 3, 23, 45), dt.datetime(2024, 3, 4, 0, 0)
+    rows = [ent(1, 4.0, 4.0, 1, "SUM", slot=sun, time_kind="SUM"), ent(1, 6.0, 6.0, 1, "SUM", slot=mon, time_kind="SUM"),
+            ent(2, 0.0, 0.0, 1, "AVG", slot=sun, time_kind="EXCLUDE_ZERO_AVG"),
+            ent(2, 8.0, 8.0, 1, "AVG", slot=mon, time_kind="EXCLUDE_ZERO_AVG")]
+    df = spark.createDataFrame(rows, ENTITY_SCHEMA)
+
+    def got(grain):
+        return sorted((r.ne_id, r.bucket_start, r.value, r.slots) for r in aggregate.rollup_time(df, grain).collect())
+
+    assert got("WEEK") == [(1, dt.datetime(2024, 2, 26), 4.0, 1), (1, dt.datetime(2024, 3, 4), 6.0, 1),
+                           (2, dt.datetime(2024, 2, 26), None, 1), (2, dt.datetime(2024, 3, 4), 8.0, 1)]
+    assert got("MONTH") == [(1, dt.datetime(2024, 3, 1), 10.0, 2), (2, dt.datetime(2024, 3, 1), 8.0, 2)]
+    assert [r[1].hour for r in got("HOUR")] == [23, 0, 23, 0]
