@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netpulse.llm import simhash
+from netpulse.llm import decontaminate, exact_dedup, shard_pack, simhash, source_mix, token_files
+from netpulse.session import new_table_path
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -18,3 +19,35 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """SimHash fingerprint (16 hex digits) and near-copy component of every document."""
     groups = simhash.near_duplicates(documents(spark, root), shingle_words=3, max_bits=2)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def exact_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """For every document the equal one that stays, its group's size and the text's SHA-256."""
+    return exact_dedup.exact_duplicates(documents(spark, root))
+
+
+def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Words taken of every document when the sources weigh 5, 2, 1, 5, ... in name order."""
+    return source_mix.mix_sources(documents(spark, root), (5.0, 2.0, 1.0), max_repeats=3)
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that contain a passage of a benchmark item, with the place and length of the overlap."""
+    benchmark = spark.read.parquet(os.path.join(root, "benchmark.parquet"))
+    return decontaminate.benchmark_overlaps(documents(spark, root), benchmark)
+
+
+def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's shard (0 to 15, nearly equal bytes) and its slot in the shard."""
+    placed = shard_pack.balance_shards(documents(spark, root), 16)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), F.col("shard").cast("int"), "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def packed_token_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Place, number and checksum of every document's token ids, read back from the packed files."""
+    files = token_files.write_token_files(
+        documents(spark, root), new_table_path(spark, "token-ids"),
+        os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=1)
+    return token_files.read_token_files(files).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

@@ -21,6 +21,8 @@ _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+_NOT_ALNUM = np.ones(256, bool)  # white space, ASCII punctuation and control characters
+_NOT_ALNUM[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _powers: dict[int, np.ndarray] = {}
@@ -83,15 +85,18 @@ class Words:
         return np.repeat(np.arange(len(self.starts) - 1), np.diff(self.starts))
 
 
-def hash_words(texts: pa.Array, lower: bool = False) -> Words:
-    """A 64-bit hash of every word; equal words have equal hashes wherever they stand."""
+def hash_words(texts: pa.Array, plain: bool = False) -> Words:
+    """A 64-bit hash of every word; equal words have equal hashes wherever they stand.
+
+    With ``plain``, A-Z are lower-cased and ASCII punctuation separates words like white space.
+    """
     raw, at = text_buffers(texts)
     n = len(raw)
     if n == 0:
         return Words(np.zeros(0, np.uint64), np.zeros(len(at), np.int64))
-    if lower:
+    if plain:
         raw = _LOWER[raw]
-    word = ~_IS_SPACE[raw]
+    word = ~(_NOT_ALNUM if plain else _IS_SPACE)[raw]
     edge = np.zeros(n + 1, bool)  # a row's first byte starts a new word
     edge[at] = True
     first = word.copy()
