@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netpulse.llm import decontaminate, exact_dedup, shard_pack, simhash, source_mix, token_files
+from netpulse.llm import decontaminate, exact_dedup, html_text, language_id, repeated_passages, shard_pack, simhash, source_mix, token_files
 from netpulse.session import new_table_path
 
 
@@ -51,3 +51,28 @@ def packed_token_ids(spark: SparkSession, root: str) -> DataFrame:
         os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=1)
     return token_files.read_token_files(files).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def held_out() -> Column:
+    """True for the quarter of all documents that language training never sees."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted language of every document; the context trees learn from the other three quarters."""
+    docs = documents(spark, root)
+    model = language_id.learn_languages(docs.where(~F.coalesce(held_out(), F.lit(False))))
+    outside = docs.select("doc_id", "text")
+    return language_id.identify_language(outside, model).select(
+        "doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page and its length in code points."""
+    pages = spark.read.parquet(os.path.join(root, "pages.parquet")).select("page_id", "url", "html")
+    return html_text.extract_text(pages).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def shared_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with another one."""
+    return repeated_passages.repeated_passages(documents(spark, root))

@@ -121,3 +121,12 @@ def window_hashes(words: np.ndarray, places: tuple[int, ...]) -> np.ndarray:
     for i, place in enumerate(places):
         out += words[place: place + n] * np.uint64(2 * i * i + 3 + (i << 40))
     return mix(out)
+
+
+def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` words from each position on, for all positions that have so many."""
+    n = len(words) - length + 1
+    if n <= 0:
+        return np.zeros(0, np.uint64)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * powers(_BASE, len(words)))])
+    return mix((sums[length:] - sums[:n]) * powers(_INVERSE, n))
