@@ -41,10 +41,13 @@ def pack_ids(ids: np.ndarray) -> list[np.ndarray]:
     starts = np.cumsum(sizes) - sizes
     packed = np.zeros(int(sizes.sum()), np.uint8)
     for width in np.unique(widths[widths > 0]):
-        own = np.flatnonzero(widths == width)
-        bits = (above[own][:, :, None] >> np.arange(width, dtype=np.uint32)).astype(np.uint8) & 1
-        packed[starts[own][:, None] + np.arange(int(width) * (BLOCK // 8))] = np.packbits(
-            bits.reshape(len(own), -1), axis=1, bitorder="little")
+        same = np.flatnonzero(widths == width)
+        for own in np.array_split(same, len(same) // 500 + 1):
+            bits = np.empty((len(own), BLOCK, int(width)), np.uint8)
+            for i in range(int(width)):
+                bits[:, :, i] = (above[own] >> np.uint32(i)) & np.uint32(1)
+            packed[starts[own][:, None] + np.arange(int(width) * (BLOCK // 8))] = np.packbits(
+                bits.reshape(len(own), -1), axis=1, bitorder="little")
     return [least, widths, over.sum(axis=1).astype(np.uint16), packed, places[1].astype(np.uint16), above[over]]
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import re
 import string
 import uuid
 from collections.abc import Iterator
@@ -19,7 +21,9 @@ from netpulse.llm.components import written
 from netpulse.llm.text import SLICE_BYTES, row_slices
 
 FILE_IDS = 4_000_000
-CACHED_WORDS = 600_000
+CACHED_WORDS = 700_000
+CACHED_PARTS = 300_000
+LATIN = re.compile("[a-zß-öø-ɏ]+").fullmatch
 _encoders: dict[str, WordEncoder] = {}
 
 
@@ -27,8 +31,8 @@ class WordEncoder:
     """Token ids of whole texts for a tokenizer that drops white space.
 
     Such a tokenizer encodes the parts between white space independently, so each distinct part is
-    encoded once and looked up afterwards. Plain words are encoded together in long strings and told apart by
-    the end-of-word mark on their last token.
+    encoded once and looked up afterwards. Plain words, without case and punctuation, are encoded
+    many at a time and told apart by the end-of-word mark on their last token.
     """
 
     def __init__(self, path: str):
@@ -37,39 +41,39 @@ class WordEncoder:
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[bytes, bytes] = {}
+        self.words: dict[str, bytes] = {}
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(f.ids, np.uint32) for f in found]
+
+    def _learn_words(self, words: list[str]) -> None:
+        some = [words[i: i + 100] for i in range(0, len(words), 100)]
+        for own, ids in zip(some, self._ids([" ".join(own) for own in some])):
+            cuts = ((np.flatnonzero(self.ends_word[ids]) + 1) * 4).tolist()
+            if len(cuts) != len(own):
+                raise ValueError("the tokenizer does not end every word with one marked token")
+            raw = ids.tobytes()
+            self.words.update(zip(own, [raw[a:b] for a, b in zip([0, *cuts], cuts)]))
 
     def learn(self, parts: set[bytes]) -> None:
         """Encode the parts not seen before."""
-        if len(self.known) > CACHED_WORDS:
+        if len(self.known) > CACHED_PARTS:
             self.known.clear()
-        new = [p for p in parts if p not in self.known]
-        split, words = [], {}
-        for part in new:
-            text = part.decode()
-            word = text.rstrip(string.punctuation)
-            # Latin letters only: each such word gives one piece, ended by one marked token.
-            if word.isalpha() and max(word) < "ɐ" and "İ" not in word and text[len(word): len(word) + 1] != "'":
-                split.append((part, word, text[len(word):]))
-                words[word] = b""
-            else:
-                self.known[part] = self._ids(text).tobytes()
-        plain = list(words)
-        for first in range(0, len(plain), 200):
-            some = plain[first: first + 200]
-            ids = self._ids(" ".join(some))
-            cuts = np.flatnonzero(self.ends_word[ids]) + 1
-            if len(cuts) != len(some):
-                raise ValueError("the tokenizer does not end every word with one marked token")
-            begin = 0
-            for word, end in zip(some, cuts.tolist()):
-                words[word] = ids[begin:end].tobytes()
-                begin = end
-        tails = {tail: self._ids(tail).tobytes() for tail in {tail for _, _, tail in split}}
-        for part, word, tail in split:
-            self.known[part] = words[word] + tails[tail]
+        if len(self.words) > CACHED_WORDS:
+            self.words.clear()
+        new = list(parts.difference(self.known))
+        texts = b"\n".join(new).decode().split("\n") if new else []
+        words = [t.rstrip(string.punctuation) for t in "\n".join(texts).lower().split("\n")]
+        # Each word of Latin letters gives one piece, ended by one marked token; what follows it is
+        # another piece, unless an apostrophe begins a short ending.
+        plain = [LATIN(w) is not None and t[len(w): len(w) + 1] != "'" for w, t in zip(words, texts)]
+        self._learn_words(list({w for w, good in zip(words, plain) if good}.difference(self.words)))
+        other = [t if not good else t[len(w):] for w, t, good in zip(words, texts, plain)]
+        rest = list(set(other))
+        rest = dict(zip(rest, [ids.tobytes() for ids in self._ids(rest)]))
+        known = self.words
+        self.known.update(zip(new, [known[w] + rest[t] if good else rest[t] for w, t, good in zip(words, other, plain)]))
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The token ids of each text as little-endian 32-bit numbers."""
@@ -81,6 +85,7 @@ class WordEncoder:
 
 def encoder(path: str) -> WordEncoder:
     """The worker's encoder for a vocabulary file; its known words serve later tasks too."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already keeps every core busy
     if path not in _encoders:
         _encoders[path] = WordEncoder(path)
     return _encoders[path]
