@@ -144,34 +144,33 @@ def training_sample(labelled: DataFrame, text_column: str, lang_column: str) ->
     return found
 
 
-def identify_language(docs: DataFrame, model: ContextTrees | None, id_column: str = "doc_id",
-                      text_column: str = "text") -> DataFrame:
-    """(id, ``lang_pred``, ``score``) for every row of ``docs``, read to the end of its text.
+def identify_language(docs: DataFrame, model: ContextTrees | None, text_column: str = "text") -> DataFrame:
+    """``docs`` with ``lang_pred`` and ``score`` for every row, each text read to its end.
 
     The language is the one whose trees code the text in the fewest bits; the score is its share of
-    the probability of all languages. Texts that are null or have no letter are ``und`` with score 0, as is everything if
-    there was nothing to learn from (``model`` is None). Ties go to the first name; other columns
-    are ignored.
+    the probability of all languages. Texts that are null or have no letter are ``und`` with score 0,
+    as is everything if there was nothing to learn from (``model`` is None). Ties go to the first
+    name. Columns of these two names are replaced, all others are kept and not looked at.
     """
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
-                       F.coalesce(F.col(text_column).rlike(r"\p{L}"), F.lit(False)).alias("letters"))
+    found = ("lang_pred", "score")
+    others = [docs[c] for c in docs.columns if c not in found]
     if model is None:
-        return rows.select(F.col("id").alias(id_column), F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return docs.select(*others, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+    rows = docs.select(*others, docs[text_column].alias("lang_pred"),
+                       F.coalesce(docs[text_column].rlike(r"\p{L}"), F.lit(False)).cast("double").alias("score"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trees = shared.value
         names = np.array([*trees.languages, UNDETERMINED], object)
         for batch in batches:
-            bits = code_lengths(trees, batch.column(1))
-            letters = batch.column(2).to_numpy(zero_copy_only=False)
-            best = bits.argmin(axis=1)
+            *kept, texts, letters = batch.columns
+            bits, letters = code_lengths(trees, texts), letters.to_numpy(zero_copy_only=False) > 0
             share = 1 / np.exp2(np.maximum(bits.min(axis=1)[:, None] - bits, -1000)).sum(axis=1)
-            yield pa.record_batch([
-                batch.column(0), pa.array(names[np.where(letters, best, -1)], pa.string()),
-                pa.array(np.where(letters, share, 0.0))], [id_column, "lang_pred", "score"])
+            yield pa.record_batch([*kept, pa.array(names[np.where(letters, bits.argmin(axis=1), -1)], pa.string()),
+                                   pa.array(np.where(letters, share, 0.0))], batch.schema.names)
 
-    return rows.mapInArrow(scored, f"{id_column} {rows.schema['id'].dataType.simpleString()}, lang_pred string, score double")
+    return rows.mapInArrow(scored, rows.schema)
 
 
 def learn_languages(labelled: DataFrame, text_column: str = "text", lang_column: str = "lang") -> ContextTrees | None:

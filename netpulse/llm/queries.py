@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netpulse.llm import decontaminate, exact_dedup, html_text, language_id, repeated_passages, shard_pack, simhash, source_mix, token_files
+from netpulse.llm import backoff_lm, decontaminate, exact_dedup, html_text, language_id, repeated_passages, shard_pack, simhash, source_mix, token_files
 from netpulse.session import new_table_path
 
 
@@ -44,15 +44,19 @@ def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
                          F.lit(None).cast("int").alias("grown_shard"))
 
 
-def packed_token_ids(spark: SparkSession, root: str) -> DataFrame:
-    """Place, number and checksum of every document's token ids, read back from the packed files."""
-    files = token_files.write_token_files(
-        documents(spark, root), new_table_path(spark, "token-ids"),
-        os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=1)
+def token_id_digest(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Write the token ids of ``docs`` and return each document's place, number and checksum from the files."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    files = token_files.write_token_files(docs, new_table_path(spark, "token-ids"), tokenizer, end_id=1)
     return token_files.read_token_files(files).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
+def packed_token_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Place, number and checksum of every document's token ids, read back from the packed files."""
+    return token_id_digest(spark, documents(spark, root))
+
+
 def held_out() -> Column:
     """True for the quarter of all documents that language training never sees."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
@@ -62,8 +66,7 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Predicted language of every document; the context trees learn from the other three quarters."""
     docs = documents(spark, root)
     model = language_id.learn_languages(docs.where(~F.coalesce(held_out(), F.lit(False))))
-    outside = docs.select("doc_id", "text")
-    return language_id.identify_language(outside, model).select(
+    return language_id.identify_language(docs.select("doc_id", "text"), model).select(
         "doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "lang_pred", "score")
 
 
@@ -76,3 +79,8 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def shared_passages(spark: SparkSession, root: str) -> DataFrame:
     """Passages of 50 words or more that a document shares with another one."""
     return repeated_passages.repeated_passages(documents(spark, root))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Mean log score of every document's words under the trigram counts of the other documents."""
+    return backoff_lm.score_documents(documents(spark, root))

@@ -9,6 +9,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from netpulse.llm.components import connected_components, written
 
@@ -45,19 +46,19 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(set_bits, bitorder="little").tobytes(), "little")
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 3, id_column: str = "doc_id",
-                 text_column: str = "text") -> DataFrame:
-    """(doc_id, print) for every row of ``docs``; null texts count as empty."""
+def fingerprints(docs: DataFrame, shingle_words: int = 3, text_column: str = "text") -> DataFrame:
+    """``docs`` with ``print``, the fingerprint of each text; null texts count as empty."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [fingerprint(t.as_buffer().to_pybytes() if t.is_valid else b"", shingle_words)
-                     for t in batch.column(1)]
+                     for t in batch.column(batch.num_columns - 1)]
             signed = np.array(found, np.uint64).view(np.int64)
-            yield pa.record_batch([batch.column(0), pa.array(signed)], ["doc_id", "print"])
+            yield pa.record_batch([*batch.columns[:-1], pa.array(signed)], [*batch.schema.names[:-1], "print"])
 
-    rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("binary").alias("text"))
-    return rows.mapInArrow(hashed, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, print bigint")
+    others = [docs[c] for c in docs.columns if c != "print"]
+    rows = docs.select(*others, docs[text_column].cast("binary").alias("print"))
+    return rows.mapInArrow(hashed, StructType([*rows.schema.fields[:-1], StructField("print", LongType())]))
 
 
 def segment_masks(segments: int) -> list[int]:
@@ -117,18 +118,8 @@ def link_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     return pairs.select("a", "b").union(stars)
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2, id_column: str = "doc_id",
-                    text_column: str = "text") -> DataFrame:
-    """Every row's fingerprint and the group of near copies it belongs to.
-
-    Returns one row per row of ``docs``: the id, ``print`` (signed 64 bits), ``component_id`` (the
-    smallest id reachable over links of at most ``max_bits`` differing bits, its own included) and
-    ``kept`` (true for one row of each component). Equal fingerprints are collapsed before any
-    comparison. Null and empty texts have fingerprint zero and link like any other; null ids are
-    kept and give way to any other id; other columns of ``docs`` are ignored.
-    """
-    prints = written(fingerprints(docs, shingle_words, id_column, text_column)
-                     .withColumn("row", F.monotonically_increasing_id()), "fingerprints")
+def _grouped(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Add ``component_id`` and ``kept`` to rows of (doc_id, print, row)."""
     firsts = written(prints.groupBy("print").agg(
         F.min("doc_id").alias("first_id"), F.coalesce(F.min_by("row", "doc_id"), F.min("row")).alias("first_row")),
         "distinct-fingerprints")
@@ -140,5 +131,30 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
     linked = grouped.join(heads, "root").select("print", "component_id", "head")
     groups = firsts.join(linked, "print", "left").select(
         "print", F.coalesce("component_id", "first_id").alias("component_id"), F.coalesce("head", "first_row").alias("head"))
-    return prints.join(written(groups, "fingerprint-groups"), "print").select(
-        F.col("doc_id").alias(id_column), "print", "component_id", (F.col("row") == F.col("head")).alias("kept"))
+    return prints.join(written(groups, "fingerprint-groups"), "print").withColumn("kept", F.col("row") == F.col("head"))
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2, id_column: str = "doc_id",
+                    text_column: str = "text") -> DataFrame:
+    """Every row's fingerprint and the group of near copies it belongs to.
+
+    Returns one row per row of ``docs``: the id, ``print`` (signed 64 bits), ``component_id`` (the
+    smallest id reachable over links of at most ``max_bits`` differing bits, its own included) and
+    ``kept`` (true for one row of each component). Equal fingerprints are collapsed before any
+    comparison. Null and empty texts have fingerprint zero and link like any other; null ids are
+    kept and give way to any other id; other columns of ``docs`` are ignored.
+    """
+    own = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+    prints = written(fingerprints(own, shingle_words).select(
+        "doc_id", "print", F.monotonically_increasing_id().alias("row")), "fingerprints")
+    return _grouped(prints, max_bits).select(F.col("doc_id").alias(id_column), "print", "component_id", "kept")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2, id_column: str = "doc_id",
+                         text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` without those that :func:`near_duplicates` does not keep."""
+    rows = written(fingerprints(docs, shingle_words, text_column).withColumn(
+        "_row", F.monotonically_increasing_id()), "fingerprinted")
+    prints = rows.select(F.col(id_column).alias("doc_id"), "print", F.col("_row").alias("row"))
+    extra = written(_grouped(prints, max_bits).where("not kept").select(F.col("row").alias("_row")), "near-copies")
+    return rows.join(extra, "_row", "left_anti").select(*docs.columns)

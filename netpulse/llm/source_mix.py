@@ -76,6 +76,40 @@ def hash_thresholds(rows: DataFrame, budgets: DataFrame) -> DataFrame:
     return found
 
 
+def _measured(docs: DataFrame, id_column: str, text_column: str, source_column: str) -> DataFrame:
+    """``docs`` with source, size in words, and place: a hash of id and text."""
+    return docs.withColumns({
+        "_source_of": F.col(source_column),
+        "_size": F.coalesce(F.regexp_count(text_column, F.lit(WORD)), F.lit(0)).cast("bigint"),
+        "_place": F.shiftrightunsigned(F.xxhash64(id_column, text_column), 64 - LEVEL_BITS * LEVELS)})
+
+
+def mix_plan(sized: DataFrame, weights: DataFrame | tuple[float, ...], max_repeats: int) -> DataFrame:
+    """For every source of (source, size, place) its size, its target and which documents it gives how often."""
+    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    if isinstance(weights, tuple):
+        weights = cyclic_weights(sizes, weights)
+    sizes = _same_source(sizes, weights, "left").withColumn("weight", F.coalesce("weight", F.lit(0.0)))
+    targets = written(source_targets(sizes.where("weight > 0"), max_repeats).unionByName(
+        sizes.where("weight <= 0").withColumn("target", F.lit(0.0))).withColumn(
+        "times", F.floor(F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)))), "mix-targets")
+    budget = F.col("target") - F.col("times") * F.col("source_size")
+    first = hash_thresholds(sized, targets.select("source", budget.alias("budget"))).withColumnRenamed("left", "rest")
+    second = hash_thresholds(_same_source(sized, first).where(_fills()).select("source", "size", "place"),
+                             first.select("source", F.col("rest").alias("budget")))
+    return written(_same_source(_same_source(targets, first), second.select("source", F.col("below").alias("fill_below"))), "mix-plan")
+
+
+def _fills() -> Column:
+    """Documents after the threshold that are small against what is left of the budget."""
+    return (F.col("place") >= F.col("below")) & (F.col("size") * FILLER_PART <= F.col("rest"))
+
+
+def _times_taken() -> Column:
+    once_more = (F.col("place") < F.col("below")) | (_fills() & (F.col("place") < F.col("fill_below")))
+    return F.col("times") + once_more.cast("int")
+
+
 def mix_sources(docs: DataFrame, weights: DataFrame | tuple[float, ...], max_repeats: int = 3,
                 id_column: str = "doc_id", text_column: str = "text", source_column: str = "source") -> DataFrame:
     """How often the mix takes each document so that every source comes near its target size.
@@ -91,26 +125,21 @@ def mix_sources(docs: DataFrame, weights: DataFrame | tuple[float, ...], max_rep
     null source is a source; sources missing from a given table weigh nothing. Other columns are
     ignored.
     """
-    place = F.shiftrightunsigned(F.xxhash64(id_column, text_column), 64 - LEVEL_BITS * LEVELS)
-    sized = written(docs.select(
-        F.col(id_column).alias("doc_id"), F.col(source_column).alias("source"),
-        F.coalesce(F.regexp_count(text_column, F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
-        place.alias("place")), "sizes")
-    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    if isinstance(weights, tuple):
-        weights = cyclic_weights(sizes, weights)
-    sizes = _same_source(sizes, weights, "left").withColumn("weight", F.coalesce("weight", F.lit(0.0)))
-    targets = written(source_targets(sizes.where("weight > 0"), max_repeats).unionByName(
-        sizes.where("weight <= 0").withColumn("target", F.lit(0.0))).withColumn(
-        "times", F.floor(F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)))), "mix-targets")
-    first = hash_thresholds(sized, targets.select("source", (F.col("target") - F.col("times") * F.col("source_size")).alias("budget")))
-    first = first.withColumnRenamed("left", "rest")
-    filler = (F.col("place") >= F.col("below")) & (F.col("size") * FILLER_PART <= F.col("rest"))
-    second = hash_thresholds(_same_source(sized, first).where(filler).select("source", "size", "place"),
-                             first.select("source", F.col("rest").alias("budget")))
-    plan = written(_same_source(_same_source(targets, first), second.select("source", F.col("below").alias("fill_below"))),
-                   "mix-plan")
-    once_more: Column = (F.col("place") < F.col("below")) | (filler & (F.col("place") < F.col("fill_below")))
-    return _same_source(sized, plan).select(
-        F.col("doc_id").alias(id_column), "size", "source_size", "target",
-        (F.col("size") * (F.col("times") + once_more.cast("int"))).alias("taken"))
+    sized = written(_measured(docs, id_column, text_column, source_column).select(
+        F.col(id_column).alias("doc_id"), F.col("_source_of").alias("source"), F.col("_size").alias("size"),
+        F.col("_place").alias("place")), "sizes")
+    return _same_source(sized, mix_plan(sized, weights, max_repeats)).select(
+        F.col("doc_id").alias(id_column), "size", "source_size", "target", (F.col("size") * _times_taken()).alias("taken"))
+
+
+def repeat_to_mix(docs: DataFrame, weights: DataFrame | tuple[float, ...], max_repeats: int = 3,
+                  id_column: str = "doc_id", text_column: str = "text", source_column: str = "source") -> DataFrame:
+    """The mix itself: every row of ``docs`` as often as :func:`mix_sources` takes it, maybe never."""
+    rows = _measured(docs, id_column, text_column, source_column)
+    sized = written(rows.select(F.col("_source_of").alias("source"), F.col("_size").alias("size"), F.col("_place").alias("place")), "sizes")
+    plan = mix_plan(sized, weights, max_repeats).select(
+        "source", F.struct("times", "below", "rest", "fill_below").alias("_plan"))
+    own = docs.columns
+    joined = rows.join(small_side(plan.withColumnRenamed("source", "_source")), F.col("_source_of").eqNullSafe(F.col("_source")))
+    taken = joined.select(F.struct(*own).alias("_row"), F.col("_size").alias("size"), F.col("_place").alias("place"), "_plan.*")
+    return taken.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), _times_taken().cast("int")))).select("_row.*")
