@@ -31,7 +31,9 @@ def frequent_words(texts: DataFrame) -> np.ndarray:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield _tally(hash_words(batch.column(0), plain=True).hashes, ["word", "n"])
+            found = [hash_words(part.column(0), plain=True).hashes for part in row_slices(batch, "text")]
+            if found:
+                yield _tally(np.concatenate(found), ["word", "n"])
 
     words = written(texts.select("text").mapInArrow(counted, "word bigint, n bigint").groupBy("word").agg(
         F.sum("n").alias("n")), "word-counts")
