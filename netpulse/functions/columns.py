@@ -27,10 +27,16 @@ def blank_to_null(c: str | Column) -> Column:
     return F.when(t.isNull() | t.isin(*MISSING_TEXT), F.lit(None).cast("string")).otherwise(t)
 
 
+NUMBER_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def finite_number(c: str | Column) -> Column:
-    """The text as a double when it is a finite number; NULL for text, NaN and infinities."""
+    """The text as a double when it spells a finite number; NULL for anything else.
+
+    The spelling is checked first, since the cast alone would also read ``5d`` or ``Infinity``.
+    """
     d = col(c).try_cast("double")
-    return F.when(d.isNotNull() & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
+    return F.when(col(c).rlike(NUMBER_TEXT) & (F.abs(d) != F.lit(float("inf"))), d)
 
 
 def floor_seconds(ts: str | Column, width: int) -> Column:

@@ -38,6 +38,11 @@ def catalog_kinds(catalog: DataFrame) -> DataFrame:
     )
 
 
+def override_kinds(catalog: DataFrame, node_kind: str) -> DataFrame:
+    """The catalog with one node aggregation for every numeric counter."""
+    return catalog.withColumn("node_aggregation", F.when(F.col("attribute") == 0, F.lit(node_kind.upper())))
+
+
 def _pick(kind: Column, total: Column, low: Column, high: Column, count: Column, avg: Column) -> Column:
     return (
         F.when(kind == "SUM", total)
@@ -79,9 +84,15 @@ def aggregate_entity(enriched: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def merge_members(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Node aggregation of first-stage rows over ``keys``: weighted averages from ``s`` and ``c``."""
-    agg = rows.groupBy(*keys, "counter_id", "kind", "time_kind").agg(
+def merge_members(rows: DataFrame, keys: list[str], across_vendors: bool = False) -> DataFrame:
+    """Node aggregation of first-stage rows over ``keys``: weighted averages from ``s`` and ``c``.
+
+    With ``across_vendors``, counters of one name merge even if each vendor's catalog defines its own.
+    """
+    definition = ["counter_id", "kind", "time_kind"]
+    shared = [F.min(c).alias(c) for c in definition] if across_vendors else []
+    agg = rows.groupBy(*keys, *([] if across_vendors else definition)).agg(
+        *shared,
         F.sum("value").alias("_sum"),
         F.min("value").alias("_min"),
         F.max("value").alias("_max"),
@@ -187,21 +198,14 @@ def rollup_time(entity_rows: DataFrame, grain: str = "DAY") -> DataFrame:
     return out.select(F.lit(grain.upper()).alias("grain"), "bucket_start", "ne_id", "counter", "value", "slots")
 
 
-def aggregate_node_then_time(
-    node_rows: DataFrame, node_override: str | None = None, time_override: str | None = None,
-    entity_rows: DataFrame | None = None,
-) -> DataFrame:
-    """Router per slot (node kind), then per UTC day (time kind); either kind may be overridden.
+def aggregate_node_then_time(node_rows: DataFrame, time_override: str | None = None) -> DataFrame:
+    """``rollup_nodes`` rows to one value per router, UTC day and counter by its time kind.
 
-    ``node_rows`` are ``rollup_nodes`` rows. With ``node_override``, the node step is redone from
-    ``entity_rows`` with that kind for every counter.
+    ``time_override`` replaces the time kind of every counter. To replace the node kind, aggregate the
+    elements with ``override_kinds`` first: an average without zeros needs the single values.
     """
     from netpulse.functions.columns import utc_date
 
-    if node_override:
-        if entity_rows is None:
-            raise ValueError("node_override needs entity_rows")
-        node_rows = rollup_nodes(entity_rows.withColumn("kind", F.lit(node_override.upper())))
     rows = node_rows.withColumn("day", utc_date("slot_start"))
     if time_override:
         rows = rows.withColumn("time_kind", F.lit(time_override.upper()))
@@ -212,8 +216,9 @@ def aggregate_custom_group(entity_rows: DataFrame, names: list[str], group_name:
     """A user's list of routers as one named entity per slot (names matched ignoring case)."""
     keys = sorted({n.strip().upper() for n in names})
     rows = entity_rows.filter(F.upper(F.trim("parent_name")).isin(*keys))
-    merged = merge_members(rows.withColumn("group_name", F.lit(group_name)), ["group_name", "slot_start", "counter"])
-    return merged
+    # Vendors number the same counter differently; for the group it is one counter.
+    return merge_members(rows.withColumn("group_name", F.lit(group_name)), ["group_name", "slot_start", "counter"],
+                         across_vendors=True)
 
 
 def aggregate_exclude_zero(enriched_numeric: DataFrame, category: str = "DEVICE", counter: str = "bgpDownPeers") -> DataFrame:

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from netpulse.operators.util import keep_where, small_side
+
 PAYLOAD_SCHEMA = (
     "alarmExternalId string, alarmCode string, subentity string, entityId string, entityName string, "
     "domain string, vendor string, technology string, severity string, eventTime string, openTime string, "
@@ -34,12 +36,6 @@ def parse_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return _parse(messages.dropDuplicates(COORDS))
 
 
-def parse_messages_stream(messages: DataFrame, redelivery_window: str = "6 hours") -> tuple[DataFrame, DataFrame]:
-    """As ``parse_messages`` on a stream: redeliveries within the window of broker time count once,
-    so the de-duplication state stays bounded."""
-    return _parse(messages.withWatermark("kafka_ts", redelivery_window).dropDuplicatesWithinWatermark(COORDS))
-
-
 def _parse(deduped: DataFrame) -> tuple[DataFrame, DataFrame]:
     j = F.from_json("payload", PAYLOAD_SCHEMA)
     parsed = deduped.withColumn("j", j)
@@ -54,8 +50,6 @@ def _parse(deduped: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when(~present(F.col("j.severity")), "no_severity")
         .when(_millis(F.col("j.eventTime")).isNull(), "no_event_time")
     )
-    from netpulse.operators.util import keep_where
-
     parsed = parsed.withColumn("reason", reason)
     entity_id = F.when(F.trim("j.entityId").rlike(r"^-?[0-9]+$"), F.trim("j.entityId").try_cast("bigint"))
     good = keep_where(parsed, F.col("reason").isNull()).select(
@@ -217,6 +211,23 @@ def close_alarms(state: DataFrame, events: DataFrame) -> DataFrame:
     return _merge_state(st, updates).select(*STATE_COLUMNS)
 
 
+def close_matching(state: DataFrame, cleared: DataFrame) -> DataFrame:
+    """Close OPEN rows for which ``cleared`` has an event of the same code, entity and sub-entity.
+
+    ``cleared`` are events raised by rules, which know an alarm by these three only.
+    """
+    key = ["alarm_code", "entity_name", "subentity"]
+    times = _norm(cleared).groupBy(*key).agg(F.max("event_time").alias("cleared_at"))
+    rows = _norm(state).join(small_side(times), key, "left")
+    close = (F.col("alarm_status") == "OPEN") & (F.col("cleared_at") >= F.col("open_time"))
+    return rows.withColumns({
+        "alarm_status": F.when(close, "CLOSED").otherwise(F.col("alarm_status")),
+        "severity": F.when(close, "CLEARED").otherwise(F.col("severity")),
+        "change_time": F.when(close, F.col("cleared_at")).otherwise(F.col("change_time")),
+        "closure_time": F.when(close, F.col("cleared_at")).otherwise(F.col("closure_time")),
+    }).select(*STATE_COLUMNS)
+
+
 def apply_history(state: DataFrame, events: DataFrame) -> DataFrame:
     """Apply opens and clears in time order (opens first at equal times) to the alarm table.
 

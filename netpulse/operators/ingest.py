@@ -68,10 +68,21 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _whole() -> Column:
+    """A JSON object with a name, tags, fields and a time; its host and field values may be missing."""
+    parts = [F.col(c).isNotNull() for c in ("j.name", "j.tags", "j.fields", "epoch")]
+    return parts[0] & parts[1] & parts[2] & parts[3] & F.json_object_keys("raw").isNotNull()
+
+
 def _accepted() -> Column:
     return F.col("reason").isNull() & F.col("j.name").isNotNull() & F.col("j.tags").isNotNull()
 
 
+def whole_lines(lines: DataFrame) -> DataFrame:
+    """Lines worth keeping as they are: parsed, with name, tags, fields and timestamp."""
+    return keep_where(parse_lines(lines), _whole())
+
+
 def accepted_lines(lines: DataFrame) -> DataFrame:
     """Lines that ingestion accepts: parsed, named, with host, timestamp and fields objects."""
     return keep_where(parse_lines(lines), _accepted())
@@ -135,7 +146,7 @@ def ingest_five_minute_json(lines: DataFrame) -> DataFrame:
 
     The slot adds a minute when the second is 30 or more, then floors to five minutes.
     """
-    good = accepted_lines(lines)
+    good = keep_where(parse_lines(lines), _whole() & F.col("host").isNotNull())
     if_name = F.col("j.tags")["ifName"]
     entity = F.when(if_name.isNotNull(), F.concat(F.col("host"), F.lit("_"), if_name)).otherwise(
         F.col("host")
@@ -307,7 +318,7 @@ def ingest_wide_csv(csv_lines: DataFrame) -> DataFrame:
         category.alias("category"),
         F.concat(F.trim(cell(1)), F.lit("_"), F.trim(cell(2))).alias("entity"),
         _ist_end_time(cell(3)).alias("period_end"),
-        F.posexplode(F.slice(names, 4, 1 << 20)).alias("pos", "counter"),
+        F.posexplode(F.slice(names, 4, F.size(names))).alias("pos", "counter"),
         cells.alias("cells"),
     )
     value = finite_number(F.trim(F.try_element_at("cells", (F.col("pos") + 4).cast("int"))))

@@ -54,8 +54,8 @@ def kpi_column(code: str) -> str:
 def pivot_counters(long_rows: DataFrame, keys: list[str], counter_ids: list[int]) -> DataFrame:
     """One row per ``keys`` with a column ``c<id>`` per catalogued counter id."""
     ids = sorted({int(i) for i in counter_ids})
-    wide = long_rows.groupBy(*keys).pivot("counter_id", ids).agg(F.first("value"))
-    return wide.select(*keys, *[F.col(str(i)).alias(counter_column(i)) for i in ids])
+    cells = [F.max(F.when(F.col("counter_id") == i, F.col("value"))).alias(counter_column(i)) for i in ids]
+    return long_rows.groupBy(*keys).agg(*cells) if cells else long_rows.select(*keys).distinct()
 
 
 def evaluate_kpis(

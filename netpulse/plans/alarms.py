@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netpulse.operators import alarms, topology
+from netpulse.operators.util import small_side
 from netpulse.plans import pipeline as p
+from netpulse.session import stored
 
 
 def events(spark: SparkSession, root: str) -> DataFrame:
@@ -22,7 +24,7 @@ def parse_alarm_messages(spark: SparkSession, root: str) -> DataFrame:
 def quarantined_alarm_messages(spark: SparkSession, root: str) -> DataFrame:
     """Broker records whose payload is unparseable or incomplete, with coordinates and reason."""
     _, bad = alarms.parse_messages(p.table(spark, root, "alarm_messages"))
-    return bad
+    return stored(bad, "alarm-quarantine")
 
 
 def alarm_episodes(spark: SparkSession, root: str) -> DataFrame:
@@ -32,17 +34,17 @@ def alarm_episodes(spark: SparkSession, root: str) -> DataFrame:
 
 def open_alarms(spark: SparkSession, root: str) -> DataFrame:
     """The alarm table after applying open events."""
-    return alarms.open_alarms(p.table(spark, root, "alarm_state"), events(spark, root))
+    return stored(alarms.open_alarms(p.table(spark, root, "alarm_state"), events(spark, root)), "alarm-state")
 
 
 def close_alarms(spark: SparkSession, root: str) -> DataFrame:
     """The alarm table after applying clear events."""
-    return alarms.close_alarms(p.table(spark, root, "alarm_state"), events(spark, root))
+    return stored(alarms.close_alarms(p.table(spark, root, "alarm_state"), events(spark, root)), "alarm-state")
 
 
 def alarm_state_job(spark: SparkSession, root: str) -> DataFrame:
     """The alarm table after applying the whole event history in time order."""
-    return alarms.apply_history(p.table(spark, root, "alarm_state"), events(spark, root))
+    return stored(alarms.apply_history(p.table(spark, root, "alarm_state"), events(spark, root)), "alarm-state")
 
 
 def alarm_floods(spark: SparkSession, root: str, window_s: int = 600, threshold: int = 50) -> DataFrame:
@@ -59,7 +61,7 @@ def enrich_alarm_events(evts: DataFrame, library: DataFrame, inventory: DataFram
         F.when(sev == "EMERGENCY", F.lit("CRITICAL")).otherwise(sev).alias("default_severity"),
     )
     inv = inventory.select(F.col("ne_id").alias("entity_id"), "ne_type", "l1_name", "l2_name", "l3_name", "l4_name")
-    return evts.join(F.broadcast(lib), "alarm_code", "left").join(inv, "entity_id", "left").select(
+    return evts.join(small_side(lib), "alarm_code", "left").join(inv, "entity_id", "left").select(
         "kafka_offset", "topic", "kafka_partition", "alarm_external_id", "alarm_code", "entity_id", "severity",
         "event_time", "classification", "alarm_group", "service_affecting", "default_severity",
         "ne_type", "l1_name", "l2_name", "l3_name", "l4_name",

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from netpulse.functions.columns import utc_date
 from netpulse.operators import aggregate, ingest, topology
 from netpulse.plans import pipeline as p
+from netpulse.session import stored
 
 ERROR_COUNTERS = ["ifInErrors", "ifOutErrors"]
 PACKET_COUNTERS = ["ifInUcastPkts", "ifInErrors"]
@@ -24,7 +25,7 @@ def ingest_snmp_json(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
     """Rejected telemetry lines with the first failing reason."""
-    return ingest.quarantine_bad_lines(p.table(spark, root, "snmp_lines"))
+    return stored(ingest.quarantine_bad_lines(p.table(spark, root, "snmp_lines")), "quarantine")
 
 
 def count_by_host(spark: SparkSession, root: str) -> DataFrame:
@@ -97,10 +98,11 @@ def rollup_time(spark: SparkSession, root: str, grain: str = "DAY") -> DataFrame
 def aggregate_node_then_time(spark: SparkSession, root: str, node_override: str | None = None,
                              time_override: str | None = None) -> DataFrame:
     """Router per slot, then per day, each with its own aggregation."""
-    ents = p.entity_rows(spark, root)
-    return aggregate.aggregate_node_then_time(
-        aggregate.rollup_nodes(ents), node_override, time_override, entity_rows=ents
-    )
+    catalog = p.table(spark, root, "counter_catalog")
+    if node_override:
+        catalog = aggregate.override_kinds(catalog, node_override)
+    ents = aggregate.aggregate_entity(p.enriched(spark, root), catalog)
+    return aggregate.aggregate_node_then_time(aggregate.rollup_nodes(ents), time_override)
 
 
 DEFAULT_GROUP = ["172.16.0.1", "10.0.0.1", "10.0.0.2"]

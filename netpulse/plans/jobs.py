@@ -1,163 +1,200 @@
-"""Jobs that write tables: counter lake, KPI store, inventory snapshot, integrity and audit.
+"""Jobs that write tables: the quarter-hour and hourly KPI jobs, the alert jobs and single outputs.
 
-The query functions return the rows a job writes; the ``run_*`` functions also write them under
-a base folder (a shared location such as the cluster's checkpoint folder). Partitioned tables use
-dynamic partition overwrite, so rerunning a slot or a day replaces only its own partitions, and
-tables that are read and rewritten (alarm table, audit, published events) get a new version.
+A job takes a base folder on shared storage and writes every output below it. Outputs are partitioned
+down to the slot, so running a slot again replaces exactly what it wrote before; tables that are
+read and rewritten (audit, alarm table) get a new numbered version. The query functions run a job in
+a fresh folder and return what they read back.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netpulse.operators import alarms, alerts, ingest, topology
+from netpulse.functions.columns import QUARTER_SECONDS, path_arrival_slot, shift_seconds
+from netpulse.operators import aggregate, alarms, alerts, ingest, quality, topology
 from netpulse.plans import alerts as alert_plans
 from netpulse.plans import kpis as kpi_plans
 from netpulse.plans import pipeline as p
 from netpulse.plans import quality as quality_plans
+from netpulse.session import new_table_path, path_exists, stored
 from netpulse.sinks import kpi_store, lake
 
+SLOT_LAYOUT = ["date", "time"]
+STORE_LAYOUT = ["frequency", "datalevel", *SLOT_LAYOUT]
 
-def write_counter_lake(spark: SparkSession, root: str) -> DataFrame:
-    """Rows of the wide counter lake: catalogued counters at positions C1..C12 per entity and slot."""
-    return lake.lake_rows(p.collapsed(spark, root), p.table(spark, root, "counter_catalog"), width=12)
 
+def _in_range(slot: str, start: str | None, end: str | None) -> Column:
+    """Slots in [start, end); either end may be open."""
+    found = F.lit(True)
+    if start:
+        found = found & (F.col(slot) >= F.lit(start).cast("timestamp"))
+    if end:
+        found = found & (F.col(slot) < F.lit(end).cast("timestamp"))
+    return found
 
-def write_kpi_store(spark: SparkSession, root: str) -> DataFrame:
-    """Quarter-hour KPI rows packed into KPI store records with element metadata."""
-    rows = kpi_plans.quarter_hour_kpis(spark, root)
-    meta = kpi_store.element_metadata(p.inventory(spark, root))
-    return kpi_store.pack_kpi_records(rows, meta, "15 MIN")
 
+def _by_slot(df: DataFrame, slot: str) -> DataFrame:
+    return df.withColumns({"date": F.date_format(slot, "yyyyMMdd"), "time": F.date_format(slot, "HHmm")})
+
+
+def _written(df: DataFrame, path: str, layout: list[str], slot: str, start: str | None, end: str | None) -> DataFrame:
+    """Write ``df``, replacing the slots it holds, and return the range as it now stands."""
+    kpi_store.write_partitioned(df, path, layout)
+    found = df.sparkSession.read.schema(df.schema).parquet(path)
+    if start:
+        found = found.filter(F.col("date") >= F.date_format(F.lit(start).cast("timestamp"), "yyyyMMdd"))
+    return found.filter(_in_range(slot, start, end))
+
+
+def latest_version(spark: SparkSession, base: str, name: str, first: DataFrame) -> tuple[DataFrame, int]:
+    """The newest version of a table that is rewritten as a whole, and its number; ``first`` is version 0."""
+    n = 0
+    while path_exists(spark, os.path.join(base, name, f"v{n + 1}", "_SUCCESS")):
+        n += 1
+    return (spark.read.schema(first.schema).parquet(os.path.join(base, name, f"v{n}")) if n else first), n
 
-def write_inventory_snapshot(spark: SparkSession, root: str, snapshot_date: str = "2024-03-01") -> DataFrame:
-    """The daily inventory snapshot rows for one date."""
-    return topology.inventory_snapshot(p.inventory(spark, root, keep_extra=True), snapshot_date)
 
+def _new_version(df: DataFrame, base: str, name: str, last: int) -> DataFrame:
+    path = os.path.join(base, name, f"v{last + 1}")
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
-def _version(base: str, name: str) -> str:
-    return os.path.join(base, f"{name}-v{uuid.uuid4().hex[:10]}")
 
+def update_audit(spark: SparkSession, root: str, base: str, updates: DataFrame) -> DataFrame:
+    """Insert or update rows of the processing audit."""
+    audit, last = latest_version(spark, base, "processing_audit", p.table(spark, root, "processing_audit"))
+    return _new_version(quality.upsert(audit, updates, quality_plans.AUDIT_KEY), base, "processing_audit", last)
 
-def run_quarter_hour_job(spark: SparkSession, root: str, base: str) -> dict[str, str]:
-    """The quarter-hour job end to end, writing every output under ``base``.
 
-    Quarantined lines, the counter lake, the KPI store (partitioned by frequency, level and
-    date), integrity records (by date) and a new version of the processing audit.
+def _kpi_outputs(spark: SparkSession, root: str, base: str, counters: DataFrame, frequency: str,
+                 start: str | None, end: str | None) -> DataFrame:
+    """Evaluate the formulas, write values and store records, record the run and return the KPI rows."""
+    values = _by_slot(kpi_plans.kpi_maps(spark, root, counters), "slot_start").withColumns(
+        {"frequency": F.lit(frequency), "datalevel": F.col("level")})
+    values = _written(values, os.path.join(base, "kpi_values"), STORE_LAYOUT, "slot_start", start, end).filter(
+        F.col("frequency") == frequency)
+    records = kpi_store.pack_kpi_records(values, p.inventory(spark, root), frequency)
+    kpi_store.write_partitioned(records.withColumn("time", F.date_format("timestamp", "HHmm")), os.path.join(base, "kpi_store"),
+                                STORE_LAYOUT)
+    update_audit(spark, root, base, values.groupBy("slot_start", "vendor").agg(F.count("*").cast("int").alias("processed")).select(
+        F.col("slot_start").alias("audit_time"), F.lit(frequency).alias("data_level"), F.lit("TRANSPORT").alias("domain"),
+        "vendor", F.lit("IP").alias("technology"), F.lit("KPI").alias("module"), F.lit("SNMP").alias("ems_type"), "processed"))
+    return values.select("vendor", "level", "node", "slot_start", F.explode("kpis").alias("kpi_code", "value"))
+
+
+def quarter_hour_job(spark: SparkSession, root: str, base: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """The quarter-hour job for the slots in [start, end): raw lines to KPIs and every table beside them.
+
+    Writes quarantined lines, collapsed samples, the counter lake, KPI values and store records,
+    integrity records and the audit. A line never arrives before its slot begins, so earlier arrivals
+    are not parsed. Deltas of the first slot read the samples that the run before it left. Returns the
+    KPI rows of the range.
     """
-    lines = p.table(spark, root, "snmp_lines")
-    _, bad = ingest.split_lines(lines)
-    out = {name: os.path.join(base, name) for name in ("quarantine", "counter_lake", "kpi_store", "integrity")}
-    bad.write.mode("append").parquet(out["quarantine"])
-    lake.write_counter_lake(write_counter_lake(spark, root), out["counter_lake"])
-    store = write_kpi_store(spark, root)
-    kpi_store.write_partitioned(store, out["kpi_store"], ["frequency", "datalevel", "date"])
-    integrity = quality_plans.data_integrity(spark, root).withColumn("date", F.date_format("slot_start", "yyyyMMdd"))
-    kpi_store.write_partitioned(integrity, out["integrity"], ["date"])
-    out["audit"] = _version(base, "processing_audit")
-    quality_plans.audit_upsert(spark, root).write.parquet(out["audit"])
-    return out
-
-
-def run_hourly_job(spark: SparkSession, root: str, base: str) -> str:
-    """Hourly KPI store records, partitioned by frequency, level and date."""
-    rows = kpi_plans.hourly_kpis(spark, root)
-    meta = kpi_store.element_metadata(p.inventory(spark, root))
-    path = os.path.join(base, "kpi_store")
-    kpi_store.write_partitioned(kpi_store.pack_kpi_records(rows, meta, "HOURLY"), path, ["frequency", "datalevel", "date"])
-    return path
-
-
-def run_open_alert_job(spark: SparkSession, root: str, published: str) -> DataFrame:
-    """Publish open-alert events as JSON files, skipping events already published before.
-
-    Returns the newly published messages; a rerun for the same slots publishes nothing new.
+    at = lambda name: os.path.join(base, name)
+    lines = p.table(spark, root, "snmp_lines").withColumn("arrival", path_arrival_slot("source_path"))
+    if start:
+        lines = lines.filter(F.col("arrival").isNull() | (F.col("arrival") >= F.lit(start).cast("timestamp")))
+    bad = ingest.quarantine_bad_lines(lines).withColumn("arrival", path_arrival_slot("source_path"))
+    kpi_store.write_partitioned(_by_slot(bad, "arrival"), at("quarantine"), SLOT_LAYOUT)
+    catalog, inventory = p.table(spark, root, "counter_catalog"), p.inventory(spark, root)
+    samples = ingest.ingest_snmp_json(lines).filter(_in_range("slot_start", start, end))
+    current = _written(_by_slot(ingest.collapse_samples(samples), "slot_start"), at("samples"), SLOT_LAYOUT, "slot_start", start, end)
+    both = current
+    if start:
+        before = shift_seconds(F.lit(start).cast("timestamp"), -QUARTER_SECONDS)
+        both = current.unionByName(spark.read.schema(current.schema).parquet(at("samples")).filter(
+            (F.col("date") == F.date_format(before, "yyyyMMdd")) & (F.col("time") == F.date_format(before, "HHmm"))))
+    both = both.drop("date", "time")
+    lake.write_counter_lake(lake.lake_rows(both, catalog).filter(_in_range("slot_start", start, end)), at("counter_lake"))
+    deltas = ingest.counter_delta(both, catalog).filter(_in_range("slot_start", start, end))
+    entities = aggregate.aggregate_entity(topology.enrich_counters(deltas, inventory), catalog)
+    integrity = quality_plans.integrity_rows(lines, inventory).filter(_in_range("slot_start", start, end))
+    kpi_store.write_partitioned(_by_slot(integrity, "slot_start"), at("integrity"), SLOT_LAYOUT)
+    return _kpi_outputs(spark, root, base, kpi_plans.level_counters(entities), "15 MIN", start, end)
+
+
+def hourly_job(spark: SparkSession, root: str, base: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """The hourly job for the hours in [start, end): KPIs from the quarter-hour counter lake under ``base``.
+
+    Reads only the lake partitions of those hours. Each counter is aggregated over nodes per quarter
+    hour, then over the hour, and the formulas come last. Returns the KPI rows of the range.
     """
-    messages = alerts.alarm_messages(alert_plans.open_alert_job(spark, root))
-    try:
-        seen = spark.read.json(published, schema="key string, value string")
-        fresh = messages.join(seen, ["key", "value"], "left_anti")
-    except Exception:
-        fresh = messages
-    fresh = fresh.cache()
-    fresh.write.mode("append").json(published)
-    return fresh
+    catalog = p.table(spark, root, "counter_catalog")
+    samples = lake.lake_samples(lake.scan_lake(spark, os.path.join(base, "counter_lake"), start, end), catalog)
+    entities = aggregate.aggregate_entity(topology.enrich_counters(samples, p.inventory(spark, root)), catalog)
+    hourly = kpi_plans.hourly_counters(kpi_plans.level_counters(entities))
+    return _kpi_outputs(spark, root, base, hourly, "HOURLY", start, end)
 
 
-def run_alarm_state_job(spark: SparkSession, root: str, base: str, state_path: str | None = None) -> str:
-    """Apply the whole event history to the alarm table and write it as a new version."""
-    state = spark.read.parquet(state_path) if state_path else p.table(spark, root, "alarm_state")
-    good, bad = alarms.parse_messages(p.table(spark, root, "alarm_messages"))
-    bad.write.mode("append").parquet(os.path.join(base, "alarm_quarantine"))
-    path = _version(base, "alarm_state")
-    alarms.apply_history(state, good).write.parquet(path)
-    return path
+def quarter_hour_kpi_job(spark: SparkSession, root: str) -> DataFrame:
+    """The quarter-hour job over all landed lines."""
+    return quarter_hour_job(spark, root, new_table_path(spark, "quarter-hour-job"))
 
 
-COLLAPSED_SCHEMA = (
-    "vendor string, category string, entity string, slot_start timestamp, counter string, value double, "
-    "text string, sample_count bigint, quarterkey string"
-)
+def hourly_kpi_job(spark: SparkSession, root: str) -> DataFrame:
+    """The hourly job over a counter lake of all landed lines."""
+    base = new_table_path(spark, "hourly-job")
+    lake.write_counter_lake(lake.lake_rows(p.collapsed(spark, root), p.table(spark, root, "counter_catalog")), os.path.join(base, "counter_lake"))
+    return hourly_job(spark, root, base)
 
 
-def _quarterkey(ts: F.Column) -> F.Column:
-    return F.date_format(ts, "yyyyMMddHHmm")
+def write_counter_lake(spark: SparkSession, root: str) -> DataFrame:
+    """The wide counter lake: catalogued counters at positions C1, C2, ... per entity and slot."""
+    path = new_table_path(spark, "counter-lake")
+    lake.write_counter_lake(lake.lake_rows(p.collapsed(spark, root), p.table(spark, root, "counter_catalog")), path)
+    return lake.scan_lake(spark, path)
+
 
+def write_kpi_store(spark: SparkSession, root: str) -> DataFrame:
+    """Quarter-hour KPIs packed into KPI store records with element metadata."""
+    maps = kpi_plans.kpi_maps(spark, root, kpi_plans.level_counters(p.entity_rows(spark, root)))
+    return stored(kpi_store.pack_kpi_records(maps, p.inventory(spark, root), "15 MIN"), "kpi-store", ["frequency", "datalevel", "date"])
 
-def run_quarter_hour_slots(spark: SparkSession, root: str, base: str, start: str, end: str) -> DataFrame:
-    """The quarter-hour job for the slots in [start, end), one run after another.
 
-    Collapsed samples are kept under ``base/collapsed`` partitioned by quarter slot, so a run
-    reads only the partition of the slot before ``start`` to give its first slot a previous
-    value. Outputs are partitioned down to the slot (``time``), so a rerun replaces exactly its
-    own slots. Returns the KPI rows of the run.
+def write_inventory_snapshot(spark: SparkSession, root: str, snapshot_date: str = "2024-03-01") -> DataFrame:
+    """The daily inventory snapshot of one date."""
+    return stored(topology.inventory_snapshot(p.inventory(spark, root, keep_extra=True), snapshot_date), "inventory", ["date"])
+
+
+def run_open_alerts(spark: SparkSession, root: str, base: str) -> DataFrame:
+    """Publish an event for each open breach as a JSON message, unless it was published before.
+
+    Returns the events of this run.
     """
-    from netpulse.functions.columns import QUARTER_SECONDS
-    from netpulse.operators import aggregate, topology
+    events = alert_plans.open_alerts(spark, root)
+    path = os.path.join(base, "open_events")
+    if path_exists(spark, path):
+        events = events.join(spark.read.schema(events.schema).parquet(path), ALERT_KEY, "left_anti").select(*events.columns)
+    run = stored(events, "open-alert-run")
+    alerts.alarm_messages(run).write.mode("append").json(os.path.join(base, "open_messages"))
+    run.write.mode("append").parquet(path)
+    return run
 
-    t0 = F.to_timestamp(F.lit(start))
-    t1 = F.to_timestamp(F.lit(end))
-    catalog = p.table(spark, root, "counter_catalog")
-    samples = ingest.ingest_snmp_json(p.table(spark, root, "snmp_lines"))
-    samples = samples.filter((F.col("slot_start") >= t0) & (F.col("slot_start") < t1))
-    current = ingest.collapse_samples(samples).withColumn("quarterkey", _quarterkey(F.col("slot_start")))
-    state = os.path.join(base, "collapsed")
-    prev_key = _quarterkey(F.timestamp_seconds(F.unix_seconds(t0) - QUARTER_SECONDS))
-    try:
-        previous = spark.read.schema(COLLAPSED_SCHEMA).parquet(state).filter(F.col("quarterkey") == prev_key)
-    except Exception:
-        previous = current.limit(0)
-    current.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("quarterkey").parquet(state)
-    current = spark.read.schema(COLLAPSED_SCHEMA).parquet(state).filter(
-        (F.col("slot_start") >= t0) & (F.col("slot_start") < t1)
-    )
-    both = previous.unionByName(current).drop("quarterkey")
-    deltas = ingest.counter_delta(both, catalog).filter(F.col("slot_start") >= t0)
-    inv = p.inventory(spark, root)
-    ents = aggregate.aggregate_entity(topology.enrich_counters(deltas, inv), catalog)
-    rows = kpi_plans._formula_rows(spark, root, kpi_plans.level_counters(ents))
-    store = kpi_store.pack_kpi_records(rows, kpi_store.element_metadata(inv), "15 MIN").withColumn(
-        "time", F.date_format("timestamp", "HHmm")
-    )
-    kpi_store.write_partitioned(store, os.path.join(base, "kpi_store"), ["frequency", "datalevel", "date", "time"])
-    return rows.select("vendor", "level", "node", "slot_start", "kpi_code", "value")
-
-
-def hourly_from_lake(spark: SparkSession, root: str, lake_path: str, hour_start: str) -> DataFrame:
-    """Hourly KPI rows for one hour, read from the quarter-hour counter lake's partitions only.
-
-    The lake holds per-slot counter values (deltas for cumulative counters), so the rows go
-    straight to enrichment, node aggregation per quarter hour, time aggregation to the hour and
-    the formulas.
+
+ALERT_KEY = ["alarm_external_id", "alarm_code", "event_time", "severity"]
+
+
+def run_close_alerts(spark: SparkSession, root: str, base: str) -> DataFrame:
+    """Publish a cleared event for each open alarm whose closure rule holds, and close those alarms.
+
+    Writes a new version of the alarm table; a second run finds nothing open to clear. Returns the
+    events of this run.
     """
-    from netpulse.operators import aggregate
+    state, last = latest_version(spark, base, "alarm_state", p.table(spark, root, "alarm_state"))
+    run = stored(alert_plans.close_alerts(spark, root, state), "close-alert-run")
+    alerts.alarm_messages(run).write.mode("append").json(os.path.join(base, "close_messages"))
+    _new_version(alarms.close_matching(state, run), base, "alarm_state", last)
+    return run
 
-    catalog = p.table(spark, root, "counter_catalog")
-    samples = lake.lake_samples(lake.read_lake_hour(spark, lake_path, hour_start), catalog)
-    ents = aggregate.aggregate_entity(topology.enrich_counters(samples, p.inventory(spark, root)), catalog)
-    rows = kpi_plans._formula_rows(spark, root, kpi_plans.hourly_counters(kpi_plans.level_counters(ents)))
-    return rows.select("vendor", "level", "node", "slot_start", "kpi_code", "value")
+
+def open_alert_job(spark: SparkSession, root: str) -> DataFrame:
+    """The events that the open alert job publishes."""
+    return run_open_alerts(spark, root, new_table_path(spark, "open-alert-job"))
+
+
+def close_alert_job(spark: SparkSession, root: str) -> DataFrame:
+    """The cleared events that the closure job publishes."""
+    return run_close_alerts(spark, root, new_table_path(spark, "close-alert-job"))

@@ -122,23 +122,33 @@ def level_counters(entity_rows: DataFrame) -> DataFrame:
     return merged.select("vendor", "level", "node", "node_id", "slot_start", "counter_id", "kind", "time_kind", value.alias("value"))
 
 
-def _formula_rows(spark: SparkSession, root: str, counters: DataFrame) -> DataFrame:
+def evaluated(spark: SparkSession, root: str, counters: DataFrame) -> tuple[DataFrame, list[str]]:
+    """One row per level, node and slot with a column for each KPI code, and the codes."""
     defs = kpi.vendor_defs(_defs(spark, root))
     wide = kpi.pivot_counters(counters, LEVEL_KEYS, _catalog_ids(spark, root))
     ev, codes, rejected = kpi.evaluate_kpis(wide, defs)
     for code, why in sorted(rejected.items()):
         log.warning("KPI formula %s rejected: %s", code, why)
+    return ev, codes
+
+
+def kpi_maps(spark: SparkSession, root: str, counters: DataFrame) -> DataFrame:
+    """Level keys with ``kpis``, a map of every KPI code to its value where it has one."""
+    ev, codes = evaluated(spark, root, counters)
+    entries = F.array(*[F.struct(F.lit(c).alias("k"), F.col(kpi.kpi_column(c)).alias("v")) for c in codes])
+    found = F.map_from_entries(F.filter(entries, lambda e: e["v"].isNotNull()))
+    return ev.select(*LEVEL_KEYS, found.alias("kpis")).filter(F.size("kpis") > 0)
+
+
+def kpi_rows(spark: SparkSession, root: str, counters: DataFrame) -> DataFrame:
+    """One row per (vendor, level, node, slot_start, kpi_code) with a value, at full precision."""
+    ev, codes = evaluated(spark, root, counters)
     return kpi.kpis_long(ev, LEVEL_KEYS, codes)
 
 
 def quarter_hour_kpis(spark: SparkSession, root: str) -> DataFrame:
     """KPI rows at every level per quarter hour, with the node id kept for metadata."""
-    return _formula_rows(spark, root, level_counters(p.entity_rows(spark, root)))
-
-
-def quarter_hour_kpi_job(spark: SparkSession, root: str) -> DataFrame:
-    """The quarter-hour KPI rows: one per (vendor, level, node, slot_start, kpi_code)."""
-    return quarter_hour_kpis(spark, root).select("vendor", "level", "node", "slot_start", "kpi_code", "value")
+    return kpi_rows(spark, root, level_counters(p.entity_rows(spark, root)))
 
 
 def hourly_counters(quarter_counters: DataFrame) -> DataFrame:
@@ -146,12 +156,3 @@ def hourly_counters(quarter_counters: DataFrame) -> DataFrame:
     rows = quarter_counters.withColumn("slot_start", F.date_trunc("hour", "slot_start"))
     out = aggregate.over_time(rows, LEVEL_KEYS + ["counter_id"])
     return out.select(*LEVEL_KEYS, "counter_id", "value")
-
-
-def hourly_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return _formula_rows(spark, root, hourly_counters(level_counters(p.entity_rows(spark, root))))
-
-
-def hourly_kpi_job(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly KPI rows: node aggregation per quarter hour, time aggregation to the hour, formulas."""
-    return hourly_kpis(spark, root).select("vendor", "level", "node", "slot_start", "kpi_code", "value")

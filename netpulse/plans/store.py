@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from netpulse.operators import kpistore, reports
 from netpulse.operators.reports import BandRule
 from netpulse.plans import pipeline as p
+from netpulse.session import stored
 
 EXPECTED_SLOTS = {"15 MIN": 96, "HOURLY": 24, "5 MIN": 288, "DAILY": 1}
 REPORT_CODES = ["JU_IN_MBPS", "JU_IN_UTIL", "JU_ERR_RATE"]
@@ -117,4 +118,4 @@ def copy_kpi_store(spark: SparkSession, root: str) -> DataFrame:
 
     src = records(spark, root)
     empty = src.limit(0)
-    return merge_into_store(empty, src)
+    return stored(merge_into_store(empty, src), "kpi-store-copy")

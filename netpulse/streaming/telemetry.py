@@ -9,6 +9,8 @@ replay), which makes a replayed epoch idempotent; readers take the newest versio
 from __future__ import annotations
 
 import os
+import time
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ LANDED_SCHEMA = "vendor string, raw string, slot_start timestamp, date string, t
 
 def landed_rows(lines: DataFrame) -> DataFrame:
     """Valid telemetry lines with vendor and their five-minute event-time folder."""
-    good = ingest.accepted_lines(lines)
+    good = ingest.whole_lines(lines)
     slot = floor_seconds(F.timestamp_seconds("epoch"), FIVE_MINUTE_SECONDS)
     return good.select(
         path_vendor("source_path").alias("vendor"), "raw", slot.alias("slot_start"),
@@ -65,24 +67,25 @@ BUNDLE_SCHEMA = "value string, vendor string, slot bigint"
 def start_bundles(stream: DataFrame, base: str, checkpoint: str):
     """One gzip JSON-lines bundle per vendor and quarter-hour slot.
 
-    Valid lines of each epoch are kept in a line store; the bundles of the slots an epoch
-    touches are then rebuilt from the store, one file per (vendor, slot), replacing only those.
+    The lines of each batch are stored by slot. Then only the slots that the batch touches are read
+    back and their bundles rebuilt, one file per vendor and slot, each replacing the one before.
     """
     store = os.path.join(base, "lines")
     bundles = os.path.join(base, "bundles")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = landed_rows(batch).select(
+        path = _epoch_path(store, batch_id)
+        landed_rows(batch).select(
             "vendor", "raw", F.unix_seconds(floor_seconds("slot_start", QUARTER_SECONDS)).alias("slot")
-        )
-        rows.write.mode("overwrite").parquet(_epoch_path(store, batch_id))
-        touched = rows.select("vendor", "slot").distinct()
-        all_rows = spark.read.schema("vendor string, raw string, slot bigint").parquet(store)
-        slot_rows = all_rows.join(F.broadcast(touched) if touched.count() < 100_000 else touched, ["vendor", "slot"], "left_semi")
-        (slot_rows.select(F.col("raw").alias("value"), "vendor", "slot").repartition("vendor", "slot")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "gzip")
-         .partitionBy("vendor", "slot").text(bundles))
+        ).write.mode("overwrite").partitionBy("slot", "vendor").parquet(path)
+        lines = spark.read.schema("raw string, slot bigint, vendor string").option("basePath", store)
+        touched = [r[0] for r in lines.parquet(path).select("slot").distinct().collect()]
+        if touched:
+            (lines.parquet(store).filter(F.col("slot").isin(*touched))
+             .select(F.col("raw").alias("value"), "vendor", "slot").repartition("vendor", "slot")
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "gzip")
+             .partitionBy("vendor", "slot").text(bundles))
 
     return stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
@@ -154,3 +157,25 @@ def current_deltas(spark: SparkSession, base: str) -> DataFrame:
     v = spark.read.schema(DELTA_VERSION_SCHEMA).parquet(os.path.join(base, "versions"))
     newest = v.withColumn("newest", F.max("batch").over(Window.partitionBy(*KEY))).filter(F.col("batch") == F.col("newest"))
     return newest.filter("present").select(*KEY, "value", "is_delta")
+
+
+PROGRESS_SCHEMA = "batch bigint, started timestamp, input_rows bigint, input_bytes bigint, duration_ms bigint, preview array<string>"
+
+
+def start_monitor(stream: DataFrame, path: str, checkpoint: str, preview_rows: int = 5):
+    """Record the size, duration and first source paths of every micro-batch as a row of a table."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        started = time.time()
+        rows, size = batch.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("raw")), F.lit(0))).first()
+        preview = [r[0] for r in batch.select("source_path").limit(preview_rows).collect()]
+        row = (batch_id, datetime.fromtimestamp(started, timezone.utc), rows, size, int(1000 * (time.time() - started)), preview)
+        batch.sparkSession.createDataFrame([row], PROGRESS_SCHEMA).drop("batch").coalesce(1).write.mode("overwrite").parquet(
+            _epoch_path(path, batch_id))
+
+    return stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def read_progress(spark: SparkSession, path: str) -> DataFrame:
+    """One row per micro-batch that ever ran."""
+    return spark.read.schema(PROGRESS_SCHEMA).parquet(path).withColumnRenamed("batch", "batch_id")

@@ -1,44 +1,70 @@
-"""The quarter-hour job run slot by slot equals the whole-table run, and reruns replace."""
+"""Jobs write every output, can be run again, and a run by slots equals the run over everything."""
 
 from __future__ import annotations
 
+import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from netpulse.plans import jobs, kpis
+from netpulse.plans import jobs
+from netpulse.sinks import lake
 
+MORNING, NOON = "2024-03-01 06:00:00", "2024-03-01 12:00:00"
 
-def test_slot_runs_use_previous_run_and_rerun_replaces(spark, sf_small):
-    base = tempfile.mkdtemp(prefix="netpulse-job-test-")
-    first = jobs.run_quarter_hour_slots(spark, sf_small, base, "2024-03-01 00:00:00", "2024-03-01 06:00:00")
-    first.count()
-    second = jobs.run_quarter_hour_slots(spark, sf_small, base, "2024-03-01 06:00:00", "2024-03-01 12:00:00")
-    whole = kpis.quarter_hour_kpi_job(spark, sf_small).filter(
-        (F.col("slot_start") >= F.lit("2024-03-01 06:00:00").cast("timestamp"))
-        & (F.col("slot_start") < F.lit("2024-03-01 12:00:00").cast("timestamp"))
-    )
 
-    def rows(df):
-        return sorted((r.vendor, r.level, r.node, r.slot_start, r.kpi_code, round(r.value, 6)) for r in df.collect())
+def rows(df):
+    return sorted((r.vendor, r.level, r.node, r.slot_start, r.kpi_code, round(r.value, 6)) for r in df.collect())
 
-    assert rows(second) == rows(whole)
-    store = base + "/kpi_store"
-    before = spark.read.parquet(store).count()
-    jobs.run_quarter_hour_slots(spark, sf_small, base, "2024-03-01 06:00:00", "2024-03-01 12:00:00").count()
-    assert spark.read.parquet(store).count() == before
 
+@pytest.fixture(scope="module")
+def base(spark, sf_small) -> str:
+    """A folder in which the quarter-hour job ran for two successive ranges."""
+    folder = tempfile.mkdtemp(prefix="netpulse-job-test-")
+    jobs.quarter_hour_job(spark, sf_small, folder, "2024-03-01 00:00:00", MORNING)
+    jobs.quarter_hour_job(spark, sf_small, folder, MORNING, NOON)
+    return folder
 
-def test_hourly_from_lake_matches_hourly_job(spark, sf_small):
-    from netpulse.sinks import lake
 
-    path = tempfile.mkdtemp(prefix="netpulse-lake-test-") + "/lake"
-    lake.write_counter_lake(jobs.write_counter_lake(spark, sf_small), path)
-    hour = "2024-03-01 10:00:00"
-    got = jobs.hourly_from_lake(spark, sf_small, path, hour)
-    want = kpis.hourly_kpi_job(spark, sf_small).filter(F.col("slot_start") == F.lit(hour).cast("timestamp"))
+def test_a_later_run_continues_the_deltas_of_the_one_before(spark, sf_small, base):
+    whole = jobs.quarter_hour_kpi_job(spark, sf_small).filter(
+        (F.col("slot_start") >= F.lit(MORNING).cast("timestamp")) & (F.col("slot_start") < F.lit(NOON).cast("timestamp")))
+    again = jobs.quarter_hour_job(spark, sf_small, base, MORNING, NOON)
+    assert rows(again) == rows(whole) != []
 
-    def rows(df):
-        return sorted((r.vendor, r.level, r.node, r.slot_start, r.kpi_code, round(r.value, 6)) for r in df.collect())
 
-    assert rows(got) == rows(want) and len(rows(got)) > 0
+def test_running_a_slot_again_leaves_all_outputs_as_they_were(spark, sf_small, base):
+    outputs = ["quarantine", "samples", "counter_lake", "kpi_values", "kpi_store", "integrity"]
+
+    def content():
+        found = {name: spark.read.parquet(os.path.join(base, name)) for name in outputs}
+        audit, _ = jobs.latest_version(spark, base, "processing_audit", spark.read.parquet(sf_small + "/processing_audit.parquet"))
+        return {name: sorted(str(r) for r in df.select(*sorted(df.columns)).collect()) for name, df in {**found, "audit": audit}.items()}
+
+    before = content()
+    jobs.quarter_hour_job(spark, sf_small, base, MORNING, NOON)
+    after = content()
+    assert all(before.values()) and [name for name in before if before[name] != after[name]] == []
+
+
+def test_hours_from_the_lake_read_only_their_slots(spark, sf_small, base):
+    start, end = "2024-03-01 07:00:00", "2024-03-01 08:00:00"
+    slots = lake.scan_lake(spark, base + "/counter_lake", start, end)
+    assert {r.quarterkey for r in slots.select("quarterkey").distinct().collect()} <= {f"2024030107{m}" for m in ("00", "15", "30", "45")}
+    hour = jobs.hourly_job(spark, sf_small, base, start, end)
+    whole = jobs.hourly_kpi_job(spark, sf_small).filter(F.col("slot_start") == F.lit(start).cast("timestamp"))
+    assert rows(hour) == rows(whole) != []
+
+
+def test_alert_jobs_publish_once(spark, sf_small):
+    folder = tempfile.mkdtemp(prefix="netpulse-alert-test-")
+    first = jobs.run_open_alerts(spark, sf_small, folder).count()
+    assert first > 0 and jobs.run_open_alerts(spark, sf_small, folder).count() == 0
+    assert spark.read.json(folder + "/open_messages").count() == first
+    cleared = jobs.run_close_alerts(spark, sf_small, folder)
+    state, version = jobs.latest_version(spark, folder, "alarm_state", spark.read.parquet(sf_small + "/alarm_state.parquet"))
+    assert version == 1 and jobs.run_close_alerts(spark, sf_small, folder).count() == 0
+    key = ["alarm_code", "entity_name"]
+    assert state.filter("alarm_status = 'OPEN'").join(cleared, key, "left_semi").join(
+        cleared.withColumnRenamed("subentity", "sub"), key).filter("subentity = sub and event_time >= open_time").isEmpty()
