@@ -9,6 +9,8 @@ whole vendor's network, from landing on one task.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -230,3 +232,55 @@ def aggregate_exclude_zero(enriched_numeric: DataFrame, category: str = "DEVICE"
         F.avg(F.when(F.col("value") != 0, F.col("value"))).alias("value"),
         F.count("value").alias("members"),
     )
+
+
+CLUBBED, INDIVIDUAL = "CLUBBED", "INDIVIDUAL"
+
+
+@dataclass(frozen=True)
+class LevelChoice:
+    """What a report or rule keeps apart: for each geography tier, router and interface one of
+    ``CLUBBED`` (merged), ``INDIVIDUAL`` (kept apart) or a tuple of names (only those, kept apart).
+
+    ``group`` lists routers that count as one node.
+    """
+
+    l1: str | tuple[str, ...] = CLUBBED
+    l2: str | tuple[str, ...] = CLUBBED
+    l3: str | tuple[str, ...] = CLUBBED
+    l4: str | tuple[str, ...] = CLUBBED
+    node: str | tuple[str, ...] = CLUBBED
+    cells: str | tuple[str, ...] = CLUBBED
+    group: tuple[str, ...] = ()
+
+    def parts(self) -> dict[str, Column]:
+        """The name of each tier that is kept apart; a device is its own router."""
+        names = {f"l{i}": F.col(f"l{i}_name") for i in range(1, 5)}
+        names |= {"node": F.coalesce("parent_name", "ne_name"), "cells": F.col("ne_name")}
+        return {tier: name for tier, name in names.items() if getattr(self, tier) != CLUBBED}
+
+    def label(self) -> Column:
+        """The node that a first-stage row belongs to; NULL if it belongs to none."""
+        parts = self.parts()
+        keep = F.lit(True)
+        for tier, name in parts.items():
+            chosen = getattr(self, tier)
+            keep = keep & (name.isNotNull() if chosen == INDIVIDUAL else _among(name, chosen))
+        if self.group:
+            keep = keep & _among(F.coalesce("parent_name", "ne_name"), self.group)
+        return F.when(keep, F.concat_ws("/", *parts.values()) if parts else F.lit("GROUP" if self.group else "ALL"))
+
+
+def _among(name: Column, chosen: tuple[str, ...]) -> Column:
+    return F.coalesce(F.upper(F.trim(name)).isin(*sorted({c.strip().upper() for c in chosen})), F.lit(False))
+
+
+def rollup_choices(entity_rows: DataFrame, choices: list[LevelChoice]) -> DataFrame:
+    """First-stage rows merged by every choice at once: (vendor, level, node, slot_start, counter_id, value, ...).
+
+    ``level`` is the position of the choice in the list, as text.
+    """
+    nodes = F.array(*[F.struct(F.lit(str(i)).alias("level"), c.label().alias("node")) for i, c in enumerate(choices)])
+    rows = entity_rows.select("vendor", "slot_start", "counter_id", "kind", "time_kind", "value", "s", "c", F.explode(nodes).alias("n")).select(
+        "*", "n.level", "n.node").drop("n").filter(F.col("node").isNotNull())
+    return merge_members(rows, ["vendor", "level", "node", "slot_start"])

@@ -340,16 +340,3 @@ def extract_dn_attributes(df: DataFrame, dn_col: str, names: list[str]) -> DataF
         dash = F.regexp_extract(F.col(dn_col), rf"(?:^|[,/]){n}-([^,/]+)/", 1)
         out = out.withColumn(n, F.coalesce(F.nullif(eq, F.lit("")), F.nullif(dash, F.lit(""))))
     return out
-
-
-def derive_cell_counters(df: DataFrame, inventory: DataFrame, eci_col: str = "eci") -> DataFrame:
-    """Neighbour id ``eci div 256 _ eci mod 256`` with its inventory name; cell-load rows hourly.
-
-    The name lookup is a left join on the neighbour id; rows whose counter category is
-    ``LTE_Cell_Load`` gain ``granularity`` = 3600.
-    """
-    eci = F.col(eci_col).cast("bigint")
-    out = df.withColumn("neighbour_id", F.concat(F.floor(eci / 256).cast("string"), F.lit("_"), F.pmod(eci, F.lit(256)).cast("string")))
-    names = inventory.select(F.col("ne_name").alias("neighbour_id"), F.col("ne_id").alias("neighbour_ne_id"))
-    out = out.join(names, "neighbour_id", "left")
-    return out.withColumn("granularity", F.when(F.col("category") == "LTE_Cell_Load", F.lit(3600)))

@@ -132,19 +132,15 @@ def shift_to_local(df: DataFrame, offset_minutes: int, ts_col: str = "timestamp"
     return df.withColumn(ts_col, F.timestamp_seconds(F.unix_seconds(ts_col) + F.lit(offset_minutes * 60)))
 
 
-def mask_trend_cells(report: DataFrame, thresholds: dict[str, list[BandRule]]) -> DataFrame:
-    """Blank each KPI cell unless every condition on its own KPI holds; rows are kept."""
-    cols = []
-    for c in report.columns:
-        rules = thresholds.get(c)
-        if rules:
-            cond = None
-            for r in rules:
-                cond = r.test(F.col(c)) if cond is None else cond & r.test(F.col(c))
-            cols.append(F.when(F.coalesce(cond, F.lit(False)), F.col(c)).alias(c))
-        else:
-            cols.append(F.col(c))
-    return report.select(*cols)
+def mask_hours(report: DataFrame, conditions: list[tuple[str, BandRule]]) -> DataFrame:
+    """Blank each hour cell of a trend report unless it meets every condition on its row's KPI; rows stay."""
+    def kept(cell: str) -> Column:
+        good = F.lit(True)
+        for code, rule in conditions:
+            good = good & ((F.col("kpi_code") != code) | F.coalesce(rule.test(F.col(cell)), F.lit(False)))
+        return F.when(good, F.col(cell)).alias(cell)
+
+    return report.select(*[kept(c) if c.startswith("h") else F.col(c) for c in report.columns])
 
 
 def exception_filter(report: DataFrame, terms: list[tuple[str, BandRule]], connectors: list[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Alerts on counters computed on demand, and the on-demand (OTF) report."""
+"""Alert rules and reports on counters that are aggregated on demand."""
 
 from __future__ import annotations
 
@@ -7,69 +7,90 @@ from pyspark.sql import functions as F
 
 from netpulse.functions.columns import round4
 from netpulse.operators import aggregate, alerts, kpi, topology
+from netpulse.operators.aggregate import CLUBBED, INDIVIDUAL, LevelChoice
 from netpulse.plans import kpis as kpi_plans
 from netpulse.plans import pipeline as p
 
 GRAIN_TRUNC = {"QUARTER": None, "HOUR": "hour", "DAY": "day", "WEEK": "week", "MONTH": "month"}
+KEYS = ["vendor", "level", "node", "slot_start"]
+TIERS = ("l1", "l2", "l3", "l4")
 
 
-def counter_alerts(spark: SparkSession, root: str, levels: list[str] | None = None) -> DataFrame:
-    """Static alert rules evaluated on KPIs computed from raw counters at each requested level.
+def _values(spark: SparkSession, root: str, counters: DataFrame, codes: set[str] | None = None) -> DataFrame:
+    """KEYS with ``kv``: KPI codes and ``COUNTER#<id>`` to their values, KPIs computed from the counters."""
+    ids = kpi_plans.catalog_ids(spark, root)
+    defs = [d for d in kpi.vendor_defs(kpi.load_kpi_defs(p.table(spark, root, "kpi_formulas"))) if codes is None or d.code in codes]
+    wide, found, _ = kpi.evaluate_kpis(kpi.pivot_counters(counters, KEYS, ids), defs)
+    cells = [(code, round4(F.col(kpi.kpi_column(code)))) for code in found]
+    cells += [(f"COUNTER#{i}", F.col(kpi.counter_column(i))) for i in ids]
+    pairs = F.array(*[F.struct(F.lit(name).alias("k"), value.alias("v")) for name, value in cells])
+    return wide.select(*KEYS, F.map_from_entries(F.filter(pairs, lambda x: x["v"].isNotNull())).alias("kv"))
 
-    Counters are aggregated on demand (element, router, area or network), the catalog formulas are
-    evaluated on the rolled-up counters, and the rules (with their consistency settings) run on
-    the result exactly as they do on the KPI store.
+
+def rule_choice(config) -> LevelChoice:
+    """The level choice of a decoded rule configuration."""
+    def tier(values: list[str] | None) -> str | tuple[str, ...]:
+        values = values or [CLUBBED]
+        return values[0] if values[0] in (CLUBBED, INDIVIDUAL) else tuple(values)
+
+    nodes = config["node"] or [CLUBBED]
+    group = tuple(nodes[1:]) if nodes[0] == CLUBBED else ()
+    return LevelChoice(*[tier(config[f"geography_{t}"]) for t in TIERS], node=tier(nodes), cells=tier(config["cells"]), group=group)
+
+
+def counter_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Slots in which rules over raw counters and KPIs fire, each at the level its configuration names.
+
+    All levels come from one aggregation. Consistency settings count slots as for stored KPIs.
     """
-    rows = kpi_plans.quarter_hour_kpis(spark, root)
-    if levels:
-        rows = rows.filter(F.col("level").isin(*levels))
-    store_like = rows.groupBy("vendor", "level", "node", "slot_start").agg(
-        F.map_from_entries(F.collect_list(F.struct("kpi_code", round4("value")))).alias("kv")
-    ).select(
-        "vendor", F.col("node").alias("nodename"), F.col("level").alias("datalevel"),
-        F.col("slot_start").alias("timestamp"), F.create_map().cast("map<string,string>").alias("metajson"), "kv",
-    )
-    sel = alerts.select_rules(p.table(spark, root, "alert_rules"), p.table(spark, root, "alarm_library"), "15 MIN", "open")
-    rules = [r for r in alerts.load_rules(sel) if r.rule_type == "STATIC"]
-    fired = alerts.evaluate_rules(store_like, rules)
-    return fired.select(
-        "alertid", F.col("datalevel").alias("level"), F.col("nodename").alias("node"),
-        F.col("timestamp").alias("slot_start"), "breaches",
-    )
+    table = p.table(spark, root, "counter_rules")
+    rules = alerts.load_rules(alerts.select_rules(table, p.table(spark, root, "alarm_library"), "15 MIN", "open"))
+    config = F.from_json("configuration", alerts.RULE_CONFIG_SCHEMA, {"allowSingleQuotes": "true"})
+    chosen = {r["alertid"]: rule_choice(r["c"]) for r in table.select("alertid", config.alias("c")).collect()}
+    choices = list(dict.fromkeys(chosen[r.alertid] for r in rules)) or [LevelChoice()]
+    values = _values(spark, root, aggregate.rollup_choices(p.entity_rows(spark, root), choices))
+    rows = values.select("vendor", F.col("node").alias("nodename"), F.concat_ws(" ", "vendor", "level").alias("datalevel"),
+                         F.col("slot_start").alias("timestamp"), F.create_map().cast("map<string,string>").alias("metajson"), "kv")
+    own = spark.createDataFrame([(r.alertid, str(choices.index(chosen[r.alertid]))) for r in rules], "alertid bigint, level string")
+    fired = alerts.evaluate_rules(rows, rules).withColumn("level", F.substring_index("datalevel", " ", -1))
+    return fired.join(F.broadcast(own), ["alertid", "level"]).select(
+        "alertid", F.col("nodename").alias("node"), F.col("timestamp").alias("slot_start"), "breaches")
 
 
 def otf_report(
-    spark: SparkSession, root: str, level: str = "ROUTER", grain: str = "HOUR",
-    start: str | None = None, end: str | None = None, codes: list[str] | None = None,
+    spark: SparkSession, root: str, choice: LevelChoice = LevelChoice(node=INDIVIDUAL), grain: str = "HOUR",
+    start: str | None = None, end: str | None = None, codes: list[str] | None = None, counters: list[int] | None = None,
     l1: list[str] | None = None, l2: list[str] | None = None, l3: list[str] | None = None,
     l4: list[str] | None = None, nodes: list[str] | None = None,
 ) -> DataFrame:
-    """KPIs on demand from raw counters: chosen level, time grain, scope and inclusive time range.
+    """KPIs and counters on demand: chosen level, time grain, scope and inclusive time range.
 
-    Node aggregation runs per quarter hour, the time aggregation per bucket, and the formulas
-    last. Returns (vendor, level, node, bucket_start, kpi_code, value); an empty selection
-    returns no rows with the same columns.
+    Node aggregation runs per quarter hour, the time aggregation per bucket, and the formulas last.
+    ``codes`` limits the KPIs (all by default), ``counters`` adds raw counters as ``COUNTER#<id>``.
+    Returns (vendor, node, bucket_start, code, value).
     """
-    ents = p.entity_rows(spark, root)
+    rows = p.entity_rows(spark, root)
     if any([l1, l2, l3, l4, nodes]):
-        scope = topology.select_scope(p.inventory(spark, root), l1, l2, l3, l4, nodes).select("ne_id")
-        ents = ents.join(scope, "ne_id", "left_semi")
+        rows = rows.join(topology.select_scope(p.inventory(spark, root), l1, l2, l3, l4, nodes).select("ne_id"), "ne_id", "left_semi")
     if start:
-        ents = ents.filter(F.col("slot_start") >= F.to_timestamp(F.lit(start)))
+        rows = rows.filter(F.col("slot_start") >= F.to_timestamp(F.lit(start)))
     if end:
-        ents = ents.filter(F.col("slot_start") <= F.to_timestamp(F.lit(end)))
-    counters = kpi_plans.level_counters(ents).filter(F.col("level") == level.upper())
+        rows = rows.filter(F.col("slot_start") <= F.to_timestamp(F.lit(end)))
+    merged = aggregate.rollup_choices(rows, [choice])
     trunc = GRAIN_TRUNC[grain.upper()]
     if trunc:
-        counters = aggregate.over_time(
-            counters.withColumn("slot_start", F.date_trunc(trunc, "slot_start")),
-            kpi_plans.LEVEL_KEYS + ["counter_id"],
-        )
-    defs = kpi.vendor_defs(kpi.load_kpi_defs(p.table(spark, root, "kpi_formulas")))
-    if codes:
-        keep = set(codes)
-        defs = [d for d in defs if d.code in keep or any(d.code in (x.parsed.kpis if x.parsed else ()) for x in defs if x.code in keep)]
-    out, _ = kpi.compute_kpis(counters, kpi_plans.LEVEL_KEYS, defs, kpi_plans._catalog_ids(spark, root))
+        merged = aggregate.over_time(merged.withColumn("slot_start", F.date_trunc(trunc, "slot_start")), [*KEYS, "counter_id"])
+    needed = None
     if codes:
-        out = out.filter(F.col("kpi_code").isin(*codes))
-    return out.select("vendor", "level", "node", F.col("slot_start").alias("bucket_start"), "kpi_code", "value")
+        reads = {d.code: d.parsed.kpis for d in kpi.load_kpi_defs(p.table(spark, root, "kpi_formulas")) if d.parsed}
+        needed, left = set(), list(codes)
+        while left:  # a KPI may read others to any depth
+            code = left.pop()
+            if code not in needed:
+                needed.add(code)
+                left += reads.get(code, ())
+    long = _values(spark, root, merged, needed).select("vendor", "node", F.col("slot_start").alias("bucket_start"),
+                                                       F.explode("kv").alias("code", "value"))
+    raw = F.col("code").startswith("COUNTER#")
+    wanted = F.col("code").isin(*codes) if codes else ~raw
+    return long.filter(wanted | F.col("code").isin(*[f"COUNTER#{i}" for i in counters or []]))

@@ -8,6 +8,7 @@ a fresh folder and return what they read back.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,6 +37,15 @@ def _in_range(slot: str, start: str | None, end: str | None) -> Column:
     return found
 
 
+def _whole_hours(start: str | None, end: str | None) -> tuple[str | None, str | None]:
+    """The range widened to full hours."""
+    hour = dt.timedelta(hours=1)
+    floor = lambda t: t.replace(minute=0, second=0, microsecond=0)
+    first = start and str(floor(dt.datetime.fromisoformat(start)))
+    last = end and dt.datetime.fromisoformat(end)
+    return first, last and str(floor(last) + (hour if last != floor(last) else 0 * hour))
+
+
 def _by_slot(df: DataFrame, slot: str) -> DataFrame:
     return df.withColumns({"date": F.date_format(slot, "yyyyMMdd"), "time": F.date_format(slot, "HHmm")})
 
@@ -102,14 +112,19 @@ def quarter_hour_job(spark: SparkSession, root: str, base: str, start: str | Non
     catalog, inventory = p.table(spark, root, "counter_catalog"), p.inventory(spark, root)
     samples = ingest.ingest_snmp_json(lines).filter(_in_range("slot_start", start, end))
     current = _written(_by_slot(ingest.collapse_samples(samples), "slot_start"), at("samples"), SLOT_LAYOUT, "slot_start", start, end)
-    both = current
-    if start:
-        before = shift_seconds(F.lit(start).cast("timestamp"), -QUARTER_SECONDS)
-        both = current.unionByName(spark.read.schema(current.schema).parquet(at("samples")).filter(
-            (F.col("date") == F.date_format(before, "yyyyMMdd")) & (F.col("time") == F.date_format(before, "HHmm"))))
-    both = both.drop("date", "time")
-    lake.write_counter_lake(lake.lake_rows(both, catalog).filter(_in_range("slot_start", start, end)), at("counter_lake"))
-    deltas = ingest.counter_delta(both, catalog).filter(_in_range("slot_start", start, end))
+    # The lake is replaced by whole hours, and each delta needs the slot before its own.
+    first, last = _whole_hours(start, end)
+    known = current.drop("date", "time")
+    if start or end:
+        slot = F.concat("date", "time")
+        known = spark.read.schema(current.schema).parquet(at("samples"))
+        if start:
+            known = known.filter(slot >= F.date_format(shift_seconds(F.lit(first).cast("timestamp"), -QUARTER_SECONDS), "yyyyMMddHHmm"))
+        if end:
+            known = known.filter(slot < F.date_format(F.lit(last).cast("timestamp"), "yyyyMMddHHmm"))
+        known = known.drop("date", "time")
+    lake.write_counter_lake(lake.lake_rows(known, catalog).filter(_in_range("slot_start", first, last)), at("counter_lake"))
+    deltas = ingest.counter_delta(known, catalog).filter(_in_range("slot_start", start, end))
     entities = aggregate.aggregate_entity(topology.enrich_counters(deltas, inventory), catalog)
     integrity = quality_plans.integrity_rows(lines, inventory).filter(_in_range("slot_start", start, end))
     kpi_store.write_partitioned(_by_slot(integrity, "slot_start"), at("integrity"), SLOT_LAYOUT)

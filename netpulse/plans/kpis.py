@@ -22,7 +22,7 @@ ELEMENT_KEYS = ["ne_id", "slot_start", "vendor"]
 LEVEL_KEYS = ["vendor", "level", "node", "node_id", "slot_start"]
 
 
-def _catalog_ids(spark: SparkSession, root: str) -> list[int]:
+def catalog_ids(spark: SparkSession, root: str) -> list[int]:
     cat = p.table(spark, root, "counter_catalog").filter(F.col("attribute") == 0)
     return [int(r[0]) for r in cat.select("counter_id").distinct().collect()]
 
@@ -34,13 +34,13 @@ def _defs(spark: SparkSession, root: str) -> list[kpi.KpiDef]:
 def compute_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Counter-only vendor formulas per element and slot."""
     defs = kpi.vendor_defs(_defs(spark, root), counters_only=True)
-    out, _ = kpi.compute_kpis(p.entity_rows(spark, root), ELEMENT_KEYS, defs, _catalog_ids(spark, root))
+    out, _ = kpi.compute_kpis(p.entity_rows(spark, root), ELEMENT_KEYS, defs, catalog_ids(spark, root))
     return out.select("ne_id", "slot_start", "kpi_code", "value")
 
 
 def nested_kpis_wide(spark: SparkSession, root: str) -> tuple[DataFrame, list[str], dict[str, str]]:
     defs = kpi.vendor_defs(_defs(spark, root))
-    wide = kpi.pivot_counters(p.entity_rows(spark, root), ELEMENT_KEYS, _catalog_ids(spark, root))
+    wide = kpi.pivot_counters(p.entity_rows(spark, root), ELEMENT_KEYS, catalog_ids(spark, root))
     ev, codes, rejected = kpi.evaluate_kpis(wide, defs)
     for code, why in sorted(rejected.items()):
         log.warning("KPI formula %s rejected: %s", code, why)
@@ -125,7 +125,7 @@ def level_counters(entity_rows: DataFrame) -> DataFrame:
 def evaluated(spark: SparkSession, root: str, counters: DataFrame) -> tuple[DataFrame, list[str]]:
     """One row per level, node and slot with a column for each KPI code, and the codes."""
     defs = kpi.vendor_defs(_defs(spark, root))
-    wide = kpi.pivot_counters(counters, LEVEL_KEYS, _catalog_ids(spark, root))
+    wide = kpi.pivot_counters(counters, LEVEL_KEYS, catalog_ids(spark, root))
     ev, codes, rejected = kpi.evaluate_kpis(wide, defs)
     for code, why in sorted(rejected.items()):
         log.warning("KPI formula %s rejected: %s", code, why)

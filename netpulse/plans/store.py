@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from netpulse.operators import kpistore, reports
 from netpulse.operators.reports import BandRule
 from netpulse.plans import pipeline as p
-from netpulse.session import stored
+from netpulse.session import new_table_path, stored
+from netpulse.sinks.reports import reported, write_pages
 
 EXPECTED_SLOTS = {"15 MIN": 96, "HOURLY": 24, "5 MIN": 288, "DAILY": 1}
 REPORT_CODES = ["JU_IN_MBPS", "JU_IN_UTIL", "JU_ERR_RATE"]
@@ -84,7 +85,7 @@ def select_trailing_period(spark: SparkSession, root: str, frequency: str = "15
 def trend_report(spark: SparkSession, root: str, day: str = "2024-03-01",
                  codes: list[str] | None = None) -> DataFrame:
     """Per node, the day's hourly KPI values as columns h00..h23."""
-    return reports.trend_report(records(spark, root), day, codes or ["JU_IN_MBPS", "JU_ERR_RATE"])
+    return reported(reports.trend_report(records(spark, root), day, codes or ["JU_IN_MBPS", "JU_ERR_RATE"]), "trend-report")
 
 
 def period_labels(spark: SparkSession, root: str, utc_offset: int = 330) -> DataFrame:
@@ -107,9 +108,11 @@ def rag_bands(spark: SparkSession, root: str, rules: dict | None = None) -> Data
 def paginate_report(spark: SparkSession, root: str, rows_per_page: int = 50000) -> DataFrame:
     """Metric-report rows in (timestamp, nodename) order split into pages."""
     rep = metric_report(spark, root).select("nodename", "timestamp", "date", "time")
-    return reports.paginate(rep, ["timestamp", "nodename"], rows_per_page).select(
+    pages = reports.paginate(rep, ["timestamp", "nodename"], rows_per_page).select(
         "nodename", "date", "time", "page", "row_in_page"
     )
+    write_pages(pages, new_table_path(spark, "report-pages"))
+    return pages
 
 
 def copy_kpi_store(spark: SparkSession, root: str) -> DataFrame:

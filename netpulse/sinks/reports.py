@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from netpulse.session import new_table_path, stored
+
 
 def write_csv_report(df: DataFrame, path: str, delimiter: str = ",", codec: str | None = None,
                      single_file: bool = False, order_by: list[str] | None = None) -> None:
@@ -35,3 +37,10 @@ def publish_alarms(messages: DataFrame, topic: str | None = None, brokers: str |
         messages.write.mode("append").json(path)
     else:
         raise ValueError("give brokers and topic, or a path")
+
+
+def reported(df: DataFrame, name: str) -> DataFrame:
+    """Write a report as CSV with header in a new folder; return its rows, which are computed once."""
+    rows = stored(df, name)
+    write_csv_report(rows, new_table_path(df.sparkSession, f"{name}-csv"))
+    return rows

@@ -52,6 +52,12 @@ SCHEMAS: dict[str, str] = {
         "severity string, occurrence int, open_time timestamp, change_time timestamp, "
         "closure_time timestamp"
     ),
+    "counter_rules": (
+        "alertid bigint, name string, expression string, description string, domain string, "
+        "vendor string, technology string, configuration string"
+    ),
+    "radio_cells": "cell_id bigint, pmemsid string, cell_name string",
+    "cell_counters": "category string, meas_obj string, end_time timestamp, counters map<string,string>",
     "processing_audit": (
         "audit_time timestamp, data_level string, domain string, vendor string, technology string, "
         "module string, ems_type string, processed int"
@@ -60,7 +66,8 @@ SCHEMAS: dict[str, str] = {
 
 
 # Tables that grow with the network; a scan of one of them is spread across the cluster.
-FACT_TABLES = {"snmp_lines", "csv_lines", "kpi_records", "alarm_messages", "network_elements", "alarm_state"}
+FACT_TABLES = {"snmp_lines", "csv_lines", "kpi_records", "alarm_messages", "network_elements", "alarm_state",
+               "cell_counters"}
 
 
 _SPLITS: dict[tuple[str, str], int] = {}

@@ -34,8 +34,9 @@ def test_parse_metadata(spark):
 
 def test_mask_and_exception_filter(spark):
     df = spark.createDataFrame([("a", 90.0, 0.5), ("b", 40.0, 2.0), ("c", None, 3.0)], "n string, u double, e double")
-    masked = {r.n: r.u for r in reports.mask_trend_cells(df, {"u": [BandRule(">", 50, "x")]}).collect()}
-    assert masked == {"a": 90.0, "b": None, "c": None}
+    trend = spark.createDataFrame([("a", "K", 90.0, 40.0), ("b", "J", 90.0, None)], "nodename string, kpi_code string, h00 double, h01 double")
+    masked = [tuple(r)[2:] for r in reports.mask_hours(trend, [("K", BandRule(">", 50, "x"))]).orderBy("nodename").collect()]
+    assert masked == [(90.0, None), (90.0, None)]
     terms = [("u", BandRule(">", 50, "")), ("e", BandRule("<", 1, "")), ("e", BandRule("between", 2.5, "", 3.5))]
     kept = {r.n for r in reports.exception_filter(df, terms, ["AND", "OR"]).collect()}
     assert kept == {"a", "c"}
@@ -49,10 +50,6 @@ def test_union_and_dn_attributes(spark):
     dn = spark.createDataFrame([("MRBTS-12/LNBTS-3/LNCEL=7,eci=4097",)], "dn string")
     r = ingest.extract_dn_attributes(dn, "dn", ["LNCEL", "LNBTS", "eci"]).first()
     assert (r.LNCEL, r.LNBTS, r.eci) == ("7", "3", "4097")
-    cells = spark.createDataFrame([(4097, "LTE_Cell_Load"), (10, "OTHER")], "eci long, category string")
-    inv = spark.createDataFrame([("16_1", 99)], "ne_name string, ne_id long")
-    out = {r.neighbour_id: (r.neighbour_ne_id, r.granularity) for r in ingest.derive_cell_counters(cells, inv).collect()}
-    assert out == {"16_1": (99, 3600), "0_10": (None, None)}
 
 
 def test_writers(spark):
