@@ -268,6 +268,8 @@ class LevelChoice:
             keep = keep & (name.isNotNull() if chosen == INDIVIDUAL else _among(name, chosen))
         if self.group:
             keep = keep & _among(F.coalesce("parent_name", "ne_name"), self.group)
+        if "cells" in parts:  # an interface's name begins with its router's
+            parts.pop("node", None)
         return F.when(keep, F.concat_ws("/", *parts.values()) if parts else F.lit("GROUP" if self.group else "ALL"))
 
 
