@@ -1,7 +1,7 @@
 """Jobs that write tables: the quarter-hour and hourly KPI jobs, the alert jobs and single outputs.
 
 A job takes a base folder on shared storage and writes every output below it. Outputs are partitioned
-down to the slot, so running a slot again replaces exactly what it wrote before; tables that are
+by hour, and a run covers whole hours, so running a slot again replaces what was there before; tables that are
 read and rewritten (audit, alarm table) get a new numbered version. The query functions run a job in
 a fresh folder and return what they read back.
 """
@@ -23,7 +23,7 @@ from netpulse.plans import quality as quality_plans
 from netpulse.session import new_table_path, path_exists, stored
 from netpulse.sinks import kpi_store, lake
 
-SLOT_LAYOUT = ["date", "time"]
+SLOT_LAYOUT = ["date", "hour"]
 STORE_LAYOUT = ["frequency", "datalevel", *SLOT_LAYOUT]
 
 
@@ -47,7 +47,7 @@ def _whole_hours(start: str | None, end: str | None) -> tuple[str | None, str |
 
 
 def _by_slot(df: DataFrame, slot: str) -> DataFrame:
-    return df.withColumns({"date": F.date_format(slot, "yyyyMMdd"), "time": F.date_format(slot, "HHmm")})
+    return df.withColumns({"date": F.date_format(slot, "yyyyMMdd"), "hour": F.date_format(slot, "HH")})
 
 
 def _written(df: DataFrame, path: str, layout: list[str], slot: str, start: str | None, end: str | None) -> DataFrame:
@@ -87,7 +87,7 @@ def _kpi_outputs(spark: SparkSession, root: str, base: str, counters: DataFrame,
     values = _written(values, os.path.join(base, "kpi_values"), STORE_LAYOUT, "slot_start", start, end).filter(
         F.col("frequency") == frequency)
     records = kpi_store.pack_kpi_records(values, p.inventory(spark, root), frequency)
-    kpi_store.write_partitioned(records.withColumn("time", F.date_format("timestamp", "HHmm")), os.path.join(base, "kpi_store"),
+    kpi_store.write_partitioned(records.withColumn("hour", F.date_format("timestamp", "HH")), os.path.join(base, "kpi_store"),
                                 STORE_LAYOUT)
     update_audit(spark, root, base, values.groupBy("slot_start", "vendor").agg(F.count("*").cast("int").alias("processed")).select(
         F.col("slot_start").alias("audit_time"), F.lit(frequency).alias("data_level"), F.lit("TRANSPORT").alias("domain"),
@@ -104,6 +104,8 @@ def quarter_hour_job(spark: SparkSession, root: str, base: str, start: str | Non
     KPI rows of the range.
     """
     at = lambda name: os.path.join(base, name)
+    wanted = _in_range("slot_start", start, end)
+    start, end = _whole_hours(start, end)
     lines = p.table(spark, root, "snmp_lines").withColumn("arrival", path_arrival_slot("source_path"))
     if start:
         lines = lines.filter(F.col("arrival").isNull() | (F.col("arrival") >= F.lit(start).cast("timestamp")))
@@ -112,23 +114,19 @@ def quarter_hour_job(spark: SparkSession, root: str, base: str, start: str | Non
     catalog, inventory = p.table(spark, root, "counter_catalog"), p.inventory(spark, root)
     samples = ingest.ingest_snmp_json(lines).filter(_in_range("slot_start", start, end))
     current = _written(_by_slot(ingest.collapse_samples(samples), "slot_start"), at("samples"), SLOT_LAYOUT, "slot_start", start, end)
-    # The lake is replaced by whole hours, and each delta needs the slot before its own.
-    first, last = _whole_hours(start, end)
-    known = current.drop("date", "time")
-    if start or end:
-        slot = F.concat("date", "time")
-        known = spark.read.schema(current.schema).parquet(at("samples"))
-        if start:
-            known = known.filter(slot >= F.date_format(shift_seconds(F.lit(first).cast("timestamp"), -QUARTER_SECONDS), "yyyyMMddHHmm"))
-        if end:
-            known = known.filter(slot < F.date_format(F.lit(last).cast("timestamp"), "yyyyMMddHHmm"))
-        known = known.drop("date", "time")
-    lake.write_counter_lake(lake.lake_rows(known, catalog).filter(_in_range("slot_start", first, last)), at("counter_lake"))
+    known = current
+    if start:  # the first delta needs the slot before its own
+        before = shift_seconds(F.lit(start).cast("timestamp"), -QUARTER_SECONDS)
+        known = current.unionByName(spark.read.schema(current.schema).parquet(at("samples")).filter(
+            (F.col("date") == F.date_format(before, "yyyyMMdd")) & (F.col("hour") == F.date_format(before, "HH"))
+            & (F.col("slot_start") == before)))
+    known = known.drop("date", "hour")
+    lake.write_counter_lake(lake.lake_rows(known, catalog).filter(_in_range("slot_start", start, end)), at("counter_lake"))
     deltas = ingest.counter_delta(known, catalog).filter(_in_range("slot_start", start, end))
     entities = aggregate.aggregate_entity(topology.enrich_counters(deltas, inventory), catalog)
     integrity = quality_plans.integrity_rows(lines, inventory).filter(_in_range("slot_start", start, end))
     kpi_store.write_partitioned(_by_slot(integrity, "slot_start"), at("integrity"), SLOT_LAYOUT)
-    return _kpi_outputs(spark, root, base, kpi_plans.level_counters(entities), "15 MIN", start, end)
+    return _kpi_outputs(spark, root, base, kpi_plans.level_counters(entities), "15 MIN", start, end).filter(wanted)
 
 
 def hourly_job(spark: SparkSession, root: str, base: str, start: str | None = None, end: str | None = None) -> DataFrame:
