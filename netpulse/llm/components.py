@@ -16,6 +16,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def expect_long_texts(spark: SparkSession) -> None:
+    """Hand rows to Python 500 at a time, so that a batch of whole texts stays small on both sides."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, root) for every node of ``edges`` (a, b): root is the smallest node it is linked to.
 

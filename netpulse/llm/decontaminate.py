@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netpulse.llm.components import written
+from netpulse.llm.components import expect_long_texts, written
 from netpulse.llm.text import hash_words, row_slices, window_hashes
 from netpulse.operators.util import small_side
 
@@ -46,6 +46,7 @@ def spaced_seeds(rows: DataFrame, id_column: str, text_column: str, side: int, k
     holds ``side``, so that the ends of two texts never count as equal words. With ``known`` (a
     broadcast filter) only seeds that may be in it are returned.
     """
+    expect_long_texts(rows.sparkSession)
     source = rows.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
 
     def seeded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

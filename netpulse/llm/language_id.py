@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,14 +9,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from netpulse.llm.components import expect_long_texts
 from netpulse.llm.text import text_buffers
 
 UNDETERMINED = "und"
 ORDER = 3
 # Bounded sample per language, and the size of all frozen statistics together.
 TRAINING_BYTES = 500_000
-MODEL_BYTES = 64 << 20
-CHUNK = 1 << 20
+MODEL_BYTES = 24 << 20
+CHUNK = 1 << 18
 
 
 @dataclass
@@ -152,25 +152,25 @@ def identify_language(docs: DataFrame, model: ContextTrees | None, text_column:
     as is everything if there was nothing to learn from (``model`` is None). Ties go to the first
     name. Columns of these two names are replaced, all others are kept and not looked at.
     """
-    found = ("lang_pred", "score")
-    others = [docs[c] for c in docs.columns if c not in found]
     if model is None:
-        return docs.select(*others, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-    rows = docs.select(*others, docs[text_column].alias("lang_pred"),
-                       F.coalesce(docs[text_column].rlike(r"\p{L}"), F.lit(False)).cast("double").alias("score"))
+        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+    expect_long_texts(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trees = shared.value
-        names = np.array([*trees.languages, UNDETERMINED], object)
-        for batch in batches:
-            *kept, texts, letters = batch.columns
-            bits, letters = code_lengths(trees, texts), letters.to_numpy(zero_copy_only=False) > 0
-            share = 1 / np.exp2(np.maximum(bits.min(axis=1)[:, None] - bits, -1000)).sum(axis=1)
-            yield pa.record_batch([*kept, pa.array(names[np.where(letters, bits.argmin(axis=1), -1)], pa.string()),
-                                   pa.array(np.where(letters, share, 0.0))], batch.schema.names)
-
-    return rows.mapInArrow(scored, rows.schema)
+    @F.arrow_udf("lang string, score double")
+    def scored(texts: pa.Array, letters: pa.Array) -> pa.Array:
+        names = np.array([*shared.value.languages, UNDETERMINED], object)
+        bits, letters = code_lengths(shared.value, texts), letters.to_numpy(zero_copy_only=False)
+        share = 1 / np.exp2(np.maximum(bits.min(axis=1)[:, None] - bits, -1000)).sum(axis=1)
+        return pa.StructArray.from_arrays([
+            pa.array(names[np.where(letters, bits.argmin(axis=1), -1)], pa.string()),
+            pa.array(np.where(letters, share, 0.0))], ["lang", "score"])
+
+    text = docs[text_column]
+    # Not to be computed a second time for a filter on the result.
+    found = scored.asNondeterministic()(text, F.coalesce(text.rlike(r"\p{L}"), F.lit(False)))
+    return docs.withColumn("_found", found).withColumns(
+        {"lang_pred": F.col("_found.lang"), "score": F.col("_found.score")}).drop("_found")
 
 
 def learn_languages(labelled: DataFrame, text_column: str = "text", lang_column: str = "lang") -> ContextTrees | None:

@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-from netpulse.llm.components import connected_components, written
+from netpulse.llm.components import connected_components, expect_long_texts, written
 
 BITS = 64
 HASH_SEED = 42
@@ -49,16 +46,15 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 def fingerprints(docs: DataFrame, shingle_words: int = 3, text_column: str = "text") -> DataFrame:
     """``docs`` with ``print``, the fingerprint of each text; null texts count as empty."""
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [fingerprint(t.as_buffer().to_pybytes() if t.is_valid else b"", shingle_words)
-                     for t in batch.column(batch.num_columns - 1)]
-            signed = np.array(found, np.uint64).view(np.int64)
-            yield pa.record_batch([*batch.columns[:-1], pa.array(signed)], [*batch.schema.names[:-1], "print"])
+    expect_long_texts(docs.sparkSession)
+
+    @F.arrow_udf("bigint")
+    def hashed(texts: pa.Array) -> pa.Array:
+        found = [fingerprint(t.as_buffer().to_pybytes() if t.is_valid else b"", shingle_words) for t in texts]
+        return pa.array(np.array(found, np.uint64).view(np.int64))
 
-    others = [docs[c] for c in docs.columns if c != "print"]
-    rows = docs.select(*others, docs[text_column].cast("binary").alias("print"))
-    return rows.mapInArrow(hashed, StructType([*rows.schema.fields[:-1], StructField("print", LongType())]))
+    # Not to be computed a second time for a filter on the result.
+    return docs.withColumn("print", hashed.asNondeterministic()(docs[text_column].cast("binary")))
 
 
 def segment_masks(segments: int) -> list[int]:

@@ -7,6 +7,7 @@ import re
 import string
 import uuid
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +18,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from netpulse.llm import packed_ids
-from netpulse.llm.components import written
+from netpulse.llm.components import expect_long_texts, written
 from netpulse.llm.text import SLICE_BYTES, row_slices
 
-FILE_IDS = 4_000_000
-CACHED_WORDS = 700_000
-CACHED_PARTS = 300_000
+FILE_IDS = 2_000_000
+# What a worker remembers between slices of text.
+CACHED_WORDS = 250_000
+CACHED_PARTS = 120_000
 LATIN = re.compile("[a-zß-öø-ɏ]+").fullmatch
 _encoders: dict[str, WordEncoder] = {}
 
@@ -31,7 +33,7 @@ class WordEncoder:
     """Token ids of whole texts for a tokenizer that drops white space.
 
     Such a tokenizer encodes the parts between white space independently, so each distinct part is
-    encoded once and looked up afterwards. Plain words, without case and punctuation, are encoded
+    encoded once per task and looked up afterwards. Plain words, without case and punctuation, are encoded
     many at a time and told apart by the end-of-word mark on their last token.
     """
 
@@ -58,10 +60,11 @@ class WordEncoder:
 
     def learn(self, parts: set[bytes]) -> None:
         """Encode the parts not seen before."""
+        # The first words seen are the frequent ones, so they stay when others make room.
         if len(self.known) > CACHED_PARTS:
-            self.known.clear()
+            self.known = dict(islice(self.known.items(), CACHED_PARTS // 2))
         if len(self.words) > CACHED_WORDS:
-            self.words.clear()
+            self.words = dict(islice(self.words.items(), CACHED_WORDS // 2))
         new = list(parts.difference(self.known))
         texts = b"\n".join(new).decode().split("\n") if new else []
         words = [t.rstrip(string.punctuation) for t in "\n".join(texts).lower().split("\n")]
@@ -84,7 +87,7 @@ class WordEncoder:
 
 
 def encoder(path: str) -> WordEncoder:
-    """The worker's encoder for a vocabulary file; its known words serve later tasks too."""
+    """The worker's encoder for a vocabulary file, which takes a while to load."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already keeps every core busy
     if path not in _encoders:
         _encoders[path] = WordEncoder(path)
@@ -126,9 +129,13 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
                     doc_ids, texts, held, number = [], [], 0, number + 1
         if texts:
             yield flushed()
+        # The worker stays and may run other work next.
+        words.known, words.words = {}, {}
+        pa.default_memory_pool().release_unused()
 
     path = folder.rstrip("/")
     spark = docs.sparkSession
+    expect_long_texts(spark)
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     target.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(target)
     rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("binary").alias("text"))
