@@ -82,9 +82,8 @@ def update_audit(spark: SparkSession, root: str, base: str, updates: DataFrame)
 def _kpi_outputs(spark: SparkSession, root: str, base: str, counters: DataFrame, frequency: str,
                  start: str | None, end: str | None) -> DataFrame:
     """Evaluate the formulas, write values and store records, record the run and return the KPI rows."""
-    values = _by_slot(kpi_plans.kpi_maps(spark, root, counters), "slot_start").withColumns(
-        {"frequency": F.lit(frequency), "datalevel": F.col("level")})
-    values = _written(values, os.path.join(base, "kpi_values"), STORE_LAYOUT, "slot_start", start, end).filter(
+    values = _by_slot(kpi_plans.kpi_maps(spark, root, counters), "slot_start").withColumn("frequency", F.lit(frequency))
+    values = _written(values, os.path.join(base, "kpi_values"), ["frequency", *SLOT_LAYOUT], "slot_start", start, end).filter(
         F.col("frequency") == frequency)
     records = kpi_store.pack_kpi_records(values, p.inventory(spark, root), frequency)
     kpi_store.write_partitioned(records.withColumn("hour", F.date_format("timestamp", "HH")), os.path.join(base, "kpi_store"),
