@@ -60,6 +60,11 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[at[0]: at[-1]], at - at[0]
 
 
+def plain_bytes(raw: np.ndarray) -> np.ndarray:
+    """``raw`` with A-Z lower-cased and a blank for each byte that separates plain words."""
+    return np.where(_NOT_ALNUM[raw], np.uint8(32), _LOWER[raw])
+
+
 def row_slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """``batch`` in slices of whole rows whose texts take about ``max_bytes``."""
     if batch.num_rows == 0:

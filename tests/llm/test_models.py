@@ -78,13 +78,11 @@ def test_backoff_scores(odd_docs, odd_rows, no_docs):
     texts: dict = {}
     for i, t, _ in odd_rows:
         texts.setdefault(i, []).append(re.findall(rb"[0-9a-z\x80-\xff]+", (t or "").encode().lower()))
-    words = Counter(w for own in texts.values() for t in own for w in t)
-    known = {w for w, n in words.items() if n >= sum(words.values()) * backoff_lm.WORD_SHARE}
     own, three = {}, Counter()
     for i, some in texts.items():
         own[i] = Counter()
         for t in some:
-            x = ["<", "<", *[w if w in known else "?" for w in t], ">"]
+            x = ["<", "<", *t, ">"]
             own[i].update(zip(x, x[1:], x[2:]))
         three.update(own[i])
     pair, before, middle, last = Counter(), Counter(), Counter(), Counter()
@@ -95,17 +93,27 @@ def test_backoff_scores(odd_docs, odd_rows, no_docs):
     for r in got:
         if len(texts[r.doc_id]) > 1:
             continue  # rows with one id are tallied slice by slice
-        mine, score = Counter(), 0.0
+        mine, single, score = Counter(), Counter(), 0.0
         for (u, v, w), n in own[r.doc_id].items():
             mine[v, w] += n
+            single[w] += n
         for (u, v, w), n in own[r.doc_id].items():
             chance = (three[u, v, w] / before[u, v] if three[u, v, w] > n else 0.4 * pair[v, w] / middle[v]
-                      if pair[v, w] > mine[v, w] else 0.16 * last[w] / sum(three.values()))
+                      if pair[v, w] > mine[v, w] else 0.16 * (last[w] if last[w] > single[w] else 1) / sum(three.values()))
             score += n * math.log10(chance)
         assert math.isclose(r.score, score / r.n_words, rel_tol=1e-9) and r.n_words == sum(own[r.doc_id].values())
     assert backoff_lm.score_documents(no_docs).count() == 0
 
 
+def test_texts_of_unseen_words_score_lowest(spark):
+    # Made-up texts: many rare words that a few documents share, and one text of words that no other has.
+    rng = random.Random(8)
+    rare = [f"w{i}" for i in range(12_000)]
+    rows = [(i, " ".join(rng.choices(rare, k=400))) for i in range(150)] + [(999, "qzx " * 50 + " ".join(f"zz{i}" for i in range(350)))]
+    got = {r.doc_id: r.score for r in backoff_lm.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[999] < min(score for i, score in got.items() if i != 999) - 0.3
+
+
 def test_packed_ids_round_trip():
     rng = np.random.default_rng(4)
     for n in (0, 1, 255, 256, 257, 5000):
