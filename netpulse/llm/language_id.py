@@ -129,10 +129,18 @@ def code_lengths(model: ContextTrees, texts: pa.Array) -> np.ndarray:
 
 
 def training_sample(labelled: DataFrame, text_column: str, lang_column: str) -> dict[str, list[bytes]]:
-    """Up to ``TRAINING_BYTES`` of distinct texts of every language, chosen by hash."""
-    rows = labelled.select(F.col(text_column).alias("text"), F.col(lang_column).alias("lang")).where(
-        "lang is not null").withColumn("size", F.octet_length("text")).where(f"size between 1 and {TRAINING_BYTES // 5}")
-    totals = rows.groupBy("lang").agg(F.sum("size").alias("total"))
+    """Up to ``TRAINING_BYTES`` of distinct texts of every language, chosen by hash.
+
+    Of a text too long for the sample its beginning is taken.
+    """
+    most = TRAINING_BYTES // 5
+    # A character has at most four bytes.
+    piece = F.when(F.octet_length(text_column) > most, F.left(F.col(text_column), F.lit(most // 4))).otherwise(F.col(text_column))
+    rows = labelled.select(piece.alias("text"), F.col(lang_column).alias("lang")).where(
+        "lang is not null").withColumn("size", F.octet_length("text")).where("size > 0")
+    # Copies count once, as in the sample; else a large group of them would crowd out all other texts.
+    totals = rows.groupBy("lang", F.xxhash64("text").alias("hash")).agg(F.first("size").alias("size")).groupBy("lang").agg(
+        F.sum("size").alias("total"))
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
     # Twice the expected share, then cut at the bound.
     some = rows.join(F.broadcast(totals), "lang").where(

@@ -37,6 +37,15 @@ def test_languages_on_held_out_texts(spark, odd_docs, no_docs):
     assert {r.lang_pred for r in language_id.identify_language(odd_docs, None).collect()} == {"und"}
 
 
+def test_languages_with_many_copies_or_only_long_texts_are_learnt(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "TRAINING_BYTES", 5000)
+    # Made-up texts: 40 distinct ones beside 20,000 copies of another, and a language with a single long text.
+    few = spark.createDataFrame([(_speech(i, "abcdef", 30), "xa") for i in range(40)] + [(_speech(99, "éuvwxyz", 2000), "xb")], "text string, lang string")
+    copies = spark.range(20_000).select(F.lit(_speech(50, "abcdef", 80)).alias("text"), F.lit("xa").alias("lang"))
+    sample = language_id.training_sample(few.union(copies), "text", "lang")
+    assert len(sample["xa"]) > 10 and [0 < len(t) <= 1000 for t in sample["xb"]] == [True]
+
+
 def test_code_lengths_ignore_how_texts_are_cut(monkeypatch):
     model = language_id.train({"a": [b"abc abd abe"], "b": [b"xyz abz"]})
     texts = ["abc xyz", "", "a", None, "zzz é abd" * 9]
