@@ -86,10 +86,11 @@ def aggregate_entity(enriched: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def merge_members(rows: DataFrame, keys: list[str], across_vendors: bool = False) -> DataFrame:
+def merge_members(rows: DataFrame, keys: list[str], across_vendors: bool = False, count_samples: bool = False) -> DataFrame:
     """Node aggregation of first-stage rows over ``keys``: weighted averages from ``s`` and ``c``.
 
     With ``across_vendors``, counters of one name merge even if each vendor's catalog defines its own.
+    COUNT gives the members with a value, or with ``count_samples`` the samples of all members.
     """
     definition = ["counter_id", "kind", "time_kind"]
     shared = [F.min(c).alias(c) for c in definition] if across_vendors else []
@@ -104,7 +105,7 @@ def merge_members(rows: DataFrame, keys: list[str], across_vendors: bool = False
         F.count(F.lit(1)).alias("members"),
     )
     value = _pick(
-        F.col("kind"), F.col("_sum"), F.col("_min"), F.col("_max"), F.col("_cnt"),
+        F.col("kind"), F.col("_sum"), F.col("_min"), F.col("_max"), F.col("c" if count_samples else "_cnt"),
         F.try_divide(F.col("s"), F.col("c")),
     )
     return agg.select(*keys, "counter_id", "kind", "time_kind", value.alias("value"), "s", "c", "members")
@@ -113,7 +114,7 @@ def merge_members(rows: DataFrame, keys: list[str], across_vendors: bool = False
 def rollup_nodes(entity_rows: DataFrame) -> DataFrame:
     """Elements to their parent router per slot (rows without a parent stay out)."""
     rows = entity_rows.filter(F.col("parent_ne_id").isNotNull())
-    return merge_members(rows, ["parent_ne_id", "parent_name", "vendor", "slot_start", "counter"])
+    return merge_members(rows, ["parent_ne_id", "parent_name", "vendor", "slot_start", "counter"], count_samples=True)
 
 
 def geography_levels() -> Column:

@@ -231,18 +231,19 @@ def close_matching(state: DataFrame, cleared: DataFrame) -> DataFrame:
 def apply_history(state: DataFrame, events: DataFrame) -> DataFrame:
     """Apply opens and clears in time order (opens first at equal times) to the alarm table.
 
-    Events before a row's last change, and opens at it, are replays and change nothing, so
-    applying the same history twice gives the same table. Per key, the remaining points are
+    An open not later than its row's last change is a replay. A clear closes an open row unless it
+    precedes the row's open time, so a late clear may lie before that change; opens after it then
+    count. Applying the same history twice gives the same table. Per key, the remaining points are
     folded with window functions: a clear is effective when the state before it is open, and
     only the last episode decides the final row.
     """
     st = _state_side(state)
     pts = _points(events)
     j = _key_join(pts, st.select(*["s_" + k for k in KEY], "s_status", "s_change", "s_occ", "s_open"), "left")
-    after = F.col("s_change").isNull() | (F.col("event_time") > F.col("s_change")) | (
-        (F.col("kind") == 1) & (F.col("event_time") == F.col("s_change"))
-    )
-    j = j.filter(after)
+    closes = (F.col("kind") == 1) & (F.col("s_status") == "OPEN") & (F.col("event_time") >= F.col("s_open"))
+    j = j.withColumn("first_clear", F.min(F.when(closes, F.col("event_time"))).over(Window.partitionBy(*KEY)))
+    j = j.filter(F.col("s_change").isNull() | (F.col("event_time") > F.col("s_change")) | (F.col("event_time") > F.col("first_clear"))
+                 | (closes & (F.col("event_time") == F.col("first_clear"))))
     w = Window.partitionBy(*KEY).orderBy("event_time", "kind")
     start_open = F.coalesce(F.col("s_status") == "OPEN", F.lit(False))
     prev_kind = F.lag("kind").over(w)

@@ -162,7 +162,8 @@ def write_counter_lake(spark: SparkSession, root: str) -> DataFrame:
 
 def write_kpi_store(spark: SparkSession, root: str) -> DataFrame:
     """Quarter-hour KPIs packed into KPI store records with element metadata."""
-    maps = kpi_plans.kpi_maps(spark, root, kpi_plans.level_counters(p.entity_rows(spark, root)))
+    # Packing reads the maps twice, so they are written first.
+    maps = stored(kpi_plans.kpi_maps(spark, root, kpi_plans.level_counters(p.entity_rows(spark, root))), "kpi-maps")
     return stored(kpi_store.pack_kpi_records(maps, p.inventory(spark, root), "15 MIN"), "kpi-store", ["frequency", "datalevel", "date"])
 
 

@@ -117,8 +117,8 @@ def level_counters(entity_rows: DataFrame) -> DataFrame:
         | (F.col("level").startswith("L") & F.col("node").isNotNull())
     )
     merged = aggregate.merge_members(fanned, ["vendor", "level", "node", "node_id", "slot_start"])
-    # An element's own COUNT is its count of samples, which merging one member keeps in c.
-    value = F.when((F.col("level") == "MO") & (F.col("kind") == "COUNT"), F.col("c").cast("double")).otherwise(F.col("value"))
+    # Elements and routers count samples, which merging keeps in c; areas count members.
+    value = F.when(F.col("level").isin("MO", "ROUTER") & (F.col("kind") == "COUNT"), F.col("c").cast("double")).otherwise(F.col("value"))
     return merged.select("vendor", "level", "node", "node_id", "slot_start", "counter_id", "kind", "time_kind", value.alias("value"))
 
 

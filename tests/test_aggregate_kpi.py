@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from netpulse.functions import formula as fx
 from netpulse.operators import aggregate, kpi
+from netpulse.plans import kpis
 
 S0 = dt.datetime(2024, 3, 1, 0, 0)
 ENTITY_SCHEMA = (
@@ -29,6 +30,14 @@ def test_weighted_average_rollup(spark):
     assert r.value == 30.0 and r.members == 2 and r.s == 90.0 and r.c == 3
 
 
+def test_router_counts_samples_and_area_counts_members(spark):
+    rows = spark.createDataFrame([ent(1, 2.0, 30.0, 2, "COUNT"), ent(2, 1.0, 60.0, 1, "COUNT")], ENTITY_SCHEMA)
+    assert aggregate.rollup_nodes(rows).collect()[0].value == 3.0
+    assert {r.value for r in aggregate.rollup_geography(rows).collect()} == {2.0}
+    levels = {r.level: r.value for r in kpis.level_counters(rows).collect() if r.level in ("ROUTER", "L0")}
+    assert levels == {"ROUTER": 3.0, "L0": 2.0}
+
+
 def test_exclude_zero_first_stage(spark):
     rows = [("V", "DEVICE", "e", S0, "bgpDownPeers", v, 1, None, "r", "t", "b", "s", "L1", None, None, "A") for v in (0.0, 4.0, 8.0)]
     rows += [("V", "DEVICE", "f", S0, "bgpDownPeers", 0.0, 2, None, "r", "t", "b", "s", "L1", None, None, "B")] * 2

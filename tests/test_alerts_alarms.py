@@ -106,7 +106,7 @@ def test_close_before_open_stays_open(spark):
 
 
 def fold(state, evs):
-    """Brute-force per-key fold of the history (replays: events not after the last change)."""
+    """Brute-force per-key fold of the history (replays: opens not after the last change)."""
     st = dict(state) if state else None
     for t, sev in sorted(evs, key=lambda e: (e[0], e[1] == "CLEARED")):
         if sev != "CLEARED":
@@ -116,7 +116,7 @@ def fold(state, evs):
                 st.update(occ=st["occ"] + 1, change=t, sev=sev)
             else:
                 st = {"status": "OPEN", "occ": 1, "open": t, "change": t, "closure": None, "sev": sev}
-        elif st and st["status"] == "OPEN" and t >= st["open"] and t >= st["change"]:
+        elif st and st["status"] == "OPEN" and t >= st["open"]:
             st.update(status="CLOSED", change=t, closure=t, sev="CLEARED")
     return st
 
@@ -129,7 +129,7 @@ def test_apply_history_matches_fold_and_is_idempotent(spark):
         evs = [(rnd.randint(0, 12), rnd.choice(["MAJOR", "MINOR", "CLEARED"])) for _ in range(rnd.randint(0, 7))]
         st = None
         if k % 4 == 0:
-            st = {"status": rnd.choice(["OPEN", "CLOSED"]), "occ": 3, "open": 1, "change": 2, "closure": None, "sev": "MAJOR"}
+            st = {"status": rnd.choice(["OPEN", "CLOSED"]), "occ": 3, "open": 1, "change": rnd.randint(1, 8), "closure": None, "sev": "MAJOR"}
             state_rows.append((*key, st["status"], st["sev"], st["occ"], S0 + Q * st["open"], S0 + Q * st["change"], None))
         for i, (t, sev) in enumerate(evs):
             event_rows.append((*key, sev, S0 + Q * t, 0, len(event_rows)))
@@ -149,6 +149,12 @@ def test_apply_history_matches_fold_and_is_idempotent(spark):
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
 
 
+def test_clear_between_open_and_last_change_closes(spark):
+    state = spark.createDataFrame([(*KEY, "OPEN", "MAJOR", 2, S0, S0 + Q * 8, None)], STATE_SCHEMA)
+    out = alarms.apply_history(state, events(spark, [(4, "CLEARED")])).collect()[0]
+    assert (out.alarm_status, out.severity, out.closure_time, out.change_time) == ("CLOSED", "CLEARED", S0 + Q * 4, S0 + Q * 4)
+
+
 def test_open_alarms_skip_replay_and_count(spark):
     state = spark.createDataFrame([(*KEY, "OPEN", "MAJOR", 2, S0, S0 + Q, None)], STATE_SCHEMA)
     out = alarms.open_alarms(state, events(spark, [(1, "MAJOR"), (2, "MINOR"), (2, "MINOR"), (3, "CRITICAL")])).collect()

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from netpulse.plans import jobs
+from netpulse.plans import jobs, kpis
 from netpulse.sinks import lake
 
 MORNING, NOON = "2024-03-01 06:00:00", "2024-03-01 12:00:00"
@@ -68,3 +68,11 @@ def test_alert_jobs_publish_once(spark, sf_small):
     key = ["alarm_code", "entity_name"]
     assert state.filter("alarm_status = 'OPEN'").join(cleared, key, "left_semi").join(
         cleared.withColumnRenamed("subentity", "sub"), key).filter("subentity = sub and event_time >= open_time").isEmpty()
+
+
+def test_store_records_hold_every_kpi_value(spark, sf_small):
+    values = {(r.vendor, r.datalevel, r.nodename, r.timestamp): r.kpijson for r in jobs.write_kpi_store(spark, sf_small).collect()}
+    rows = kpis.quarter_hour_kpis(spark, sf_small).collect()
+    assert len({r.vendor for r in rows}) > 1 and sum(map(len, values.values())) == len(rows)
+    for r in rows:
+        assert abs(float(values[r.vendor, r.level, r.node, r.slot_start][r.kpi_code]) - r.value) <= 0.5001e-4
