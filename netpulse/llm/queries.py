@@ -7,7 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netpulse.llm import backoff_lm, decontaminate, exact_dedup, html_text, language_id, repeated_passages, shard_pack, simhash, source_mix, token_files
+from netpulse.llm import (
+    backoff_lm, decontaminate, exact_dedup, html_text, importance, language_id, line_dedup, phrases, repeated_passages, shard_pack, simhash,
+    source_mix, token_files,
+)
 from netpulse.session import new_table_path
 
 
@@ -84,3 +87,19 @@ def shared_passages(spark: SparkSession, root: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Mean log score of every document's words under the trigram counts of the other documents."""
     return backoff_lm.score_documents(documents(spark, root))
+
+
+def repeated_line_digest(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of every document, how many of them other documents keep instead, and the SHA-256 of the text without those."""
+    return line_dedup.line_report(documents(spark, root)).select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's importance weight against the benchmark texts, and the rank of the 5% drawn by it."""
+    benchmark = spark.read.parquet(os.path.join(root, "benchmark.parquet"))
+    return importance.resample(documents(spark, root), benchmark)
+
+
+def language_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """Each language's 2,000 phrases whose parts rarely occur without each other, with the counts behind the score."""
+    return phrases.collocations(documents(spark, root))
