@@ -70,9 +70,10 @@ def test_alert_jobs_publish_once(spark, sf_small):
         cleared.withColumnRenamed("subentity", "sub"), key).filter("subentity = sub and event_time >= open_time").isEmpty()
 
 
-def test_store_records_hold_every_kpi_value(spark, sf_small):
-    values = {(r.vendor, r.datalevel, r.nodename, r.timestamp): r.kpijson for r in jobs.write_kpi_store(spark, sf_small).collect()}
-    rows = kpis.quarter_hour_kpis(spark, sf_small).collect()
+def test_store_records_hold_every_kpi_value_of_all_vendors(spark, data_root):
+    root = os.path.join(data_root, "sf0.01")
+    values = {(r.vendor, r.datalevel, r.nodename, r.timestamp): r.kpijson for r in jobs.write_kpi_store(spark, root).collect()}
+    rows = kpis.quarter_hour_kpis(spark, root).collect()
     assert len({r.vendor for r in rows}) > 1 and sum(map(len, values.values())) == len(rows)
     for r in rows:
         assert abs(float(values[r.vendor, r.level, r.node, r.slot_start][r.kpi_code]) - r.value) <= 0.5001e-4
