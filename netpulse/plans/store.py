@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netpulse.operators import kpistore, reports
+from netpulse.operators import kpistore, long_trend, reports
 from netpulse.operators.reports import BandRule
 from netpulse.plans import pipeline as p
 from netpulse.session import new_table_path, stored
@@ -88,6 +88,16 @@ def trend_report(spark: SparkSession, root: str, day: str = "2024-03-01",
     return reported(reports.trend_report(records(spark, root), day, codes or ["JU_IN_MBPS", "JU_ERR_RATE"]), "trend-report")
 
 
+def long_trend_report(spark: SparkSession, root: str, frequency: str = "15 MIN", datalevel: str = "INTERFACE",
+                      codes: list[str] | None = None, start: str | None = None, end: str | None = None) -> DataFrame:
+    """KPI values of every node over any range of times, in numbered blocks of 24 time columns, also written as CSV."""
+    rows = long_trend.base_rows(records(spark, root), frequency, datalevel, start, end)
+    axis = stored(long_trend.time_axis(rows), "trend-axis")
+    report = stored(long_trend.trend_blocks(rows, axis, codes or ["JU_IN_MBPS", "JU_ERR_RATE"]), "long-trend-report")
+    long_trend.csv_blocks(report, axis).write.partitionBy("block", "part").text(new_table_path(spark, "long-trend-report-csv"))
+    return report
+
+
 def period_labels(spark: SparkSession, root: str, utc_offset: int = 330) -> DataFrame:
     """Day, time, ISO week, month and year labels of every stored timestamp, in local time."""
     ts = records(spark, root).select(F.col("timestamp").alias("t")).distinct()
