@@ -86,12 +86,15 @@ def aggregate_entity(enriched: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def merge_members(rows: DataFrame, keys: list[str], across_vendors: bool = False, count_samples: bool = False) -> DataFrame:
+def merge_members(rows: DataFrame, keys: list[str], across_vendors: bool = False, count_samples: bool = False,
+                  also: dict[str, Column] | None = None) -> DataFrame:
     """Node aggregation of first-stage rows over ``keys``: weighted averages from ``s`` and ``c``.
 
     With ``across_vendors``, counters of one name merge even if each vendor's catalog defines its own.
     COUNT gives the members with a value, or with ``count_samples`` the samples of all members.
+    ``also`` holds further aggregates by name.
     """
+    also = {"members": F.count(F.lit(1))} | (also or {})
     definition = ["counter_id", "kind", "time_kind"]
     shared = [F.min(c).alias(c) for c in definition] if across_vendors else []
     agg = rows.groupBy(*keys, *([] if across_vendors else definition)).agg(
@@ -102,13 +105,13 @@ def merge_members(rows: DataFrame, keys: list[str], across_vendors: bool = False
         F.count("value").alias("_cnt"),
         F.sum("s").alias("s"),
         F.sum("c").alias("c"),
-        F.count(F.lit(1)).alias("members"),
+        *[column.alias(name) for name, column in also.items()],
     )
     value = _pick(
         F.col("kind"), F.col("_sum"), F.col("_min"), F.col("_max"), F.col("c" if count_samples else "_cnt"),
         F.try_divide(F.col("s"), F.col("c")),
     )
-    return agg.select(*keys, "counter_id", "kind", "time_kind", value.alias("value"), "s", "c", "members")
+    return agg.select(*keys, "counter_id", "kind", "time_kind", value.alias("value"), "s", "c", *also)
 
 
 def rollup_nodes(entity_rows: DataFrame) -> DataFrame:
@@ -117,6 +120,26 @@ def rollup_nodes(entity_rows: DataFrame) -> DataFrame:
     return merge_members(rows, ["parent_ne_id", "parent_name", "vendor", "slot_start", "counter"], count_samples=True)
 
 
+def rollup_ancestors(entity_rows: DataFrame, paths: DataFrame) -> DataFrame:
+    """Elements to all their ancestors per slot: (ancestor_id, slot_start, counter, kind, value, s, c, members, depth).
+
+    ``paths`` comes from :func:`netpulse.operators.topology.ancestor_paths`. Rows are first merged by direct parent, so that
+    only routers and not interfaces are repeated for each ancestor. An element on a cycle has ancestors of its own
+    (its parent's less itself) and is merged alone. ``depth`` is the most steps up from a member.
+    """
+    own = F.when(F.col("on_cycle"), F.col("ne_id")).otherwise(F.try_element_at("path", F.lit(1)))
+    starts = paths.select("ne_id", own.alias("start"), "on_cycle").where("start is not null")
+    merged = merge_members(entity_rows.join(starts, "ne_id"), ["start", "on_cycle", "slot_start", "counter"], across_vendors=True,
+                           count_samples=True)
+    above = F.coalesce("path", F.array().cast("array<bigint>"))
+    chain = F.when(F.col("on_cycle"), above).otherwise(F.concat(F.array("start"), above))
+    fanned = merged.join(paths.select(F.col("ne_id").alias("start"), "path"), "start", "left").select(
+        "slot_start", "counter", "counter_id", "kind", "time_kind", "value", "s", "c", F.col("members").alias("merged"),
+        F.posexplode(chain).alias("below", "ancestor_id"))
+    return merge_members(fanned, ["ancestor_id", "slot_start", "counter"], across_vendors=True, count_samples=True,
+                         also={"members": F.sum("merged"), "depth": F.max(F.col("below") + 1)})
+
+
 def geography_levels() -> Column:
     """The candidate levels of a row: L4..L1 by area name and L0 'ALL'.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from netpulse.functions.columns import finite_number, round4
 from netpulse.operators.kpistore import store_rows
+from netpulse.operators.util import small_side
 
 BLOCK_TIMES = 24
 CELLS = [f"c{i:02d}" for i in range(1, BLOCK_TIMES + 1)]
@@ -44,7 +45,7 @@ def trend_blocks(rows: DataFrame, axis: DataFrame, codes: list[str]) -> DataFram
     the cells, the blocks and the gaps between them; a series is never longer than the axis.
     """
     held = F.explode(F.map_filter("kpijson", lambda code, _: code.isin(*codes)))
-    cells = rows.select("nodename", "timestamp", held.alias("kpi_code", "text")).join(F.broadcast(axis), "timestamp")
+    cells = rows.select("nodename", "timestamp", held.alias("kpi_code", "text")).join(small_side(axis), "timestamp")
     series = ["nodename", "kpi_code"]
     blocks = cells.repartition(*series).groupBy(*series, "block").agg(
         *[F.max(F.when(F.col("place") == i, round4(finite_number("text")))).alias(c) for i, c in enumerate(CELLS, 1)])

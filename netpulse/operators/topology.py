@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from netpulse.operators.util import small_side
+from netpulse.session import stored
 
 INVENTORY_COLUMNS = [
     "ne_id", "ne_name", "name_key", "ne_type", "vendor", "technology", "ne_status", "band",
@@ -110,6 +111,28 @@ def expand_children(inventory: DataFrame, nodes: Iterable[str]) -> DataFrame:
     ).dropDuplicates(["node", "child_ne_id"])
 
 
+def ancestor_paths(parents: DataFrame) -> DataFrame:
+    """(ne_id, path, on_cycle) of every element of (ne_id, parent_id): its ancestors from the parent up.
+
+    ``path`` holds every id reached by following parents once, also a last one that has no row. It ends where the
+    walk meets a cycle again; ``on_cycle`` tells whether the element itself lies on one. Every round
+    appends to each path that of its last ancestor and so doubles it: ten rounds are enough for a thousand tiers.
+    """
+    none = F.array().cast("array<bigint>")
+    direct = F.when(F.col("parent_id").isNull(), none).when(F.col("parent_id") == F.col("ne_id"), none).otherwise(F.array("parent_id"))
+    loop = F.coalesce(F.col("parent_id") == F.col("ne_id"), F.lit(False))
+    paths, steps = stored(parents.select("ne_id", direct.alias("path"), loop.alias("on_cycle")), "ancestor-paths"), 1
+    # A path shorter than the steps made so far has reached its end.
+    while not (growing := paths.where(F.size("path") == steps)).isEmpty():
+        further = paths.select(F.col("ne_id").alias("last"), F.col("path").alias("further"))
+        walk = F.concat("path", F.coalesce("further", none))
+        longer = growing.join(further, F.try_element_at("path", F.lit(-1)) == F.col("last"), "left").select(
+            "ne_id", F.array_distinct(F.array_remove(walk, F.col("ne_id"))).alias("path"),
+            (F.col("on_cycle") | F.array_contains(walk, F.col("ne_id"))).alias("on_cycle"))
+        paths, steps = stored(longer.union(paths.where(F.size("path") < steps)), "ancestor-paths"), steps * 2
+    return paths
+
+
 def expand_geography(geographies: DataFrame, roots: Iterable[int], to_tier: int = 4) -> DataFrame:
     """Areas at ``to_tier`` that are a chosen area or descend from one through parent links.
 
