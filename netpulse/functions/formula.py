@@ -2,7 +2,7 @@
 
 A formula reads ``COUNTER#<id>`` and ``KPI#<code>`` and uses ``+ - * /``, parentheses,
 comparisons, ``&&``, ``||``, ``IF(c,a,b)``, ``NVL(x,d)``, ``MIN``, ``MAX``, ``ROUND``, ``FLOOR``,
-``CEILING`` and ``ABS``. References are renamed to identifiers and the operators to Python's,
+``CEILING`` and ``ABS``. ``(KPI#<code>).TimeShift(n)`` is that KPI's value n slots earlier. References are renamed to identifiers and the operators to Python's,
 Python's own ``ast`` parses the result, and the tree is mapped onto built-in Spark functions. So
 formulas run as JVM expressions inside whole-stage code generation, never as a per-row
 interpreter. Division is ``try_divide`` (a zero divisor gives NULL), ``MIN``/``MAX`` are
@@ -36,6 +36,19 @@ class Formula:
     tree: ast.Expression
     counters: tuple[int, ...]
     kpis: tuple[str, ...]
+    shifts: tuple[tuple[str, int], ...] = ()
+
+
+def _shift(node: ast.AST) -> tuple[str, int] | None:
+    """The KPI code and number of slots of a ``TimeShift`` call; None for any other node."""
+    if not (isinstance(node, ast.Call) and isinstance(node.func, ast.Attribute) and node.func.attr.upper() == "TIMESHIFT"):
+        return None
+    base, args = node.func.value, node.args
+    if not (isinstance(base, ast.Name) and base.id.startswith("__k_")):
+        raise FormulaError("TimeShift applies to one KPI: (KPI#code).TimeShift(n)")
+    if len(args) != 1 or not isinstance(args[0], ast.Constant) or type(args[0].value) is not int or args[0].value < 0:
+        raise FormulaError("TimeShift needs a whole number of slots")
+    return base.id[4:], args[0].value
 
 
 def counter_refs(text: str) -> list[int]:
@@ -66,7 +79,8 @@ def parse(text: str) -> Formula:
         tree = ast.parse(_to_python(text.strip()), mode="eval")
     except SyntaxError as exc:
         raise FormulaError(f"cannot read formula {text!r}: {exc.msg}") from exc
-    return Formula(text, tree, tuple(dict.fromkeys(counter_refs(text))), tuple(dict.fromkeys(kpi_refs(text))))
+    shifts = dict.fromkeys(s for node in ast.walk(tree) if (s := _shift(node)))
+    return Formula(text, tree, tuple(dict.fromkeys(counter_refs(text))), tuple(dict.fromkeys(kpi_refs(text))), tuple(shifts))
 
 
 Resolver = Callable[[str, str], Column]
@@ -124,7 +138,8 @@ def to_column(formula: Formula, resolve: Resolver) -> Column:
     """Build the Spark column for a parsed formula.
 
     ``resolve(kind, ref)`` returns the column of a counter (``kind='counter'``, ref = id text),
-    of another KPI (``kind='kpi'``, ref = code) or of an entity attribute (``kind='attribute'``).
+    of another KPI (``kind='kpi'``, ref = code), of its earlier value (``kind='shift'``, ref = code and
+    number of slots with a colon between) or of an entity attribute (``kind='attribute'``).
     """
 
     def build(node: ast.AST) -> Column:
@@ -194,6 +209,8 @@ def to_column(formula: Formula, resolve: Resolver) -> Column:
                 out = c if out is None else (out & c)
                 left = right
             return out
+        if shift := _shift(node):
+            return resolve("shift", f"{shift[0]}:{shift[1]}")
         if isinstance(node, ast.Call) and isinstance(node.func, ast.Name):
             places = None
             if len(node.args) == 2 and isinstance(node.args[1], ast.Constant) and isinstance(node.args[1].value, (int, float)):

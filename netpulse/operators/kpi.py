@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from netpulse.functions import formula as fx
+from netpulse.functions.columns import QUARTER_SECONDS
 
 
 @dataclass(frozen=True)
@@ -29,18 +30,36 @@ class KpiDef:
     error: str | None
 
 
+def define_kpi(code: str, text: str | None, vendor: str | None, kpi_type: str | None = "VENDOR", deleted: bool = False) -> KpiDef:
+    """A formula with its parsed text, or with the reason why it can't be read."""
+    parsed, error = None, None
+    try:
+        parsed = fx.parse(text or "")
+    except fx.FormulaError as exc:
+        error = str(exc)
+    return KpiDef(code, (vendor or "").upper(), (kpi_type or "").upper(), deleted, text, parsed, error)
+
+
 def load_kpi_defs(formulas: DataFrame) -> list[KpiDef]:
     """Read the formula catalog (a small, fixed definition table) into parsed definitions."""
-    out = []
-    for r in formulas.select("kpi_code", "vendor", "kpi_type", "deleted", "kpi_formula_desc").collect():
-        parsed, error = None, None
-        try:
-            parsed = fx.parse(r["kpi_formula_desc"] or "")
-        except fx.FormulaError as exc:
-            error = str(exc)
-        out.append(KpiDef(r["kpi_code"], (r["vendor"] or "").upper(), (r["kpi_type"] or "").upper(),
-                          bool(r["deleted"]), r["kpi_formula_desc"], parsed, error))
-    return out
+    rows = formulas.select("kpi_code", "kpi_formula_desc", "vendor", "kpi_type", "deleted").collect()
+    return [define_kpi(*r[:4], bool(r["deleted"])) for r in rows]
+
+
+def needed_defs(defs: list[KpiDef], codes: list[str]) -> list[KpiDef]:
+    """The formulas of ``codes`` and all that they read, through other KPIs."""
+    by_code, needed, todo = {d.code: d for d in defs}, {}, list(codes)
+    while todo:
+        code = todo.pop()
+        if code in by_code and code not in needed:
+            needed[code] = by_code[code]
+            todo += by_code[code].parsed.kpis if by_code[code].parsed else ()
+    return list(needed.values())
+
+
+def needed_counters(defs: list[KpiDef]) -> list[int]:
+    """The counters that the formulas read."""
+    return sorted({counter for d in defs if d.parsed for counter in d.parsed.counters})
 
 
 def counter_column(counter_id: int | str) -> str:
@@ -51,6 +70,16 @@ def kpi_column(code: str) -> str:
     return f"k__{code}"
 
 
+def shift_column(code: str, slots: int) -> str:
+    return f"{kpi_column(code)}__{slots}"
+
+
+def _earlier(code: str, slots: int, series: list[str]) -> Column:
+    """A KPI's value exactly ``slots`` quarter hours earlier in the same series."""
+    back = -slots * QUARTER_SECONDS
+    return F.first(kpi_column(code)).over(Window.partitionBy(*series).orderBy(F.unix_seconds("slot_start")).rangeBetween(back, back))
+
+
 def pivot_counters(long_rows: DataFrame, keys: list[str], counter_ids: list[int]) -> DataFrame:
     """One row per ``keys`` with a column ``c<id>`` per catalogued counter id."""
     ids = sorted({int(i) for i in counter_ids})
@@ -63,12 +92,17 @@ def evaluate_kpis(
     defs: list[KpiDef],
     vendor_col: str | None = "vendor",
     any_vendor: bool = False,
+    series: list[str] | None = None,
 ) -> tuple[DataFrame, list[str], dict[str, str]]:
     """Add one ``k__<code>`` column per evaluable formula.
 
     A formula applies to rows of its own vendor unless ``any_vendor``. A reference to a deleted,
     unknown, unparseable or other-vendor KPI reads NULL; members of a reference cycle are
     rejected. Returns the frame, the codes added and the rejected codes with reasons.
+
+    Formulas may read a KPI's value some slots earlier if ``series`` names the columns that, with ``slot_start``,
+    identify a row: layers of formulas then alternate with windows over the slots of each series. The value is
+    NULL if the series has no row exactly that much earlier.
     """
     usable = {d.code: d for d in defs if not d.deleted and d.parsed is not None}
     rejected = {d.code: d.error for d in defs if not d.deleted and d.parsed is None}
@@ -76,10 +110,16 @@ def evaluate_kpis(
     layers, cyclic = fx.dependency_layers(graph)
     for c in cyclic:
         rejected[c] = "reference cycle"
+    if series is None:
+        rejected |= {c: "time shift without a series" for c, d in usable.items() if d.parsed.shifts}
     present = set(wide.columns)
     added: list[str] = []
     for layer in layers:
         cols: dict[str, Column] = {}
+        layer = [code for code in layer if code not in rejected]
+        shifts = {s for code in layer for s in usable[code].parsed.shifts if s[0] in added}
+        if shifts := {shift_column(*s): _earlier(*s, series) for s in sorted(shifts) if shift_column(*s) not in wide.columns}:
+            wide = wide.withColumns(shifts)
         for code in layer:
             d = usable[code]
 
@@ -89,10 +129,11 @@ def evaluate_kpis(
                     return F.col(name) if name in present else F.lit(None).cast("double")
                 if kind == "attribute":
                     return F.col(ref) if ref in present else F.lit(None).cast("string")
-                target = usable.get(ref)
+                code, _, slots = ref.partition(":")
+                target = usable.get(code)
                 same_vendor = target is not None and (any_vendor or target.vendor == d.vendor)
-                if ref in added and same_vendor:
-                    return F.col(kpi_column(ref))
+                if code in added and same_vendor:
+                    return F.col(shift_column(code, int(slots)) if kind == "shift" else kpi_column(code))
                 return F.lit(None).cast("double")
 
             try:

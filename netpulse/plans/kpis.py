@@ -53,6 +53,32 @@ def compute_nested_kpis(spark: SparkSession, root: str) -> DataFrame:
     return kpi.kpis_long(ev, ELEMENT_KEYS, codes).select("ne_id", "slot_start", "kpi_code", "value")
 
 
+# Changes of a KPI against its own past: over an hour, the change of that change, and the worst of two slots.
+SHIFTED_FORMULAS = {
+    "IN_CHANGE": "KPI#JU_IN_MBPS-(KPI#JU_IN_MBPS).TimeShift(4)",
+    "IN_SWING": "KPI#IN_CHANGE-(KPI#IN_CHANGE).TimeShift(4)",
+    "CPU_WORST": "MAX(KPI#JU_CPU_PEAK,(KPI#JU_CPU_PEAK).TimeShift(1))",
+}
+
+
+def time_shifted_formulas(spark: SparkSession, root: str, formulas: dict[str, str] | None = None, vendor: str = "JUNIPER") -> DataFrame:
+    """Formulas that compare KPIs with earlier values, by code, per element and slot.
+
+    They may read all formulas of the catalog and one another. Only what they need is evaluated.
+    """
+    formulas = formulas or SHIFTED_FORMULAS
+    added = [kpi.define_kpi(code, text, vendor) for code, text in formulas.items()]
+    catalog = [d for d in kpi.vendor_defs(_defs(spark, root)) if d.code not in formulas]
+    defs = kpi.needed_defs(added + catalog, list(formulas))
+    counters = kpi.needed_counters(defs)
+    rows = p.entity_rows(spark, root)
+    wide = kpi.pivot_counters(rows, ELEMENT_KEYS, counters)
+    ev, codes, rejected = kpi.evaluate_kpis(wide, defs, series=["ne_id", "vendor"])
+    for code, why in sorted(rejected.items()):
+        log.warning("KPI formula %s rejected: %s", code, why)
+    return kpi.kpis_long(ev, ELEMENT_KEYS, [c for c in codes if c in formulas]).select("ne_id", "slot_start", "kpi_code", "value")
+
+
 def rejected_formulas(spark: SparkSession, root: str) -> DataFrame:
     """Formulas that were not evaluated, with the reason (a reference cycle or a syntax error)."""
     defs = kpi.vendor_defs(_defs(spark, root))
