@@ -135,9 +135,12 @@ def _state_side(state: DataFrame) -> DataFrame:
     )
 
 
-def _merge_state(st: DataFrame, updates: DataFrame) -> DataFrame:
-    """Full outer merge of the state side with per-key updates carrying ``n_*`` columns."""
-    merged = _key_join(updates, st, "full")
+def _merge_state(st: DataFrame, updates: DataFrame, changed_only: bool = False) -> DataFrame:
+    """The state side with per-key updates carrying ``n_*`` columns.
+
+    With ``changed_only``, just the rows that have an update, with ``inserted`` (1 for a new key) and ``opened`` (1, 0 or -1).
+    """
+    merged = _key_join(updates, st, "left" if changed_only else "full")
     hit = F.col("n_status").isNotNull()
     existing = F.col("s_alarm_code").isNotNull()
     key_cols = []
@@ -146,8 +149,10 @@ def _merge_state(st: DataFrame, updates: DataFrame) -> DataFrame:
             key_cols.append(F.when(existing, F.col("s_sub_orig")).otherwise(F.col("subentity")).alias(k))
         else:
             key_cols.append(F.when(existing, F.col("s_" + k)).otherwise(F.col(k)).alias(k))
+    is_open = lambda status: F.coalesce(F.col(status) == "OPEN", F.lit(False)).cast("int")
+    marks = [(~existing).cast("int").alias("inserted"), (is_open("n_status") - is_open("s_status")).alias("opened")]
     return merged.select(
-        *key_cols,
+        *key_cols, *(marks if changed_only else []),
         F.when(hit, F.col("n_status")).otherwise(F.col("s_status")).alias("alarm_status"),
         F.when(hit, F.col("n_severity")).otherwise(F.col("s_severity")).alias("severity"),
         F.when(hit, F.col("n_occ")).otherwise(F.col("s_occ")).cast("int").alias("occurrence"),
@@ -228,7 +233,7 @@ def close_matching(state: DataFrame, cleared: DataFrame) -> DataFrame:
     }).select(*STATE_COLUMNS)
 
 
-def apply_history(state: DataFrame, events: DataFrame) -> DataFrame:
+def apply_history(state: DataFrame, events: DataFrame, changed_only: bool = False) -> DataFrame:
     """Apply opens and clears in time order (opens first at equal times) to the alarm table.
 
     An open not later than its row's last change is a replay. A clear closes an open row unless it
@@ -236,6 +241,9 @@ def apply_history(state: DataFrame, events: DataFrame) -> DataFrame:
     count. Applying the same history twice gives the same table. Per key, the remaining points are
     folded with window functions: a clear is effective when the state before it is open, and
     only the last episode decides the final row.
+
+    With ``changed_only``, returns just the rows that differ afterwards, with ``inserted`` (1 for a new alarm) and
+    ``opened`` (by how much the row changes the number of open alarms).
     """
     st = _state_side(state)
     pts = _points(events)
@@ -275,7 +283,7 @@ def apply_history(state: DataFrame, events: DataFrame) -> DataFrame:
         F.when(closed, F.col("clear_t")).otherwise(F.col("last_open")).alias("n_change"),
         F.when(closed, F.col("clear_t")).alias("n_closure"),
     )
-    return _merge_state(st, updates).select(*STATE_COLUMNS)
+    return _merge_state(st, updates, changed_only).select(*STATE_COLUMNS, *(["inserted", "opened"] if changed_only else []))
 
 
 def alarm_floods(events: DataFrame, window_s: int = 600, threshold: int = 50) -> DataFrame:

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from netpulse.operators import alarms, topology
 from netpulse.operators.util import small_side
 from netpulse.plans import pipeline as p
-from netpulse.session import stored
+from netpulse.session import new_table_path, stored
+from netpulse.sinks.keyed_table import KeyedTable
+from netpulse.sources.tables import SCHEMAS
 
 
 def events(spark: SparkSession, root: str) -> DataFrame:
@@ -47,6 +49,42 @@ def alarm_state_job(spark: SparkSession, root: str) -> DataFrame:
     return stored(alarms.apply_history(p.table(spark, root, "alarm_state"), events(spark, root)), "alarm-state")
 
 
+def alarm_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The alarm table kept under ``path``, by alarm key."""
+    state = spark.createDataFrame([], SCHEMAS["alarm_state"]).schema
+    key = {k: F.coalesce("subentity", F.lit("")) if k == "subentity" else None for k in alarms.KEY}
+    return KeyedTable(spark, path, state, key)
+
+
+def run_alarm_table(table: KeyedTable, evts: DataFrame, buckets: list[int] | None = None) -> tuple[int, int, int]:
+    """Apply events to the alarm table and write the parts that hold changed alarms.
+
+    Returns how many rows are new, how many others have changed, and by how much the number of open alarms grew.
+    """
+    buckets = table.buckets_of(evts) if buckets is None else buckets
+    changed = alarms.apply_history(table.read(buckets), evts, changed_only=True).cache()
+    sums = changed.groupBy(table.bucket().alias("bucket")).agg(F.sum("inserted"), F.count(F.lit(1)), F.sum("opened")).collect()
+    table.upsert(changed.select(*alarms.STATE_COLUMNS), [r["bucket"] for r in sums])
+    changed.unpersist()
+    inserted, rows, opened = (sum(r[i] for r in sums) for i in (1, 2, 3))
+    return inserted, rows - inserted, opened
+
+
+def alarm_table_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Keep the alarm table by one run for each hour with events; per run, what it changed and how many alarms are open."""
+    table = alarm_table(spark, new_table_path(spark, "alarm-table"))
+    table.upsert(p.table(spark, root, "alarm_state"))
+    size, is_open = table.read().agg(F.count(F.lit(1)), F.count_if(F.col("alarm_status") == "OPEN")).first()
+    hourly = stored(events(spark, root).withColumn("run_start", F.date_trunc("hour", "event_time")), "hourly-events", ["run_start"])
+    hours = hourly.groupBy("run_start").agg(F.collect_set(table.bucket()).alias("buckets")).orderBy("run_start").collect()
+    runs = []
+    for hour in hours:
+        inserted, updated, opened = run_alarm_table(table, hourly.where(F.col("run_start") == hour["run_start"]), hour["buckets"])
+        size, is_open = size + inserted, is_open + opened
+        runs.append((hour["run_start"], inserted, updated, size - inserted - updated, is_open))
+    return spark.createDataFrame(runs, "run_start timestamp, inserted bigint, updated bigint, unchanged bigint, open_alarms bigint")
+
+
 def alarm_floods(spark: SparkSession, root: str, window_s: int = 600, threshold: int = 50) -> DataFrame:
     """Sources blacklisted for reaching the event threshold in a tumbling window."""
     return alarms.alarm_floods(events(spark, root), window_s, threshold)

@@ -1,8 +1,8 @@
 """Jobs that write tables: the quarter-hour and hourly KPI jobs, the alert jobs and single outputs.
 
 A job takes a base folder on shared storage and writes every output below it. Outputs are partitioned
-by hour, and a run covers whole hours, so running a slot again replaces what was there before; tables that are
-read and rewritten (audit, alarm table) get a new numbered version. The query functions run a job in
+by hour, and a run covers whole hours, so running a slot again replaces what was there before; in the audit and the
+alarm table a run rewrites only the parts that it changes. The query functions run a job in
 a fresh folder and return what they read back.
 """
 
@@ -15,13 +15,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netpulse.functions.columns import QUARTER_SECONDS, path_arrival_slot, shift_seconds
-from netpulse.operators import aggregate, alarms, alerts, ingest, quality, topology
+from netpulse.operators import aggregate, alarms, alerts, ingest, topology
+from netpulse.plans import alarms as alarm_plans
 from netpulse.plans import alerts as alert_plans
 from netpulse.plans import kpis as kpi_plans
 from netpulse.plans import pipeline as p
 from netpulse.plans import quality as quality_plans
 from netpulse.session import new_table_path, path_exists, stored
 from netpulse.sinks import kpi_store, lake
+from netpulse.sinks.keyed_table import KeyedTable
 
 SLOT_LAYOUT = ["date", "hour"]
 STORE_LAYOUT = ["frequency", "datalevel", *SLOT_LAYOUT]
@@ -59,24 +61,21 @@ def _written(df: DataFrame, path: str, layout: list[str], slot: str, start: str
     return found.filter(_in_range(slot, start, end))
 
 
-def latest_version(spark: SparkSession, base: str, name: str, first: DataFrame) -> tuple[DataFrame, int]:
-    """The newest version of a table that is rewritten as a whole, and its number; ``first`` is version 0."""
-    n = 0
-    while path_exists(spark, os.path.join(base, name, f"v{n + 1}", "_SUCCESS")):
-        n += 1
-    return (spark.read.schema(first.schema).parquet(os.path.join(base, name, f"v{n}")) if n else first), n
+def audit_table(spark: SparkSession, root: str, base: str) -> KeyedTable:
+    """The processing audit kept under ``base``; it begins with the landed one."""
+    landed = p.table(spark, root, "processing_audit")
+    table = KeyedTable(spark, os.path.join(base, "processing_audit"), landed.schema, dict.fromkeys(quality_plans.AUDIT_KEY), buckets=16)
+    if not table.version:
+        table.upsert(landed)
+    return table
 
 
-def _new_version(df: DataFrame, base: str, name: str, last: int) -> DataFrame:
-    path = os.path.join(base, name, f"v{last + 1}")
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def update_audit(spark: SparkSession, root: str, base: str, updates: DataFrame) -> DataFrame:
-    """Insert or update rows of the processing audit."""
-    audit, last = latest_version(spark, base, "processing_audit", p.table(spark, root, "processing_audit"))
-    return _new_version(quality.upsert(audit, updates, quality_plans.AUDIT_KEY), base, "processing_audit", last)
+def alarm_table(spark: SparkSession, root: str, base: str) -> KeyedTable:
+    """The alarm table kept under ``base``; it begins with the landed one."""
+    table = alarm_plans.alarm_table(spark, os.path.join(base, "alarm_state"))
+    if not table.version:
+        table.upsert(p.table(spark, root, "alarm_state"))
+    return table
 
 
 def _kpi_outputs(spark: SparkSession, root: str, base: str, counters: DataFrame, frequency: str,
@@ -88,7 +87,7 @@ def _kpi_outputs(spark: SparkSession, root: str, base: str, counters: DataFrame,
     records = kpi_store.pack_kpi_records(values, p.inventory(spark, root), frequency)
     kpi_store.write_partitioned(records.withColumn("hour", F.date_format("timestamp", "HH")), os.path.join(base, "kpi_store"),
                                 STORE_LAYOUT)
-    update_audit(spark, root, base, values.groupBy("slot_start", "vendor").agg(F.count("*").cast("int").alias("processed")).select(
+    audit_table(spark, root, base).upsert(values.groupBy("slot_start", "vendor").agg(F.count("*").cast("int").alias("processed")).select(
         F.col("slot_start").alias("audit_time"), F.lit(frequency).alias("data_level"), F.lit("TRANSPORT").alias("domain"),
         "vendor", F.lit("IP").alias("technology"), F.lit("KPI").alias("module"), F.lit("SNMP").alias("ems_type"), "processed"))
     return values.select("vendor", "level", "node", "slot_start", F.explode("kpis").alias("kpi_code", "value"))
@@ -193,13 +192,14 @@ ALERT_KEY = ["alarm_external_id", "alarm_code", "event_time", "severity"]
 def run_close_alerts(spark: SparkSession, root: str, base: str) -> DataFrame:
     """Publish a cleared event for each open alarm whose closure rule holds, and close those alarms.
 
-    Writes a new version of the alarm table; a second run finds nothing open to clear. Returns the
-    events of this run.
+    Only the parts of the alarm table with closed alarms are written; a second run finds nothing open to
+    clear. Returns the events of this run.
     """
-    state, last = latest_version(spark, base, "alarm_state", p.table(spark, root, "alarm_state"))
-    run = stored(alert_plans.close_alerts(spark, root, state), "close-alert-run")
+    table = alarm_table(spark, root, base)
+    is_open = table.read().filter(F.col("alarm_status") == "OPEN")
+    run = stored(alert_plans.close_alerts(spark, root, is_open), "close-alert-run")
     alerts.alarm_messages(run).write.mode("append").json(os.path.join(base, "close_messages"))
-    _new_version(alarms.close_matching(state, run), base, "alarm_state", last)
+    table.upsert(stored(alarms.close_matching(is_open, run).filter(F.col("alarm_status") != "OPEN"), "closed-alarms"))
     return run
 
 

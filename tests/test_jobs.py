@@ -39,7 +39,7 @@ def test_running_a_slot_again_leaves_all_outputs_as_they_were(spark, sf_small, b
 
     def content():
         found = {name: spark.read.parquet(os.path.join(base, name)) for name in outputs}
-        audit, _ = jobs.latest_version(spark, base, "processing_audit", spark.read.parquet(sf_small + "/processing_audit.parquet"))
+        audit = jobs.audit_table(spark, sf_small, base).read()
         return {name: sorted(str(r) for r in df.select(*sorted(df.columns)).collect()) for name, df in {**found, "audit": audit}.items()}
 
     before = content()
@@ -63,8 +63,9 @@ def test_alert_jobs_publish_once(spark, sf_small):
     assert first > 0 and jobs.run_open_alerts(spark, sf_small, folder).count() == 0
     assert spark.read.json(folder + "/open_messages").count() == first
     cleared = jobs.run_close_alerts(spark, sf_small, folder)
-    state, version = jobs.latest_version(spark, folder, "alarm_state", spark.read.parquet(sf_small + "/alarm_state.parquet"))
-    assert version == 1 and jobs.run_close_alerts(spark, sf_small, folder).count() == 0
+    table = jobs.alarm_table(spark, sf_small, folder)
+    state, landed = table.read(), spark.read.parquet(sf_small + "/alarm_state.parquet")
+    assert state.count() == landed.count() and table.version <= 2 and jobs.run_close_alerts(spark, sf_small, folder).count() == 0
     key = ["alarm_code", "entity_name"]
     assert state.filter("alarm_status = 'OPEN'").join(cleared, key, "left_semi").join(
         cleared.withColumnRenamed("subentity", "sub"), key).filter("subentity = sub and event_time >= open_time").isEmpty()
