@@ -258,6 +258,32 @@ def aggregate_exclude_zero(enriched_numeric: DataFrame, category: str = "DEVICE"
     )
 
 
+@dataclass(frozen=True)
+class CounterVariable:
+    """A counter over the elements whose attributes (columns of first-stage rows) are in the given lists.
+
+    A list that holds 'Individual' doesn't restrict; a missing attribute is in no list.
+    """
+
+    counter: str
+    within: tuple[tuple[str, tuple[str, ...]], ...] = ()
+
+    def counts(self) -> Column:
+        found = F.col("counter") == self.counter
+        for attribute, values in self.within:
+            if "Individual" not in values:
+                found = found & F.coalesce(F.col(attribute).isin(*values), F.lit(False))
+        return found
+
+
+def filter_subcategories(entity_rows: DataFrame, variables: dict[str, CounterVariable]) -> DataFrame:
+    """All variables per router and slot in one pass: each row goes to every variable that counts it."""
+    names = F.array_compact(F.array(*[F.when(v.counts(), F.lit(name)) for name, v in variables.items()]))
+    rows = entity_rows.where(F.col("parent_ne_id").isNotNull() & F.col("counter").isin(*{v.counter for v in variables.values()}))
+    return merge_members(rows.withColumn("variable", F.explode(names)), ["parent_ne_id", "slot_start", "variable"], across_vendors=True,
+                         count_samples=True)
+
+
 CLUBBED, INDIVIDUAL = "CLUBBED", "INDIVIDUAL"
 
 

@@ -97,13 +97,16 @@ def select_scope(
 
 def expand_children(inventory: DataFrame, nodes: Iterable[str]) -> DataFrame:
     """Live children of the chosen nodes: one row per (chosen name, child)."""
-    spark = inventory.sparkSession
-    chosen = spark.createDataFrame([(n,) for n in dict.fromkeys(nodes)], "node string")
-    chosen = chosen.withColumn("node_key", F.upper(F.trim("node")))
+    return children_of(inventory, inventory.sparkSession.createDataFrame([(n,) for n in dict.fromkeys(nodes)], "node string"))
+
+
+def children_of(inventory: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Live children of a table of node names (node), however long."""
+    chosen = nodes.withColumn("node_key", F.upper(F.trim("node")))
     kids = inventory.filter(F.col("parent_name").isNotNull()).withColumn(
         "node_key", F.upper(F.trim("parent_name"))
     )
-    return kids.join(F.broadcast(chosen), "node_key").select(
+    return kids.join(small_side(chosen), "node_key").select(
         "node",
         F.col("ne_id").alias("child_ne_id"),
         F.col("ne_name").alias("child_name"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netpulse.operators import alarms, topology
+from netpulse.operators import alarms, identity, topology
 from netpulse.operators.util import small_side
 from netpulse.plans import pipeline as p
 from netpulse.session import new_table_path, stored
@@ -49,6 +49,13 @@ def alarm_state_job(spark: SparkSession, root: str) -> DataFrame:
     return stored(alarms.apply_history(p.table(spark, root, "alarm_state"), events(spark, root)), "alarm-state")
 
 
+def resolve_identity(spark: SparkSession, root: str) -> DataFrame:
+    """The inventory element of every fault event, with the link of the chain that found it."""
+    found = identity.event_elements(events(spark, root), p.inventory(spark, root))
+    return found.select(*alarms.COORDS, "matched_by", *[F.col(f"element.{c}").alias(c) for c in ("ne_id", "ne_name", "ne_type", "parent_ne_id")],
+                        *identity.masked_tiers())
+
+
 def alarm_table(spark: SparkSession, path: str) -> KeyedTable:
     """The alarm table kept under ``path``, by alarm key."""
     state = spark.createDataFrame([], SCHEMAS["alarm_state"]).schema

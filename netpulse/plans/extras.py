@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netpulse.functions.columns import round4
-from netpulse.operators import aggregate, alerts, kpi, topology
+from netpulse.operators import aggregate, alerts, kpi, radio, topology
 from netpulse.operators.aggregate import CLUBBED, INDIVIDUAL, LevelChoice
 from netpulse.plans import kpis as kpi_plans
 from netpulse.plans import pipeline as p
@@ -94,3 +94,23 @@ def otf_report(
     raw = F.col("code").startswith("COUNTER#")
     wanted = F.col("code").isin(*codes) if codes else ~raw
     return long.filter(wanted | F.col("code").isin(*[f"COUNTER#{i}" for i in counters or []]))
+
+
+# Traffic of all interfaces, of the 10G ones, of the fast ones on air, and the utilisation of those on air.
+TRAFFIC_VARIABLES = {
+    "IN_ALL": aggregate.CounterVariable("ifHCInOctets"),
+    "IN_10G": aggregate.CounterVariable("ifHCInOctets", (("band", ("10G",)),)),
+    "IN_FAST_ONAIR": aggregate.CounterVariable("ifHCInOctets", (("band", ("10G", "100G")), ("ne_status", ("ONAIR",)))),
+    "UTIL_ONAIR": aggregate.CounterVariable("ifInUtil", (("band", ("Individual",)), ("ne_status", ("ONAIR",)))),
+}
+
+
+def filter_subcategories(spark: SparkSession, root: str, variables: dict[str, aggregate.CounterVariable] | None = None) -> DataFrame:
+    """Counter variables restricted to elements with given attributes, per router and slot."""
+    return aggregate.filter_subcategories(p.entity_rows(spark, root), variables or TRAFFIC_VARIABLES).select(
+        "parent_ne_id", "slot_start", "variable", "value", "members")
+
+
+def handover_report(spark: SparkSession, root: str) -> DataFrame:
+    """Daily handover success from every radio cell to each neighbour."""
+    return radio.handover_report(p.table(spark, root, "cell_counters"), p.table(spark, root, "radio_cells"))

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netpulse.operators import kpistore, long_trend, reports
+from netpulse.operators import kpistore, long_trend, reports, topology
 from netpulse.operators.reports import BandRule
 from netpulse.plans import pipeline as p
 from netpulse.session import new_table_path, stored
+from netpulse.sinks import node_index
 from netpulse.sinks.reports import reported, write_pages
 
 EXPECTED_SLOTS = {"15 MIN": 96, "HOURLY": 24, "5 MIN": 288, "DAILY": 1}
@@ -125,6 +126,27 @@ def paginate_report(spark: SparkSession, root: str, rows_per_page: int = 50000)
     return pages
 
 
+def alarmed_nodes(spark: SparkSession, root: str) -> DataFrame:
+    """(node): every entity with an open alarm, and its children."""
+    alarmed = p.table(spark, root, "alarm_state").where("alarm_status = 'OPEN'").select(F.col("entity_name").alias("node")).distinct()
+    return alarmed.union(topology.children_of(p.inventory(spark, root), alarmed).select("child_name"))
+
+
+def scan_kpis(spark: SparkSession, root: str, nodes: DataFrame | None = None, frequency: str = "15 MIN", vendor: str = "ALL",
+              start: str | None = None, end: str | None = None) -> DataFrame:
+    """Stored KPI records of a list of nodes, looked up in a store that is sorted by node."""
+    path = new_table_path(spark, "sorted-kpi-store")
+    node_index.write_sorted_store(records(spark, root), path)
+    found = node_index.scan_nodes(spark, path, alarmed_nodes(spark, root) if nodes is None else nodes).where(F.col("frequency") == frequency)
+    if vendor.upper() != "ALL":
+        found = found.where(F.upper("vendor") == vendor.upper())
+    if start:
+        found = found.where(F.col("timestamp") >= F.lit(start).cast("timestamp"))
+    if end:
+        found = found.where(F.col("timestamp") <= F.lit(end).cast("timestamp"))
+    return found
+
+
 def copy_kpi_store(spark: SparkSession, root: str) -> DataFrame:
     """The content of an empty target store after copying the KPI store into it."""
     from netpulse.sinks.kpi_store import merge_into_store

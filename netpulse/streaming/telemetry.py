@@ -15,8 +15,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from netpulse.functions.columns import FIVE_MINUTE_SECONDS, QUARTER_SECONDS, floor_seconds, path_vendor
-from netpulse.operators import ingest
+from netpulse.functions.columns import FIVE_MINUTE_SECONDS, QUARTER_SECONDS, floor_seconds, path_vendor, shift_seconds
+from netpulse.operators import ingest, quality
 
 LANDED_SCHEMA = "vendor string, raw string, slot_start timestamp, date string, time string"
 
@@ -179,3 +179,24 @@ def start_monitor(stream: DataFrame, path: str, checkpoint: str, preview_rows: i
 def read_progress(spark: SparkSession, path: str) -> DataFrame:
     """One row per micro-batch that ever ran."""
     return spark.read.schema(PROGRESS_SCHEMA).parquet(path).withColumnRenamed("batch", "batch_id")
+
+
+def start_heard_slots(stream: DataFrame, path: str, checkpoint: str):
+    """Add every quarter hour in which a source has a valid line to ``path``, once, however often and late it comes.
+
+    The state store keeps the slots seen so far, so no batch reads the table back.
+    """
+    heard = quality.line_entities(ingest.accepted_lines(stream)).select(
+        "vendor", F.upper(F.trim("entity")).alias("entity_key"), "slot_start").dropDuplicates(["vendor", "entity_key", "slot_start"])
+    return heard.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint).outputMode("append").trigger(
+        availableNow=True).start()
+
+
+def silent_spells(heard: DataFrame) -> DataFrame:
+    """The longest runs of unheard quarter hours of each source, after its first heard one and up to the latest of all."""
+    latest = heard.agg(F.max("slot_start").alias("latest"))
+    following = F.lead("slot_start").over(Window.partitionBy("vendor", "entity_key").orderBy("slot_start"))
+    missed = F.expr(f"(unix_seconds(coalesce(heard_again, timestampadd(SECOND, {QUARTER_SECONDS}, latest))) - unix_seconds(slot_start)) div {QUARTER_SECONDS} - 1")
+    return heard.withColumn("heard_again", following).join(F.broadcast(latest)).select(
+        "vendor", "entity_key", shift_seconds("slot_start", QUARTER_SECONDS).alias("silent_from"), "heard_again",
+        missed.alias("missed_slots")).where("missed_slots > 0")
