@@ -148,9 +148,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2, id_column: str = "doc_id",
                          text_column: str = "text") -> DataFrame:
-    """The rows of ``docs`` without those that :func:`near_duplicates` does not keep."""
-    rows = written(fingerprints(docs, shingle_words, text_column).withColumn(
-        "_row", F.monotonically_increasing_id()), "fingerprinted")
-    prints = rows.select(F.col(id_column).alias("doc_id"), "print", F.col("_row").alias("row"))
-    extra = written(_grouped(prints, max_bits).where("not kept").select(F.col("row").alias("_row")), "near-copies")
-    return rows.join(extra, "_row", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` without those that :func:`near_duplicates` does not keep; all columns keep their values."""
+    own = docs.select(F.struct(*docs.columns).alias("whole"), F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+    rows = written(fingerprints(own, shingle_words).select("whole", "doc_id", "print", F.monotonically_increasing_id().alias("row")), "fingerprinted")
+    extra = written(_grouped(rows.select("doc_id", "print", "row"), max_bits).where("not kept").select("row"), "near-copies")
+    return rows.join(extra, "row", "left_anti").select("whole.*")

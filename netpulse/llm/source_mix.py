@@ -134,12 +134,13 @@ def mix_sources(docs: DataFrame, weights: DataFrame | tuple[float, ...], max_rep
 
 def repeat_to_mix(docs: DataFrame, weights: DataFrame | tuple[float, ...], max_repeats: int = 3,
                   id_column: str = "doc_id", text_column: str = "text", source_column: str = "source") -> DataFrame:
-    """The mix itself: every row of ``docs`` as often as :func:`mix_sources` takes it, maybe never."""
-    rows = _measured(docs, id_column, text_column, source_column)
-    sized = written(rows.select(F.col("_source_of").alias("source"), F.col("_size").alias("size"), F.col("_place").alias("place")), "sizes")
-    plan = mix_plan(sized, weights, max_repeats).select(
-        "source", F.struct("times", "below", "rest", "fill_below").alias("_plan"))
-    own = docs.columns
-    joined = rows.join(small_side(plan.withColumnRenamed("source", "_source")), F.col("_source_of").eqNullSafe(F.col("_source")))
-    taken = joined.select(F.struct(*own).alias("_row"), F.col("_size").alias("size"), F.col("_place").alias("place"), "_plan.*")
-    return taken.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), _times_taken().cast("int")))).select("_row.*")
+    """The mix itself: every row of ``docs`` as often as :func:`mix_sources` takes it, maybe never; all columns keep their values."""
+    own = docs.select(F.struct(*docs.columns).alias("whole"), F.col(id_column).alias("id"), F.col(text_column).alias("text"),
+                      F.col(source_column).alias("source"))
+    rows = _measured(own, "id", "text", "source").select("whole", "source", F.col("_size").alias("size"), F.col("_place").alias("place"))
+    sized = written(rows.drop("whole"), "sizes")
+    plan = mix_plan(sized, weights, max_repeats).select("source", F.struct("times", "below", "rest", "fill_below").alias("plan"))
+    taken = _same_source(rows, plan).select("whole", "size", "place", "plan.*")
+    # A text without words fits into any budget, also into one that is used up.
+    times = F.least(_times_taken(), F.lit(max_repeats)).cast("int")
+    return taken.withColumn("copy", F.explode(F.array_repeat(F.lit(1), times))).select("whole.*")

@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from netpulse.llm import packed_ids
-from netpulse.llm.components import expect_long_texts, written
+from netpulse.llm.components import expect_long_texts, return_free_memory, written
 from netpulse.llm.text import SLICE_BYTES, row_slices
 
 FILE_IDS = 2_000_000
 # What a worker remembers between slices of text.
-CACHED_WORDS = 250_000
-CACHED_PARTS = 120_000
+CACHED_WORDS = 300_000
+CACHED_PARTS = 400_000
 LATIN = re.compile("[a-zß-öø-ɏ]+").fullmatch
 _encoders: dict[str, WordEncoder] = {}
 
@@ -83,7 +83,7 @@ class WordEncoder:
         parts = [t.split() for t in texts]
         self.learn(set().union(*parts))
         known = self.known
-        return [b"".join([known[p] for p in own]) for own in parts]
+        return [b"".join(map(known.__getitem__, own)) for own in parts]
 
 
 def encoder(path: str) -> WordEncoder:
@@ -131,7 +131,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
             yield flushed()
         # The worker stays and may run other work next.
         words.known, words.words = {}, {}
-        pa.default_memory_pool().release_unused()
+        return_free_memory()
 
     path = folder.rstrip("/")
     spark = docs.sparkSession

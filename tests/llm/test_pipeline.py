@@ -25,3 +25,17 @@ def test_stages(spark, words, tmp_path):
     assert set(kept[3]) <= set(range(40))
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert sorted(r.doc_id for r in result.collect()) == kept[3]
+
+
+def test_stages_keep_the_values_of_further_columns(spark, words):
+    """Columns with names that the stages use themselves."""
+    import random
+    rng = random.Random(10)
+    names = ["print", "score", "_size", "_place", "whole", "row", "_key", "_row"]
+    rows = [(i, " ".join(rng.choices(words, k=60)), "xa", f"s{i % 2}", *[f"{n}{i}" for n in names]) for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, " + ", ".join(f"{n} string" for n in names))
+    for stage in (corpus_pipeline.keep_known_languages, corpus_pipeline.drop_near_copies, corpus_pipeline.mix_by_weight):
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns
+        found = set(map(tuple, kept.collect()))
+        assert found and found <= set(rows)
