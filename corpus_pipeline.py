@@ -21,9 +21,11 @@ LEAST_LANGUAGE_SCORE = 0.5
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents without a recognisable language; fill in missing language labels."""
-    found = language_id.identify_language(docs, language_id.learn_languages(docs))
-    return found.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).withColumn(
-        "lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    model = language_id.learn_languages(docs)
+    found = language_id.identify_language(docs.select(F.struct(*docs.columns).alias("whole"), "text"), model)
+    known = found.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
+    lang = F.coalesce("whole.lang", "lang_pred").alias("lang")
+    return known.select(*[lang if c == "lang" else F.col("whole")[c].alias(c) for c in docs.columns])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -35,10 +37,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     """Drop documents that contain a passage of a benchmark item."""
     benchmark = spark.read.parquet(os.path.join(root, "benchmark.parquet"))
     # Id and text together tell rows apart even where ids are null or repeated.
-    keyed = docs.withColumn("_key", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
-    leaks = decontaminate.benchmark_overlaps(keyed.select("_key", "text"), benchmark, id_column="_key")
-    found = written(leaks.select(F.col("_key").alias("_leak")).distinct(), "leaks")
-    return keyed.join(found, F.col("_key").eqNullSafe(F.col("_leak")), "left_anti").select(*docs.columns)
+    keyed = docs.select(F.struct(*docs.columns).alias("whole"), F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key"), "text")
+    leaks = decontaminate.benchmark_overlaps(keyed.select("key", "text"), benchmark, id_column="key")
+    found = written(leaks.select(F.col("key").alias("leak")).distinct(), "leaks")
+    return keyed.join(found, F.col("key").eqNullSafe(F.col("leak")), "left_anti").select("whole.*")
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
