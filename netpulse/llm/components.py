@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from netpulse.llm.text import forget_powers
 from netpulse.session import new_table_path
 
 
@@ -25,7 +26,8 @@ def expect_long_texts(spark: SparkSession) -> None:
 
 
 def return_free_memory() -> None:
-    """Give the memory that a finished task has freed back to the machine, since its worker stays for other work."""
+    """Give the memory that a finished task needs no more back to the machine, since its worker stays for other work."""
+    forget_powers()
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU library has it
     if trim:

@@ -40,6 +40,11 @@ def powers(base: int, n: int) -> np.ndarray:
     return table[:n]
 
 
+def forget_powers() -> None:
+    """Drop the tables of :func:`powers`; they are built again when needed."""
+    _powers.clear()
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 bits."""
     x = (x ^ (x >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)

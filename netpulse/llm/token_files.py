@@ -130,7 +130,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
         if texts:
             yield flushed()
         # The worker stays and may run other work next.
-        words.known, words.words = {}, {}
+        _encoders.clear()
+        del words
         return_free_memory()
 
     path = folder.rstrip("/")
