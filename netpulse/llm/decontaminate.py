@@ -121,7 +121,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = M
                              "seed", F.col("around").alias("theirs")), "benchmark-seeds")
     known = docs.sparkSession.sparkContext.broadcast(seed_filter(wanted))
     found = spaced_seeds(docs, id_column, text_column, 0, known)
-    hits = found.join(small_side(wanted), "seed").select("id", "item", "least", "at", "around", "theirs")
+    # Stored, so that no task needs two Python workers at once.
+    hits = written(found.join(small_side(wanted), "seed").select("id", "item", "least", "at", "around", "theirs"), "seed-hits")
 
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
