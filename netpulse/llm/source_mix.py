@@ -12,8 +12,10 @@ from netpulse.operators.util import small_side
 # A document's place is a 42-bit hash, narrowed 14 bits at a time.
 LEVEL_BITS = 14
 LEVELS = 3
-# Documents that fill the rest of a budget are at most this part of it.
-FILLER_PART = 4
+# A source is filled further while this part of its target is missing and a document fits.
+NEAR = 0.0005
+# Limits of size and place: a document within any pair of them is taken once more.
+NO_LIMITS = "cast(array() as array<struct<most: double, below: bigint>>)"
 
 
 def cyclic_weights(sources: DataFrame, weights: tuple[float, ...]) -> DataFrame:
@@ -59,20 +61,17 @@ def hash_thresholds(rows: DataFrame, budgets: DataFrame) -> DataFrame:
         width = 1 << LEVEL_BITS * (LEVELS - level - 1)
         inside = _same_source(rows, found).where(
             (F.col("place") >= F.col("below")) & (F.col("place") < F.col("below") + (width << LEVEL_BITS)))
-        bucket = F.expr(f"(place - below) div {width}")
-        sums = inside.groupBy("source", bucket.alias("bucket")).agg(F.sum("size").alias("size"))
+        keys = ["source", "below", "left"]
+        sums = inside.groupBy(*keys, F.expr(f"(place - below) div {width}").alias("bucket")).agg(F.sum("size").alias("size"))
+        # An empty bucket before the first keeps sources without documents here.
+        sums = sums.unionByName(found.select(*keys, F.lit(-1).cast("bigint").alias("bucket"), F.lit(0).cast("bigint").alias("size")))
         upto = F.sum("size").over(Window.partitionBy("source").orderBy("bucket"))
-        fits = _same_source(sums.withColumn("upto", upto), found).where("upto <= left").groupBy("source").agg(
-            F.max("bucket").alias("last"), F.max("upto").alias("used"))
-        # Empty buckets after the last one that fits hold nothing, so the next bucket with
-        # documents is the one to split.
-        next_one = _same_source(sums, fits, "left").where("bucket > coalesce(last, -1)").groupBy("source").agg(
-            F.min("bucket").alias("next"))
-        found = written(
-            _same_source(_same_source(found, fits, "left"), next_one, "left").select(
-                "source",
-                (F.col("below") + F.coalesce(F.col("next"), F.lit(1 << LEVEL_BITS)) * width).alias("below"),
-                (F.col("left") - F.coalesce("used", F.lit(0))).alias("left")), "mix-thresholds")
+        ends = sums.withColumn("upto", upto).groupBy(*keys).agg(
+            F.max(F.when(F.col("upto") <= F.col("left"), F.col("upto"))).alias("used"),
+            F.min(F.when(F.col("upto") > F.col("left"), F.col("bucket"))).alias("next"))
+        found = written(ends.select(
+            "source", (F.col("below") + F.coalesce("next", F.lit(1 << LEVEL_BITS)) * width).alias("below"),
+            (F.col("left") - F.coalesce("used", F.lit(0))).alias("left")), "mix-thresholds")
     return found
 
 
@@ -94,20 +93,44 @@ def mix_plan(sized: DataFrame, weights: DataFrame | tuple[float, ...], max_repea
         sizes.where("weight <= 0").withColumn("target", F.lit(0.0))).withColumn(
         "times", F.floor(F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)))), "mix-targets")
     budget = F.col("target") - F.col("times") * F.col("source_size")
-    first = hash_thresholds(sized, targets.select("source", budget.alias("budget"))).withColumnRenamed("left", "rest")
-    second = hash_thresholds(_same_source(sized, first).where(_fills()).select("source", "size", "place"),
-                             first.select("source", F.col("rest").alias("budget")))
-    return written(_same_source(_same_source(targets, first), second.select("source", F.col("below").alias("fill_below"))), "mix-plan")
-
-
-def _fills() -> Column:
-    """Documents after the threshold that are small against what is left of the budget."""
-    return (F.col("place") >= F.col("below")) & (F.col("size") * FILLER_PART <= F.col("rest"))
+    plan = targets.select("*", budget.alias("left"), F.lit(True).alias("open"), F.expr(NO_LIMITS).alias("limits"))
+    while True:
+        unfilled = plan.where(F.col("open") & (F.col("left") > F.col("target") * NEAR))
+        if unfilled.isEmpty():
+            break
+        fitting = _untaken(sized, unfilled).where("size <= left").select("source", "size", "place")
+        step = hash_thresholds(fitting, unfilled.select("source", F.col("left").alias("budget")))
+        plan = _with_limits(plan, step.select("source", F.col("left").alias("new_left"), "below"), F.col("left"))
+    # No document fits any more; the smallest one may still bring a source nearer to its target.
+    short = plan.where(F.col("left") > F.col("target") * NEAR)
+    if not short.isEmpty():
+        one = _untaken(sized, short).groupBy("source", "left", "size", "place").count().groupBy("source", "left").agg(
+            F.min(F.struct("size", "place", "count")).alias("one")).where("one.size * one.count < 2 * left")
+        plan = _with_limits(plan, one.select("source", (F.col("left") - F.col("one.size") * F.col("one.count")).alias("new_left"),
+                                             (F.col("one.place") + 1).alias("below"), F.col("one.size").alias("most")), F.col("most"))
+    return plan
+
+
+def _untaken(sized: DataFrame, plan: DataFrame) -> DataFrame:
+    """Documents with words that the sources of ``plan`` have not taken once more yet, with the source's ``left``."""
+    return _same_source(sized, plan.select("source", "left", "limits")).where((F.col("size") > 0) & ~_within_limits())
+
+
+def _with_limits(plan: DataFrame, step: DataFrame, most: Column) -> DataFrame:
+    """``plan`` with one more pair of limits for the sources of ``step``; one that took nothing is no longer open."""
+    added = F.when(F.col("below").isNotNull(), F.array(F.struct(most.cast("double").alias("most"), "below")))
+    return written(_same_source(plan, step, "left").select(
+        "source", "source_size", "weight", "target", "times", F.coalesce("new_left", "left").alias("left"),
+        F.coalesce(F.col("new_left") < F.col("left"), F.lit(False)).alias("open"),
+        F.concat("limits", F.coalesce(added, F.expr(NO_LIMITS))).alias("limits")), "mix-plan")
+
+
+def _within_limits() -> Column:
+    return F.exists("limits", lambda one: (F.col("size") <= one["most"]) & (F.col("place") < one["below"]))
 
 
 def _times_taken() -> Column:
-    once_more = (F.col("place") < F.col("below")) | (_fills() & (F.col("place") < F.col("fill_below")))
-    return F.col("times") + once_more.cast("int")
+    return F.col("times") + _within_limits().cast("int")
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame | tuple[float, ...], max_repeats: int = 3,
@@ -117,8 +140,9 @@ def mix_sources(docs: DataFrame, weights: DataFrame | tuple[float, ...], max_rep
     ``weights`` is a table (source, weight) or a tuple dealt to the sources in code-point order, null
     last. A size is the number of words in the whole text. All sources together keep the corpus's
     size. A document is taken as often as its source's target holds the source's size, and once
-    more if its hash is below the source's threshold; small documents then fill what a large one
-    at the threshold would have overrun. Nothing is sorted, and a rerun takes the same documents.
+    more if its hash is below the source's threshold. What a large document at the threshold would
+    have overrun is filled in the same way with those that still fit, until none does; one more is
+    taken if that brings the source nearer. Nothing is sorted, and a rerun takes the same documents.
 
     Returns one row per row of ``docs``: the id, ``size``, ``source_size``, ``target`` and ``taken``
     (words, repeats counted; ``size`` times 0 to ``max_repeats``). Null or empty texts have size 0; a
@@ -139,7 +163,7 @@ def repeat_to_mix(docs: DataFrame, weights: DataFrame | tuple[float, ...], max_r
                       F.col(source_column).alias("source"))
     rows = _measured(own, "id", "text", "source").select("whole", "source", F.col("_size").alias("size"), F.col("_place").alias("place"))
     sized = written(rows.drop("whole"), "sizes")
-    plan = mix_plan(sized, weights, max_repeats).select("source", F.struct("times", "below", "rest", "fill_below").alias("plan"))
+    plan = mix_plan(sized, weights, max_repeats).select("source", F.struct("times", "limits").alias("plan"))
     taken = _same_source(rows, plan).select("whole", "size", "place", "plan.*")
     # A text without words fits into any budget, also into one that is used up.
     times = F.least(_times_taken(), F.lit(max_repeats)).cast("int")

@@ -50,6 +50,22 @@ def test_mix_meets_targets(spark, words):
     assert all(abs(taken[s] - target[s]) <= 20 for s in target)
 
 
+def test_mix_fills_sources_of_few_large_documents(spark):
+    sizes = {"a": [1500, 300, 300, 300], "b": [10] * 700, "c": [4000, 3900, 100]}
+    rows = [(i, "w " * n, s) for i, (s, n) in enumerate((s, n) for s, all_of in sizes.items() for n in all_of)]
+    for shift in range(4):  # other ids, so another order of hashes
+        docs = spark.createDataFrame([(i + 100_000 * shift, t, s) for i, t, s in rows], "doc_id long, text string, source string")
+        weights = spark.createDataFrame([("a", 1.0), ("b", 12.0), ("c", 4.4)], "source string, weight double")
+        got = source_mix.mix_sources(docs, weights).collect()
+        taken, target = Counter(), {}
+        for r in got:
+            taken[rows[r.doc_id % 100_000][2]] += r.taken
+            target[rows[r.doc_id % 100_000][2]] = r.target
+        assert 1000 < target["a"] < 1200 and taken["a"] == 900
+        assert abs(taken["b"] - target["b"]) <= 10
+        assert abs(taken["c"] - target["c"]) <= 2000
+
+
 def test_shards(odd_docs, odd_rows, no_docs):
     got = shard_pack.balance_shards(odd_docs, 4).collect()
     assert Counter((r.doc_id, r.size) for r in got) == Counter((i, len((t or "").encode()) + 1) for i, t, _ in odd_rows)
