@@ -88,25 +88,42 @@ def _points(events: DataFrame) -> DataFrame:
 
 
 def alarm_episodes(events: DataFrame) -> DataFrame:
-    """Every episode of every alarm from the whole history: open and close time, occurrences.
+    """Every episode of every alarm from the whole history: open and close time, occurrences."""
+    return _episodes(_points(events), KEY)
+
+
+def rule_alarm_episodes(events: DataFrame) -> DataFrame:
+    """Episodes of the alarms that rules raise: one row per external id and episode, with the alarm's identity.
+
+    ``events`` are those of :func:`netpulse.operators.alerts.build_alarm_events`. Equal events count once.
+    """
+    key = ["alarm_external_id"]
+    kind = F.when(F.col("severity") == "CLEARED", F.lit(1)).otherwise(F.lit(0)).alias("kind")
+    about = events.where("severity <> 'CLEARED'").groupBy(*key).agg(
+        F.min(F.struct("alarm_code", "entity_name", "subentity", "severity")).alias("about"))
+    found = _episodes(events.select(*key, "event_time", kind).distinct(), key)
+    return found.join(about, key).select(*key, "episode", "about.*", "status", "open_time", "close_time", "occurrences")
+
+
+def _episodes(pts: DataFrame, key: list[str]) -> DataFrame:
+    """Episodes from distinct (key, event_time, kind) points.
 
     A clear is effective only when the point before it is an open; the episode number of a
     point is one plus the number of effective clears before it.
     """
-    pts = _points(events)
-    w = Window.partitionBy(*KEY).orderBy("event_time", "kind")
+    w = Window.partitionBy(*key).orderBy("event_time", "kind")
     prev_kind = F.lag("kind").over(w)
     pts = pts.withColumn("effective", (F.col("kind") == 1) & (prev_kind == 0))
     pts = pts.filter((F.col("kind") == 0) | F.col("effective"))
     before = F.sum(F.col("effective").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, -1))
     pts = pts.withColumn("episode", (F.coalesce(before, F.lit(0)) + 1).cast("int"))
-    ep = pts.groupBy(*KEY, "episode").agg(
+    ep = pts.groupBy(*key, "episode").agg(
         F.min(F.when(F.col("kind") == 0, F.col("event_time"))).alias("open_time"),
         F.max(F.when(F.col("kind") == 1, F.col("event_time"))).alias("close_time"),
         F.count(F.when(F.col("kind") == 0, F.lit(1))).cast("int").alias("occurrences"),
     )
     return ep.select(
-        *KEY, "episode",
+        *key, "episode",
         F.when(F.col("close_time").isNotNull(), F.lit("CLOSED")).otherwise(F.lit("OPEN")).alias("status"),
         "open_time", "close_time", "occurrences",
     )

@@ -257,11 +257,7 @@ def ingest_long_csv(csv_lines: DataFrame) -> DataFrame:
 
     ent = F.col("f")[6]
     ent = F.when(ent.contains("OM-"), F.regexp_extract(ent, r"^(.*)-[^-]*$", 1)).otherwise(ent)
-    period = F.col("f")[7]
-    period_end = F.when(
-        period.rlike(r"^\d{14}$"),
-        F.try_to_timestamp(F.concat(period, F.lit(IST_OFFSET)), F.lit("yyyyMMddHHmmssXXX")),
-    )
+    period_end = _compact_end_time(F.col("f")[7])
     value_text = F.trim(F.col("f")[8])
     return rows.select(
         F.lit("OTN_PM").alias("category"),
@@ -272,6 +268,11 @@ def ingest_long_csv(csv_lines: DataFrame) -> DataFrame:
     ).filter(F.col("period_end").isNotNull())
 
 
+def _compact_end_time(text: Column) -> Column:
+    """Parse ``yyyyMMddHHmmss`` (IST) to UTC."""
+    return F.when(text.rlike(r"^\d{14}$"), F.try_to_timestamp(F.concat(text, F.lit(IST_OFFSET)), F.lit("yyyyMMddHHmmssXXX")))
+
+
 def _ist_end_time(text: Column) -> Column:
     """Parse ``EEE MMM dd HH:mm:ss IST yyyy`` or ``dd-MM-yyyy HH:mm:ss`` (both IST) to UTC."""
     t = F.trim(text)
@@ -329,6 +330,18 @@ def ingest_wide_csv(csv_lines: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_optical_lines(csv_lines: DataFrame) -> DataFrame:
+    """Data lines of both exports that give no sample, with the reason: (source_path, line_no, raw, reason)."""
+    long = F.col("source_path").startswith("sftp://nms-adva/")
+    wide = F.col("source_path").startswith("sftp://nms-tejas/")
+    fields, cells = F.split("raw", r"\|", -1), F.split("raw", ",", -1)
+    header = F.when(long, F.col("raw").startswith("#") | F.col("raw").startswith("Connection|")).otherwise(F.col("line_no") == 1)
+    end = F.when(long, _compact_end_time(F.try_element_at(fields, F.lit(8)))).otherwise(_ist_end_time(F.try_element_at(cells, F.lit(3))))
+    reason = F.when(long & (F.size(fields) != 9), F.lit("number of fields")).when(end.isNull(), F.lit("period end"))
+    rows = csv_lines.filter((long | wide) & (F.trim("raw") != "") & ~header).dropDuplicates(["source_path", "line_no"])
+    return keep_where(rows.select("source_path", "line_no", "raw", reason.alias("reason")), F.col("reason").isNotNull())
+
+
 # ---------------------------------------------------------------- distinguished-name attributes
 
 

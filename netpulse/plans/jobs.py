@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netpulse.functions.columns import QUARTER_SECONDS, path_arrival_slot, shift_seconds
-from netpulse.operators import aggregate, alarms, alerts, ingest, topology
+from netpulse.operators import aggregate, alarms, alerts, ingest, optical, topology
 from netpulse.plans import alarms as alarm_plans
 from netpulse.plans import alerts as alert_plans
 from netpulse.plans import kpis as kpi_plans
@@ -79,8 +79,11 @@ def alarm_table(spark: SparkSession, root: str, base: str) -> KeyedTable:
 
 
 def _kpi_outputs(spark: SparkSession, root: str, base: str, counters: DataFrame, frequency: str,
-                 start: str | None, end: str | None) -> DataFrame:
-    """Evaluate the formulas, write values and store records, record the run and return the KPI rows."""
+                 start: str | None, end: str | None, feed: tuple[str, str] = ("IP", "SNMP")) -> DataFrame:
+    """Evaluate the formulas, write values and store records, record the run and return the KPI rows.
+
+    ``feed`` is the technology and the kind of management system that the audit names.
+    """
     values = _by_slot(kpi_plans.kpi_maps(spark, root, counters), "slot_start").withColumn("frequency", F.lit(frequency))
     values = _written(values, os.path.join(base, "kpi_values"), ["frequency", *SLOT_LAYOUT], "slot_start", start, end).filter(
         F.col("frequency") == frequency)
@@ -89,7 +92,7 @@ def _kpi_outputs(spark: SparkSession, root: str, base: str, counters: DataFrame,
                                 STORE_LAYOUT)
     audit_table(spark, root, base).upsert(values.groupBy("slot_start", "vendor").agg(F.count("*").cast("int").alias("processed")).select(
         F.col("slot_start").alias("audit_time"), F.lit(frequency).alias("data_level"), F.lit("TRANSPORT").alias("domain"),
-        "vendor", F.lit("IP").alias("technology"), F.lit("KPI").alias("module"), F.lit("SNMP").alias("ems_type"), "processed"))
+        "vendor", F.lit(feed[0]).alias("technology"), F.lit("KPI").alias("module"), F.lit(feed[1]).alias("ems_type"), "processed"))
     return values.select("vendor", "level", "node", "slot_start", F.explode("kpis").alias("kpi_code", "value"))
 
 
@@ -140,6 +143,58 @@ def hourly_job(spark: SparkSession, root: str, base: str, start: str | None = No
     return _kpi_outputs(spark, root, base, hourly, "HOURLY", start, end)
 
 
+def optical_job(spark: SparkSession, root: str, base: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """The quarter-hour job of optical equipment for the slots in [start, end).
+
+    Sets lines that can't be parsed aside, and writes KPI values, store records and the audit. Give it a
+    folder of its own: a run replaces all that the hours it covers held. Returns the KPI rows of the range.
+    """
+    wanted = _in_range("slot_start", start, end)
+    start, end = _whole_hours(start, end)
+    lines = p.table(spark, root, "csv_lines")
+    bad = ingest.quarantine_optical_lines(lines).withColumn("file", F.xxhash64("source_path") % 64)
+    kpi_store.write_partitioned(bad, os.path.join(base, "quarantine"), ["file"])
+    samples = optical.optical_samples(lines, p.table(spark, root, "counter_catalog")).filter(_in_range("slot_start", start, end))
+    counters = optical.optical_levels(samples, p.inventory(spark, root))
+    return _kpi_outputs(spark, root, base, counters, "15 MIN", start, end, ("OPTICAL", "NMS")).filter(wanted)
+
+
+def optical_kpi_job(spark: SparkSession, root: str) -> DataFrame:
+    """The optical job over all landed exports."""
+    return optical_job(spark, root, new_table_path(spark, "optical-job"))
+
+
+def monitoring_run(spark: SparkSession, root: str, base: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """From raw telemetry to alarms: KPIs of the slots in [start, end), events of rules over them, alarm episodes.
+
+    The quarter-hour job writes the KPI store under ``base``; opening and closure rules are evaluated over all element
+    records there, since they read the slots before their own. Events not published before go out as one
+    JSON message each. The episodes of every alarm with new events are rebuilt and replaced in the
+    alarm table, which is returned whole.
+    """
+    quarter_hour_job(spark, root, base, start, end)
+    records = spark.read.parquet(os.path.join(base, "kpi_store")).where("datalevel = 'MO' and frequency = '15 MIN'")
+    path = os.path.join(base, "alarm_events")
+    events = stored(alert_plans.rule_events(spark, root, records), "rule-events")
+    new = events
+    if path_exists(spark, path):
+        new = events.join(spark.read.schema(events.schema).parquet(path), ALERT_KEY, "left_anti").select(*events.columns)
+    new = stored(new, "new-events")
+    changed = events.join(new.select("alarm_external_id").distinct(), "alarm_external_id", "left_semi")
+    episodes = stored(alarms.rule_alarm_episodes(changed), "episodes")
+    table = KeyedTable(spark, os.path.join(base, "alarms"), episodes.schema, {"alarm_external_id": None})
+    table.upsert(episodes)
+    # Last, so that a run which fails before this point publishes its events when it is run again.
+    alerts.alarm_messages(new).write.mode("append").json(os.path.join(base, "alarm_messages"))
+    new.write.mode("append").parquet(path)
+    return table.read()
+
+
+def telemetry_to_alarms(spark: SparkSession, root: str) -> DataFrame:
+    """Alarm episodes found in all landed telemetry."""
+    return monitoring_run(spark, root, new_table_path(spark, "monitoring-run"))
+
+
 def quarter_hour_kpi_job(spark: SparkSession, root: str) -> DataFrame:
     """The quarter-hour job over all landed lines."""
     return quarter_hour_job(spark, root, new_table_path(spark, "quarter-hour-job"))
