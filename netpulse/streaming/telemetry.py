@@ -109,9 +109,9 @@ KEY = ["vendor", "category", "entity", "slot_start", "counter"]
 def start_counter_delta(stream: DataFrame, catalog: DataFrame, base: str, checkpoint: str):
     """Counter deltas kept current as lines arrive, late ones included.
 
-    Each epoch stores its samples, then recomputes the deltas of the slots it touched and of the
-    slot after each (a late line revises both) from all stored samples of those series, and
-    writes them as a new version; a key whose row disappears gets a tombstone.
+    Each epoch stores its samples. Then the slots it touched, those before and those after are read back in
+    one pass, and the deltas that a sample of this epoch changes (its own and the next one) are written
+    as a new version; a delta that no longer exists is marked as not present.
     """
     samples_path = os.path.join(base, "samples")
     versions = os.path.join(base, "versions")
@@ -123,28 +123,14 @@ def start_counter_delta(stream: DataFrame, catalog: DataFrame, base: str, checkp
             "date", F.date_format("slot_start", "yyyyMMdd")
         )
         samples.write.mode("overwrite").partitionBy("date").parquet(_epoch_path(samples_path, batch_id))
-        touched = samples.select(*KEY).distinct()
-        nxt = touched.withColumn("slot_start", F.timestamp_seconds(F.unix_seconds("slot_start") + QUARTER_SECONDS))
-        affected = touched.unionByName(nxt).distinct().cache()
-        series = affected.select("vendor", "category", "entity", "counter").distinct()
-        prev = affected.withColumn("slot_start", F.timestamp_seconds(F.unix_seconds("slot_start") - QUARTER_SECONDS))
-        needed = affected.unionByName(prev).distinct()
-        # Only the days the batch touches (and the day before its first slot) are read back.
-        days = [r[0] for r in needed.select(F.date_format("slot_start", "yyyyMMdd")).distinct().collect()]
-        stored = spark.read.schema(SAMPLE_STORE_SCHEMA + ", batch bigint, date string").parquet(samples_path)
-        stored = stored.filter(F.col("date").isin(*days)).select(*SAMPLE_STORE_SCHEMA_COLS)
-        subset = stored.join(series, ["vendor", "category", "entity", "counter"], "left_semi").join(
-            needed, KEY, "left_semi"
-        )
-        deltas = ingest.counter_delta(ingest.collapse_samples(subset), catalog)
-        fresh = deltas.join(affected, KEY, "left_semi").withColumn("present", F.lit(True))
-        gone = affected.join(deltas.select(*KEY), KEY, "left_anti").select(
-            *KEY, F.lit(None).cast("double").alias("value"), F.lit(None).cast("boolean").alias("is_delta"),
-            F.lit(False).alias("present"),
-        )
-        out = fresh.unionByName(gone).withColumn("batch", F.lit(batch_id).cast("bigint"))
-        out.write.mode("overwrite").parquet(_epoch_path(versions, batch_id))
-        affected.unpersist()
+        stored = spark.read.schema(SAMPLE_STORE_SCHEMA + ", batch bigint, date string").option("basePath", samples_path)
+        touched = [r[0] for r in stored.parquet(_epoch_path(samples_path, batch_id)).select(F.unix_seconds("slot_start")).distinct().collect()]
+        slots = sorted({t + step for t in touched for step in (-QUARTER_SECONDS, 0, QUARTER_SECONDS) if t + step <= ingest.MAX_EPOCH})
+        days = {datetime.fromtimestamp(t, timezone.utc).strftime("%Y%m%d") for t in slots}
+        near = stored.parquet(samples_path).filter(F.col("date").isin(*days) & F.unix_seconds("slot_start").isin(*slots))
+        gathered = ingest.gather_by_router(near.drop("date"), near)
+        states = ingest.delta_states(ingest.collapse_samples(gathered), catalog).filter(F.col("batch") == batch_id)
+        states.select(*KEY, "value", "is_delta", "present").write.mode("overwrite").parquet(_epoch_path(versions, batch_id))
 
     return stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 

@@ -51,3 +51,11 @@ def test_merging_by_shard_equals_merging_at_once(spark):
         {"ne_id": F.xxhash64("ne_name"), **{f"l{i}_name": F.lit(None).cast("string") for i in (1, 2, 3)}})
     one, two = (sorted(map(str, kpis.level_counters(df).collect())) for df in (plain, plain.withColumn("shard", ingest.router_shard("ne_name"))))
     assert one == two and len(one) == len(kinds) * (12 + 3 + 2 + 1)
+
+
+def test_a_late_sample_changes_its_own_delta_and_the_next(spark):
+    shape = "vendor string, category string, entity string, slot_start timestamp, counter string, value double, text string, batch long"
+    rows = [("JUNIPER", "DEVICE", "r1", START + dt.timedelta(minutes=15 * i), "up", v, None, b) for i, v, b in ((0, 1.0, 0), (1, 9.0, 1), (2, 5.0, 0), (3, 6.0, 0))]
+    catalog = spark.createDataFrame(CATALOG, SCHEMAS["counter_catalog"])
+    states = ingest.delta_states(ingest.collapse_samples(spark.createDataFrame(rows, shape)), catalog).orderBy("slot_start").collect()
+    assert [(r.present, r.batch) for r in states] == [(False, 0), (True, 1), (False, 1), (True, 0)]
