@@ -11,7 +11,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from netpulse.operators import ingest
-from netpulse.plans import kpis
+from netpulse.plans import counters, kpis
 from netpulse.plans import pipeline as p
 from netpulse.sources.tables import SCHEMAS
 
@@ -42,6 +42,11 @@ def test_counters_are_aggregated_where_their_router_lies(spark):
     assert sorted((r.counter, r.value) for r in rows.collect()) == [("load", float(i)) for i in range(4)] + [("up", 10.0)] * 3
 
 
+def test_five_minute_rows_are_shuffled_before_their_counters_are_spread(spark):
+    plan = counters.resample_5_to_15(spark, _tables(spark))._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate explode(counters") < plan.index("hashpartitioning(category")
+
+
 def test_merging_by_shard_equals_merging_at_once(spark):
     kinds = ["SUM", "MIN", "MAX", "COUNT", "AVG", "EXCLUDE_ZERO_AVG"]
     rows = [("V", f"r{i % 3}_x{i}", f"r{i % 3}", i % 3, f"a{i % 2}", START, k, kind, "SUM", None if i == 4 else float(i), float(i), i % 4)
