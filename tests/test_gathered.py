@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from netpulse.operators import ingest
 from netpulse.plans import counters, kpis
 from netpulse.plans import pipeline as p
+from netpulse.sinks import lake
 from netpulse.sources.tables import SCHEMAS
 
 START = dt.datetime(2024, 3, 1)
@@ -64,3 +65,10 @@ def test_a_late_sample_changes_its_own_delta_and_the_next(spark):
     catalog = spark.createDataFrame(CATALOG, SCHEMAS["counter_catalog"])
     states = ingest.delta_states(ingest.collapse_samples(spark.createDataFrame(rows, shape)), catalog).orderBy("slot_start").collect()
     assert [(r.present, r.batch) for r in states] == [(False, 0), (True, 1), (False, 1), (True, 0)]
+
+
+def test_lake_counters_are_gathered_before_they_are_spread(spark):
+    rows = spark.createDataFrame([("JUNIPER", "DEVICE", "r1", START, "5")], "vendor string, category string, entity string, slot_start timestamp, C1 string")
+    found = lake.lake_samples(rows, spark.createDataFrame(CATALOG, SCHEMAS["counter_catalog"]))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("hashpartitioning(shard") and [r.value for r in found.collect()] == [5.0]
