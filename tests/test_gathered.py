@@ -32,6 +32,18 @@ def _tables(spark) -> str:
     return root
 
 
+KINDS = ["SUM", "MIN", "MAX", "COUNT", "AVG", "EXCLUDE_ZERO_AVG"]
+
+
+def _first_stage(spark):
+    """Two slots of an hour and one of the next, for interfaces of three routers and counters of every kind."""
+    rows = [("V", f"r{i % 3}_x{i}", f"r{i % 3}", i % 3, f"a{i % 2}", START + dt.timedelta(minutes=m), k, kind, "SUM", None if i == 4 else float(i + m), float(i), i % 4)
+            for i in range(12) for m in (0, 15, 60) for k, kind in enumerate(KINDS)]
+    return spark.createDataFrame(rows, "vendor string, ne_name string, parent_name string, parent_ne_id long, l4_name string, slot_start timestamp,"
+                                       "counter_id long, kind string, time_kind string, value double, s double, c long").withColumns(
+        {"ne_id": F.xxhash64("ne_name"), **{f"l{i}_name": F.lit(None).cast("string") for i in (1, 2, 3)}})
+
+
 def _keys_shuffled(df) -> list[str]:
     return re.findall(r"hashpartitioning\((\w+)#", df._jdf.queryExecution().executedPlan().toString())
 
@@ -72,3 +84,15 @@ def test_lake_counters_are_gathered_before_they_are_spread(spark):
     found = lake.lake_samples(rows, spark.createDataFrame(CATALOG, SCHEMAS["counter_catalog"]))
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert plan.index("Generate explode") < plan.index("hashpartitioning(shard") and [r.value for r in found.collect()] == [5.0]
+
+
+def _last_shuffle(df) -> str:
+    return re.search(r"hashpartitioning\(([^)]*)\)", df._jdf.queryExecution().executedPlan().toString())[1]
+
+
+def test_slots_of_an_hour_are_merged_where_their_counters_lie(spark):
+    plain = _first_stage(spark)
+    hourly = [kpis.hourly_counters(df) for df in (plain, plain.withColumn("shard", ingest.router_shard("ne_name")))]
+    one, two = (sorted(map(str, df.collect())) for df in hourly)
+    assert one == two and len(one) == 2 * len(KINDS) * (12 + 3 + 2 + 1)
+    assert "period_start" in _last_shuffle(hourly[1]) and "counter_id" not in _last_shuffle(hourly[1])
