@@ -76,10 +76,10 @@ def otf_report(
         rows = rows.filter(F.col("slot_start") >= F.to_timestamp(F.lit(start)))
     if end:
         rows = rows.filter(F.col("slot_start") <= F.to_timestamp(F.lit(end)))
-    merged = aggregate.rollup_choices(rows, [choice])
     trunc = GRAIN_TRUNC[grain.upper()]
+    merged = aggregate.rollup_choices(rows, [choice], trunc)
     if trunc:
-        merged = aggregate.over_time(merged.withColumn("slot_start", F.date_trunc(trunc, "slot_start")), [*KEYS, "counter_id"])
+        merged = aggregate.over_time(merged.withColumn("slot_start", F.col("period_start")), [*KEYS, "counter_id"])
     needed = None
     if codes:
         reads = {d.code: d.parsed.kpis for d in kpi.load_kpi_defs(p.table(spark, root, "kpi_formulas")) if d.parsed}

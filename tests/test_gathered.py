@@ -10,7 +10,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from netpulse.operators import ingest
+from netpulse.operators import aggregate, ingest
 from netpulse.plans import counters, kpis
 from netpulse.plans import pipeline as p
 from netpulse.sinks import lake
@@ -96,3 +96,13 @@ def test_slots_of_an_hour_are_merged_where_their_counters_lie(spark):
     one, two = (sorted(map(str, df.collect())) for df in hourly)
     assert one == two and len(one) == 2 * len(KINDS) * (12 + 3 + 2 + 1)
     assert "period_start" in _last_shuffle(hourly[1]) and "counter_id" not in _last_shuffle(hourly[1])
+
+
+def test_chosen_levels_send_all_counters_of_a_slot_as_one_row(spark):
+    plain = _first_stage(spark)
+    choices = [aggregate.LevelChoice(), aggregate.LevelChoice(l4=aggregate.INDIVIDUAL), aggregate.LevelChoice(node=("R1",))]
+    merged = [aggregate.rollup_choices(df, choices).select("level", "node", "slot_start", "counter_id", "value")
+              for df in (plain, plain.withColumn("shard", ingest.router_shard("ne_name")))]
+    one, two = (sorted(map(str, df.collect())) for df in merged)
+    assert one == two and len(one) == 3 * len(KINDS) * (1 + 2 + 1)
+    assert "counter_id" not in _last_shuffle(merged[1])
