@@ -8,7 +8,6 @@ member, so no archive passes through the driver.
 from __future__ import annotations
 
 import gzip
-import io
 import re
 import sys
 import zipfile
@@ -43,10 +42,11 @@ def archive_id(name: str) -> str:
 
 
 def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every member as a batch of its own, so that a worker holds one unpacked member at a time."""
+    schema = pa.schema([("archive_path", pa.string()), ("member", pa.string()), ("archive_id", pa.string()), ("content", pa.binary())])
     for batch in batches:
-        paths, names, ids, contents = [], [], [], []
-        for path, data in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-            with zipfile.ZipFile(io.BytesIO(data)) as zf:
+        for path, data in zip(batch.column("path"), batch.column("content")):
+            with zipfile.ZipFile(pa.BufferReader(data.as_buffer())) as zf:
                 for info in zf.infolist():
                     if info.is_dir() or any(info.filename.startswith(f) or f"/{f}" in info.filename for f in SYSTEM_FOLDERS):
                         continue
@@ -55,15 +55,8 @@ def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     if name.endswith(".gz"):
                         body = gzip.decompress(body)
                         name = name[:-3]
-                    paths.append(path)
-                    names.append(name)
-                    ids.append(archive_id(name))
-                    contents.append(body)
-        yield pa.RecordBatch.from_pydict(
-            {"archive_path": paths, "member": names, "archive_id": ids, "content": contents},
-            schema=pa.schema([("archive_path", pa.string()), ("member", pa.string()),
-                              ("archive_id", pa.string()), ("content", pa.binary())]),
-        )
+                    yield pa.RecordBatch.from_pydict(
+                        {"archive_path": [path.as_py()], "member": [name], "archive_id": [archive_id(name)], "content": [body]}, schema=schema)
 
 
 def read_archives(spark: SparkSession, paths: Iterable[str], allowed_ids: DataFrame | None = None) -> DataFrame:
