@@ -128,7 +128,7 @@ def start_counter_delta(stream: DataFrame, catalog: DataFrame, base: str, checkp
         slots = sorted({t + step for t in touched for step in (-QUARTER_SECONDS, 0, QUARTER_SECONDS) if t + step <= ingest.MAX_EPOCH})
         days = {datetime.fromtimestamp(t, timezone.utc).strftime("%Y%m%d") for t in slots}
         near = stored.parquet(samples_path).filter(F.col("date").isin(*days) & F.unix_seconds("slot_start").isin(*slots))
-        gathered = ingest.gather_by_router(near.drop("date"), near)
+        gathered = ingest.gather_by_entity(near.drop("date"), near)
         states = ingest.delta_states(ingest.collapse_samples(gathered), catalog).filter(F.col("batch") == batch_id)
         states.select(*KEY, "value", "is_delta", "present").write.mode("overwrite").parquet(_epoch_path(versions, batch_id))
 

@@ -1,4 +1,4 @@
-"""Samples gathered by router give the same results as others and are not shuffled again. All rows are made up for the test."""
+"""Samples gathered by entity give the same results as others and are not shuffled again. All rows are made up for the test."""
 
 from __future__ import annotations
 
@@ -67,7 +67,7 @@ def test_merging_by_shard_equals_merging_at_once(spark):
     plain = spark.createDataFrame(rows, "vendor string, ne_name string, parent_name string, parent_ne_id long, l4_name string, slot_start timestamp,"
                                         "counter_id long, kind string, time_kind string, value double, s double, c long").withColumns(
         {"ne_id": F.xxhash64("ne_name"), **{f"l{i}_name": F.lit(None).cast("string") for i in (1, 2, 3)}})
-    one, two = (sorted(map(str, kpis.level_counters(df).collect())) for df in (plain, plain.withColumn("shard", ingest.router_shard("ne_name"))))
+    one, two = (sorted(map(str, kpis.level_counters(df).collect())) for df in (plain, plain.withColumn("shard", ingest.entity_shard("ne_name", 5))))
     assert one == two and len(one) == len(kinds) * (12 + 3 + 2 + 1)
 
 
@@ -92,7 +92,7 @@ def _last_shuffle(df) -> str:
 
 def test_slots_of_an_hour_are_merged_where_their_counters_lie(spark):
     plain = _first_stage(spark)
-    hourly = [kpis.hourly_counters(df) for df in (plain, plain.withColumn("shard", ingest.router_shard("ne_name")))]
+    hourly = [kpis.hourly_counters(df) for df in (plain, plain.withColumn("shard", ingest.entity_shard("ne_name", 5)))]
     one, two = (sorted(map(str, df.collect())) for df in hourly)
     assert one == two and len(one) == 2 * len(KINDS) * (12 + 3 + 2 + 1)
     assert "period_start" in _last_shuffle(hourly[1]) and "counter_id" not in _last_shuffle(hourly[1])
@@ -102,7 +102,13 @@ def test_chosen_levels_send_all_counters_of_a_slot_as_one_row(spark):
     plain = _first_stage(spark)
     choices = [aggregate.LevelChoice(), aggregate.LevelChoice(l4=aggregate.INDIVIDUAL), aggregate.LevelChoice(node=("R1",))]
     merged = [aggregate.rollup_choices(df, choices).select("level", "node", "slot_start", "counter_id", "value")
-              for df in (plain, plain.withColumn("shard", ingest.router_shard("ne_name")))]
+              for df in (plain, plain.withColumn("shard", ingest.entity_shard("ne_name", 5)))]
     one, two = (sorted(map(str, df.collect())) for df in merged)
     assert one == two and len(one) == 3 * len(KINDS) * (1 + 2 + 1)
     assert "counter_id" not in _last_shuffle(merged[1])
+
+
+def test_interfaces_of_a_large_router_are_spread(spark):
+    rows = spark.range(400).select(F.concat(F.lit("r1_x"), F.col("id") % 40).alias("entity"))
+    found = ingest.gather_by_entity(rows, rows).select("entity", F.spark_partition_id().alias("part")).distinct().collect()
+    assert len(found) == 40 and len({r["part"] for r in found}) > 1
