@@ -11,10 +11,10 @@ import tempfile
 from pyspark.sql import functions as F
 
 from netpulse.operators import aggregate, ingest
-from netpulse.plans import counters, kpis
+from netpulse.plans import alerts, counters, kpis
 from netpulse.plans import pipeline as p
 from netpulse.sinks import lake
-from netpulse.sources.tables import SCHEMAS
+from netpulse.sources.tables import SCHEMAS, read_table
 
 START = dt.datetime(2024, 3, 1)
 CATALOG = [(1, "JUNIPER", "IP", "DEVICE", "up", "Up", 1, 0, 1, "SUM", "SUM"), (2, "JUNIPER", "IP", "DEVICE", "load", "Load", 2, 0, 0, "AVG", "AVG")]
@@ -112,3 +112,9 @@ def test_interfaces_of_a_large_router_are_spread(spark):
     rows = spark.range(400).select(F.concat(F.lit("r1_x"), F.col("id") % 40).alias("entity"))
     found = ingest.gather_by_entity(rows, rows).select("entity", F.spark_partition_id().alias("part")).distinct().collect()
     assert len(found) == 40 and len({r["part"] for r in found}) > 1
+
+
+def test_rules_shuffle_the_records_of_a_series_once(spark, sf_small):
+    events = alerts.rule_events(spark, sf_small, read_table(spark, sf_small, "kpi_records"))
+    found = re.findall(r"hashpartitioning\((nodename#.*?), \d+\)", events._jdf.queryExecution().executedPlan().toString())
+    assert found and {re.sub("#[0-9]+", "", keys) for keys in found} == {"nodename, datalevel"}
