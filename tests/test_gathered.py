@@ -114,6 +114,16 @@ def test_interfaces_of_a_large_router_are_spread(spark):
     assert len(found) == 40 and len({r["part"] for r in found}) > 1
 
 
+def test_a_scan_that_keeps_most_cores_busy_is_not_shuffled(spark):
+    root = tempfile.mkdtemp(prefix="netpulse-spread-test-")
+    rows = spark.createDataFrame([("s3a://b/juniper/20240301/0000/r.json", i, "{}") for i in range(9)], SCHEMAS["snmp_lines"])
+    cores = spark.sparkContext.defaultParallelism
+    for name, files in (("most", cores - 1), ("one", 1)):
+        rows.repartition(files).write.parquet(os.path.join(root, name, "snmp_lines.parquet"))
+    assert read_table(spark, os.path.join(root, "most"), "snmp_lines").rdd.getNumPartitions() == cores - 1
+    assert read_table(spark, os.path.join(root, "one"), "snmp_lines").rdd.getNumPartitions() == cores
+
+
 def test_rules_shuffle_the_records_of_a_series_once(spark, sf_small):
     events = alerts.rule_events(spark, sf_small, read_table(spark, sf_small, "kpi_records"))
     found = re.findall(r"hashpartitioning\((nodename#.*?), \d+\)", events._jdf.queryExecution().executedPlan().toString())
