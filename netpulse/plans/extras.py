@@ -48,7 +48,8 @@ def counter_alerts(spark: SparkSession, root: str) -> DataFrame:
     config = F.from_json("configuration", alerts.RULE_CONFIG_SCHEMA, {"allowSingleQuotes": "true"})
     chosen = {r["alertid"]: rule_choice(r["c"]) for r in table.select("alertid", config.alias("c")).collect()}
     choices = list(dict.fromkeys(chosen[r.alertid] for r in rules)) or [LevelChoice()]
-    values = _values(spark, root, aggregate.rollup_choices(p.entity_rows(spark, root), choices))
+    rows = p.entity_rows(spark, root, [name for choice in choices for name in choice.attributes()])
+    values = _values(spark, root, aggregate.rollup_choices(rows, choices))
     rows = values.select("vendor", F.col("node").alias("nodename"), F.concat_ws(" ", "vendor", "level").alias("datalevel"),
                          F.col("slot_start").alias("timestamp"), F.create_map().cast("map<string,string>").alias("metajson"), "kv")
     own = spark.createDataFrame([(r.alertid, str(choices.index(chosen[r.alertid]))) for r in rules], "alertid bigint, level string")
@@ -69,7 +70,7 @@ def otf_report(
     ``codes`` limits the KPIs (all by default), ``counters`` adds raw counters as ``COUNTER#<id>``.
     Returns (vendor, node, bucket_start, code, value).
     """
-    rows = p.entity_rows(spark, root)
+    rows = p.entity_rows(spark, root, choice.attributes())
     if any([l1, l2, l3, l4, nodes]):
         rows = rows.join(topology.select_scope(p.inventory(spark, root), l1, l2, l3, l4, nodes).select("ne_id"), "ne_id", "left_semi")
     if start:

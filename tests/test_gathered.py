@@ -11,7 +11,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from netpulse.operators import aggregate, ingest
-from netpulse.plans import alerts, counters, kpis
+from netpulse.plans import alerts, counters, extras, kpis
 from netpulse.plans import pipeline as p
 from netpulse.sinks import lake
 from netpulse.sources.tables import SCHEMAS, read_table
@@ -128,3 +128,25 @@ def test_rules_shuffle_the_records_of_a_series_once(spark, sf_small):
     events = alerts.rule_events(spark, sf_small, read_table(spark, sf_small, "kpi_records"))
     found = re.findall(r"hashpartitioning\((nodename#.*?), \d+\)", events._jdf.queryExecution().executedPlan().toString())
     assert found and {re.sub("#[0-9]+", "", keys) for keys in found} == {"nodename, datalevel"}
+
+
+def test_packed_lines_give_the_same_deltas(spark, tmp_path):
+    """Lines made up for the test: a slot with two lines, one with a text value, a gap and a reset."""
+    def line(minute: int, fields: str) -> str:
+        return f'{{"name":"interface","tags":{{"agent_host":"r1","ifDescr":"x, up"}},"fields":{fields},"timestamp":{1709251200 + 60 * minute}}}'
+
+    raw = [line(0, '{"up":10,"gauge":1}'), line(15, '{"up":14,"gauge":3}'), line(16, '{"up":"18","gauge":null}'), line(30, '{"up":"-","gauge":5}'),
+           line(45, '{"up":30}'), line(60, '{"up":20,"up":24}'), line(75, '{"up":25}'), "{", '{"tags":{},"fields":{"up":1},"timestamp":1}']
+    path = str(tmp_path / "lines.parquet")
+    spark.createDataFrame([("s3://b/v/x", i, r) for i, r in enumerate(raw)], "source_path string, line_no int, raw string").write.parquet(path)
+    lines = spark.read.parquet(path)
+    catalog = spark.createDataFrame([("V", "INTERFACE", "up", 1)], "vendor string, category_name string, raw_file_counter_id string, delta int")
+    long, packed = (ingest.counter_delta(ingest.collapse_samples(ingest.ingest_snmp_json(lines, gather=True, pack=pack)), catalog) for pack in (False, True))
+    got = sorted((r.slot_start.minute + 60 * r.slot_start.hour, r.counter, r.value) for r in packed.collect())
+    assert got == [(0, "gauge", 1.0), (15, "gauge", 3.0), (15, "up", 6.0), (30, "gauge", 5.0), (75, "up", 3.0)]
+    assert sorted(map(tuple, long.select(packed.columns).collect())) == sorted(map(tuple, packed.collect()))
+
+
+def test_each_line_is_parsed_once(spark, sf_small):
+    report = extras.otf_report(spark, sf_small)
+    assert report._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
